@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from layerline.functions import types
 from layerline.plans.health import HEALTH_COLUMNS
+from layerline.session import fresh_folder
 from layerline.sources import delimited, landed
 
 FILE_KEY = ["file_id"]
+# Columns of the raw table of tokenized records.
+RAW_COLUMNS = ["file_id", "record_ord", "line_no", "fields", "field_count"]
 
 
 def landed_lines(spark: SparkSession, landing_root: str, paths: str | list[str] | None = None) -> DataFrame:
@@ -32,6 +35,11 @@ def landed_records(numbered: DataFrame, files: DataFrame) -> DataFrame:
     return attach_delimiter(landed.assemble_records(numbered, keep=FILE_KEY), files)
 
 
+def parse_landed(numbered: DataFrame, files: DataFrame, columns: list[str] | None = None) -> "ParsedDeliveries":
+    """Parsed records of numbered landed lines; the delivery log bounds the file count."""
+    return ParsedDeliveries(landed_records(numbered, files), columns, max_files=files.count())
+
+
 def file_counts(numbered: DataFrame) -> DataFrame:
     """Per landed file version: bytes on disk and blank records skipped."""
     return landed.line_counts(numbered, keep=FILE_KEY).select("file_id", "content_bytes", "blank_records")
@@ -48,15 +56,20 @@ def attach_delimiter(records: DataFrame, files: DataFrame) -> DataFrame:
 class ParsedDeliveries:
     """Tokenized records of a set of deliveries, with their headers.
 
-    Holds the lazily built DataFrames the delivery queries share, so a job
-    that needs several of them plans them from one description.
+    Parsing runs once: the tokenized records are written to a raw table in
+    the shared folder, and headers, data rows, counts and type inference all
+    read that table. This keeps every later pass off the text, and a lost
+    executor costs a re-read of Parquet, not a re-parse.
     """
 
-    def __init__(self, records: DataFrame, columns: list[str] | None = None):
+    def __init__(self, records: DataFrame, columns: list[str] | None = None, max_files: int | None = None):
+        spark = records.sparkSession
         self.columns = list(columns or HEALTH_COLUMNS)
-        self.tokens = delimited.tokenize(records)
+        self.raw_folder = fresh_folder(spark, "raw")
+        delimited.tokenize(records).select(*RAW_COLUMNS).write.parquet(self.raw_folder)
+        self.tokens = spark.read.parquet(self.raw_folder)
         self.head = delimited.headers(self.tokens, FILE_KEY)
-        self.data = delimited.with_headers(self.tokens, FILE_KEY)
+        self.data = delimited.with_headers(self.tokens, FILE_KEY, max_files)
 
     def scan(self) -> DataFrame:
         """Every data record as text columns named by its file's header."""

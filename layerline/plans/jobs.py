@@ -85,16 +85,16 @@ def typed_load(
     records = D.landed_records(numbered, log)
     if delimiter is not None:
         records = records.withColumn("delimiter", F.lit(delimiter))
-    parsed = D.ParsedDeliveries(records)
-    # One row per file: the header records, compared on the driver.
+    parsed = D.ParsedDeliveries(records, max_files=len(ids))
     heads = parsed.head.select("file_id", "header_fields", "header_names").collect()
     if len(heads) < len(set(ids)):
         missing = sorted(set(ids) - {h.file_id for h in heads})
         raise LoadError(f"file versions without content: {missing}")
     if len({tuple(h.header_fields) for h in heads}) > 1:
         raise LoadError("the files' header records differ")
+    parsed_data = parsed.data
     names = list(heads[0].header_names)
-    masks = delimited.column_masks(parsed.data, [])
+    masks = delimited.column_masks(parsed_data, [])
     inferred = {
         r.column_name: r.inferred_type
         for r in masks.select(
@@ -108,8 +108,8 @@ def typed_load(
             continue
         seen.add(n)
         t = inferred.get(n, "string")
-        cols.append(TY.cast_text(delimited.by_name(parsed.data, n), t).alias(n))
-    return parsed.data.select(*cols)
+        cols.append(TY.cast_text(delimited.by_name(parsed_data, n), t).alias(n))
+    return parsed_data.select(*cols)
 
 
 def load(
@@ -331,7 +331,7 @@ def replay_runs(
         raise LoadError("no run loaded anything")
     ids = sorted({int(r.file_id) for r in order})
     numbered = D.landed_lines(spark, landing_root, version_paths(landing_root, ids))
-    parsed = D.ParsedDeliveries(D.landed_records(numbered, files_log.where(F.col("file_id").isin(*ids))))
+    parsed = D.parse_landed(numbered, files_log.where(F.col("file_id").isin(*ids)))
     heads = {int(r.file_id): list(dict.fromkeys(r.header_names)) for r in parsed.head.select("file_id", "header_names").collect()}
     masks: dict[int, dict[str, tuple[int | None, int]]] = {}
     for r in delimited.column_masks(parsed.data, ["file_id"]).collect():
@@ -394,7 +394,7 @@ def all_deliveries_report(
     current = current_versions(files_log)
     numbered = D.landed_lines(spark, landing_root)
     records = D.landed_records(numbered, files_log).join(current, "file_id", "left_semi")
-    parsed = D.ParsedDeliveries(records)
+    parsed = D.ParsedDeliveries(records, max_files=files_log.count())
     typed = delimited.column_masks(parsed.data, ["file_id"]).select(
         "file_id", "column_name", TY.type_from_mask(F.col("mask"), F.col("non_null")).alias("t")
     )

@@ -48,10 +48,17 @@ def headers(tokenized: DataFrame, file_key: list[str]) -> DataFrame:
     )
 
 
-def with_headers(tokenized: DataFrame, file_key: list[str]) -> DataFrame:
-    """Data records (``record_no`` counted from 1) joined with their file's header."""
+def with_headers(tokenized: DataFrame, file_key: list[str], max_files: int | None = None) -> DataFrame:
+    """Data records (``record_no`` counted from 1) joined with their file's header.
+
+    The header table has one row per file. It is broadcast when ``max_files``
+    (a known bound on the number of files, such as the size of the delivery
+    log) or, failing that, its own count is small; otherwise the join shuffles
+    and adaptive execution splits a file that holds most of the rows.
+    """
     head = headers(tokenized, file_key)
-    if head.count() <= HEADER_BROADCAST_ROWS:
+    bound = max_files if max_files is not None else head.count()
+    if bound <= HEADER_BROADCAST_ROWS:
         head = F.broadcast(head)
     data = tokenized.where(F.col("record_ord") > 1).withColumn(
         "record_no", (F.col("record_ord") - 1).cast("long")

@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerline.session import fresh_folder
+
 # The Arrow pass below runs in Python workers; ship its code with the task so
 # executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -167,9 +169,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .withColumn("starts_before", F.coalesce(F.sum("starts_here").over(before), F.lit(0)))
         .select("path", "block", "lines_before", "par_before", "starts_before")
     )
-    # One row per split: cut its lineage so the size check and the join
-    # below do not rescan the files for it.
-    splits = splits.checkpoint(eager=True)
+    # One row per split, written once to the shared folder: the size check
+    # and the join below read it back instead of rescanning the files.
+    folder = fresh_folder(lines.sparkSession, "splits")
+    splits.write.parquet(folder)
+    splits = lines.sparkSession.read.parquet(folder)
     if splits.count() <= SPLIT_TABLE_BROADCAST_ROWS:
         splits = F.broadcast(splits)
 

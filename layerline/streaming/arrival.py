@@ -26,6 +26,9 @@ from layerline.plans.health import HEALTH_COLUMNS, REPORT_COLUMNS, SPLIT_COLUMN,
 from layerline.sources import landed
 
 BATCH_COLUMN = "batch_id"
+# Files per micro-batch: enough to amortize each batch's jobs, few enough
+# that one batch's split table and header table stay small.
+DEFAULT_FILES_PER_TRIGGER = 1000
 # Spellings of a false flag in raw text, compared without regard to case.
 FALSE_SPELLINGS = ("false", "f", "no", "n")
 
@@ -51,9 +54,11 @@ def wait_for_first_file(
 
 def landed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Physical lines of newly landed files, as a stream, with path and split offset."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (
+        spark.readStream.format("text")
+        .option("lineSep", "\n")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
+    )
     raw = reader.load(f"{landing_root}/*/*/")
     return raw.select(
         F.col("_metadata.file_path").alias("path"),
@@ -66,8 +71,7 @@ def landed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger:
 
 def parse_batch(batch: DataFrame, files_log: DataFrame) -> D.ParsedDeliveries:
     """Parses the whole files of one micro-batch."""
-    numbered = landed.number_lines(batch)
-    return D.ParsedDeliveries(D.landed_records(numbered, files_log))
+    return D.parse_landed(landed.number_lines(batch), files_log)
 
 
 def _write_batch(rows: DataFrame, output: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
