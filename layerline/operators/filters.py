@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The normalizer runs in Python workers; ship its code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,7 +67,7 @@ def fold_text(value: str) -> str:
     return unicodedata.normalize("NFC", value).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_unicode(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else fold_text(v))
 

@@ -69,9 +69,11 @@ def landed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger:
     )
 
 
-def parse_batch(batch: DataFrame, files_log: DataFrame) -> D.ParsedDeliveries:
+def parse_batch(
+    batch: DataFrame, files_log: DataFrame, columns: Sequence[str] = HEALTH_COLUMNS
+) -> D.ParsedDeliveries:
     """Parses the whole files of one micro-batch."""
-    return D.parse_landed(landed.number_lines(batch), files_log)
+    return D.parse_landed(landed.number_lines(batch), files_log, list(columns))
 
 
 def _write_batch(rows: DataFrame, output: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
@@ -92,6 +94,7 @@ def ingest_on_arrival(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     after_batch: Callable[[int], None] | None = None,
+    columns: Sequence[str] = HEALTH_COLUMNS,
 ) -> StreamingQuery:
     """Appends the records of every newly landed file version to a raw text table.
 
@@ -100,7 +103,7 @@ def ingest_on_arrival(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_batch(batch, files_log).scan()
+        rows = parse_batch(batch, files_log, columns).scan()
         _write_batch(rows, output, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
