@@ -80,18 +80,17 @@ class ParsedDeliveries:
         return delimited.header_columns(self.head, FILE_KEY)
 
     def inferred_types(self) -> DataFrame:
-        """Per file and header column: the type every non-NULL value fits."""
+        """Per file and header column (named as the load names it): the type every value fits."""
         masks = delimited.value_masks(self.data, FILE_KEY)
-        cols = self.header_fields().withColumn("pos", F.col("position") - 1)
-        return (
-            cols.join(masks, FILE_KEY + ["pos"], "left")
-            .select(
-                "file_id",
-                "column_name",
-                types.type_from_mask(F.col("mask"), F.coalesce(F.col("non_null"), F.lit(0))).alias(
-                    "inferred_type"
-                ),
-            )
+        cols = self.head.select(
+            *FILE_KEY, F.posexplode("header_names").alias("pos", "column_name")
+        )
+        return cols.join(masks, FILE_KEY + ["pos"], "left").select(
+            "file_id",
+            "column_name",
+            types.type_from_mask(F.col("mask"), F.coalesce(F.col("non_null"), F.lit(0))).alias(
+                "inferred_type"
+            ),
         )
 
     def short_records(self, columns: list[str]) -> DataFrame:
