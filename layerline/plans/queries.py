@@ -134,7 +134,7 @@ def gated_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decisions.select("run_id", "outcome", "found_at", "file_id")
 
 
-# Reference SQL (DuckDB dialect) for the queries above, over the tables
+# SQL (DuckDB dialect) stating what each query above returns, over the tables
 # registered under their own names.
 SELECT_ALL_SQL = "SELECT * FROM health_records"
 
