@@ -20,29 +20,33 @@ FILE_KEY = ["file_id"]
 RAW_COLUMNS = ["file_id", "record_ord", "line_no", "fields", "field_count"]
 
 
-def landed_lines(spark: SparkSession, landing_root: str, paths: str | list[str] | None = None) -> DataFrame:
-    """Numbered physical lines of file versions landed under ``landing_root``.
+def landed_lines(
+    spark: SparkSession, landing_root: str, paths: str | list[str] | None = None
+) -> landed.LandedRecords:
+    """Records of file versions landed under ``landing_root``, read and written once.
 
     The landing layout is ``<root>/bucket=<bucket>/file_id=<id>/<file>``.
     ``paths`` narrows the read to some version folders; by default all.
     """
     lines = landed.read_physical_lines(spark, paths or landing_root, landing_root)
-    return landed.number_lines(lines.withColumn("file_id", F.col("file_id").cast("long")))
+    return landed.LandedRecords(lines.withColumn("file_id", F.col("file_id").cast("long")), FILE_KEY)
 
 
-def landed_records(numbered: DataFrame, files: DataFrame) -> DataFrame:
-    """Records of numbered landed lines, each with its file's declared delimiter."""
-    return attach_delimiter(landed.assemble_records(numbered, keep=FILE_KEY), files)
+def landed_records(numbered: landed.LandedRecords, files: DataFrame) -> DataFrame:
+    """Records of landed files, each with its file's declared delimiter."""
+    return attach_delimiter(numbered.records.drop("path"), files)
 
 
-def parse_landed(numbered: DataFrame, files: DataFrame, columns: list[str] | None = None) -> "ParsedDeliveries":
-    """Parsed records of numbered landed lines; the delivery log bounds the file count."""
+def parse_landed(
+    numbered: landed.LandedRecords, files: DataFrame, columns: list[str] | None = None
+) -> "ParsedDeliveries":
+    """Parsed records of landed files; the delivery log bounds the file count."""
     return ParsedDeliveries(landed_records(numbered, files), columns, max_files=files.count())
 
 
-def file_counts(numbered: DataFrame) -> DataFrame:
+def file_counts(numbered: landed.LandedRecords) -> DataFrame:
     """Per landed file version: bytes on disk and blank records skipped."""
-    return landed.line_counts(numbered, keep=FILE_KEY).select("file_id", "content_bytes", "blank_records")
+    return numbered.file_stats.select("file_id", "content_bytes", "blank_records")
 
 
 def attach_delimiter(records: DataFrame, files: DataFrame) -> DataFrame:

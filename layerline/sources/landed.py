@@ -2,20 +2,23 @@
 
 Spark's CSV reader cannot say how many fields a record had, which record of
 its file it was, or where a file's own header ended, and in multi-line mode it
-reads every file in a single task. This reader keeps files splittable:
-
-1. The text source reads physical lines (split at line feeds only, so a
-   carriage return stays at the end of its line). Each file split is read in
-   order inside one task.
-2. A partition-local Arrow pass numbers the lines of each split and keeps
-   running counts: quote parity and record starts under both possible
-   entering parities. Nothing is shuffled and the text passes through
-   untouched.
-3. A small table with one row per split (not per line) turns those local
-   counts into file-wide line and record numbers with a window over splits.
-4. Lines with an even number of quotes before them start a record; the
-   others continue a quoted field. Only the lines of multi-line records are
-   shuffled, to be put back together in order.
+reads every file in a single task. This reader keeps files splittable and
+reads the text twice, shuffling none of it:
+
+1. Split pass. The text source reads physical lines, split at line feeds
+   only (a carriage return stays at the end of its line); each file split is
+   read in order inside one task. Quote parity and blankness of each line are
+   built-in expressions, and a partition-local Arrow pass over those small
+   columns yields one row per split: its lines, its quote parity, and its
+   record starts and blank lines under both possible entering parities. A
+   window over the splits of each file turns these into file-wide offsets.
+   The split table is written to the shared folder.
+2. Record pass. The text is joined with the split table (a broadcast hash
+   join keeps each split's lines in order) and one Arrow pass per partition
+   numbers lines and records and joins the physical lines of a quoted field
+   back into one record. A record that runs past the end of its split is
+   emitted as line fragments. Records are written once; the fragments, a few
+   per split at most, are grouped and joined afterwards.
 
 The result has one row per record: the record's ordinal in its file (the
 header is record 1), the line it starts on, and its text with the line feeds
@@ -35,31 +38,43 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerline.functions.csv_fields import quote_count_parity
 from layerline.session import fresh_folder
 
-# The Arrow pass below runs in Python workers; ship its code with the task so
-# executors need no copy of this package.
+# The Arrow passes below run in Python workers; ship their code with the task
+# so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest split table joined by broadcast; beyond it the join shuffles.
+# Largest split table joined by broadcast (2M splits of 128 MiB is 256 TiB of
+# text). Beyond it the join shuffles by split, and each split's lines are put
+# back in order by their position.
 SPLIT_TABLE_BROADCAST_ROWS = 2_000_000
 
-_SCAN_FIELDS = [
-    T.StructField("local_idx", T.LongType()),
-    T.StructField("q", T.IntegerType()),
-    T.StructField("qpx", T.IntegerType()),
-    T.StructField("blank", T.BooleanType()),
-    T.StructField("cnt0", T.LongType()),
-    T.StructField("cnt1", T.LongType()),
+_COUNT_NAMES = ["first_pos", "n", "qs", "s0", "s1", "b0", "b1"]
+
+_RECORD_FIELDS = [
+    T.StructField("record_ord", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("fragment", T.BooleanType()),
 ]
 
 
-def _segment_cumsum(x: np.ndarray, seg: np.ndarray, starts: np.ndarray, carry: int) -> np.ndarray:
-    """Inclusive running sum of ``x`` restarting at each segment start.
+def _segments(path: pa.Array, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Segment id of each row and the start index of each segment (one split)."""
+    n = len(path)
+    new = np.ones(n, dtype=bool)
+    if n > 1:
+        same = pc.and_(
+            pc.equal(path.slice(1), path.slice(0, n - 1)),
+            pc.equal(block.slice(1), block.slice(0, n - 1)),
+        )
+        new[1:] = ~same.to_numpy(zero_copy_only=False)
+    return np.cumsum(new) - 1, np.flatnonzero(new)
 
-    Segment 0 continues from ``carry`` (the running value left by the
-    previous batch for the same split).
-    """
+
+def _seg_cumsum(x: np.ndarray, seg: np.ndarray, starts: np.ndarray, carry: int) -> np.ndarray:
+    """Inclusive running sum restarting at each segment; segment 0 starts at ``carry``."""
     cs = np.cumsum(x, dtype=np.int64)
     base = np.zeros(len(starts), dtype=np.int64)
     base[1:] = cs[starts[1:] - 1]
@@ -68,66 +83,183 @@ def _segment_cumsum(x: np.ndarray, seg: np.ndarray, starts: np.ndarray, carry: i
     return out
 
 
-def _scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Running counts within each file split, in the order the scan read them."""
-    key = None
-    idx = par = c0 = c1 = 0
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        path = batch.column("path")
-        block = batch.column("block")
-        value = batch.column("value")
-        new = np.ones(n, dtype=bool)
-        if n > 1:
-            same = pc.and_(
-                pc.equal(path.slice(1), path.slice(0, n - 1)),
-                pc.equal(block.slice(1), block.slice(0, n - 1)),
-            )
-            new[1:] = ~same.to_numpy(zero_copy_only=False)
-        first = (path[0].as_py(), block[0].as_py())
-        continues = key == first
-        new[0] = True
-        seg = np.cumsum(new) - 1
-        starts = np.flatnonzero(new)
-
-        def carry(v: int) -> int:
-            return v if continues else 0
-
-        ones = np.ones(n, dtype=np.int64)
-        local_idx = _segment_cumsum(ones, seg, starts, carry(idx))
-        quotes = pc.count_substring(value, '"').to_numpy(zero_copy_only=False)
-        q = (quotes % 2).astype(np.int64)
-        par_incl = _segment_cumsum(q, seg, starts, carry(par)) % 2
-        qpx = par_incl ^ q
-        blank = pc.or_(pc.equal(value, ""), pc.equal(value, "\r")).to_numpy(zero_copy_only=False)
-        start0 = ((qpx == 0) & ~blank).astype(np.int64)
-        start1 = ((qpx == 1) & ~blank).astype(np.int64)
-        cnt0 = _segment_cumsum(start0, seg, starts, carry(c0))
-        cnt1 = _segment_cumsum(start1, seg, starts, carry(c1))
-
-        key = (path[n - 1].as_py(), block[n - 1].as_py())
-        idx, par, c0, c1 = int(local_idx[-1]), int(par_incl[-1]), int(cnt0[-1]), int(cnt1[-1])
-        cols = list(batch.columns) + [
-            pa.array(local_idx, pa.int64()),
-            pa.array(q, pa.int32()),
-            pa.array(qpx, pa.int32()),
-            pa.array(blank, pa.bool_()),
-            pa.array(cnt0, pa.int64()),
-            pa.array(cnt1, pa.int64()),
+def _local_counts(path: pa.Array, block: pa.Array, q: np.ndarray, blank: np.ndarray, state: dict) -> dict:
+    """Running counts within each split for one batch, continuing ``state``.
+
+    ``qpx`` is the quote parity before each line within its split; ``s0``,
+    ``s1`` count record starts and ``b0``, ``b1`` blank lines, assuming the
+    split was entered outside (0) or inside (1) a quoted field.
+    """
+    seg, starts = _segments(path, block)
+    cont = state.get("key") == (path[0].as_py(), block[0].as_py())
+
+    def carry(name: str) -> int:
+        return state.get(name, 0) if cont else 0
+
+    n = len(q)
+    idx = _seg_cumsum(np.ones(n, dtype=np.int64), seg, starts, carry("idx"))
+    par_incl = _seg_cumsum(q, seg, starts, carry("par")) % 2
+    qpx = par_incl ^ q
+    counts = {
+        "s0": ((qpx == 0) & ~blank),
+        "s1": ((qpx == 1) & ~blank),
+        "b0": ((qpx == 0) & blank),
+        "b1": ((qpx == 1) & blank),
+    }
+    out = {k: _seg_cumsum(v.astype(np.int64), seg, starts, carry(k)) for k, v in counts.items()}
+    state.update(
+        key=(path[n - 1].as_py(), block[n - 1].as_py()),
+        idx=int(idx[-1]),
+        par=int(par_incl[-1]),
+        **{k: int(v[-1]) for k, v in out.items()},
+    )
+    return dict(seg=seg, starts=starts, idx=idx, qpx=qpx, par_incl=par_incl, **out)
+
+
+def _split_totals(extra: list[str]):
+    """Arrow pass of the split pass: one row per split segment seen by a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state: dict = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            q = batch.column("q").to_numpy(zero_copy_only=False).astype(np.int64)
+            blank = batch.column("blank").to_numpy(zero_copy_only=False).astype(bool)
+            c = _local_counts(batch.column("path"), batch.column("block"), q, blank, state)
+            ends = np.append(c["starts"][1:] - 1, batch.num_rows - 1)
+            take = pa.array(ends)
+            pos = batch.column("pos").to_numpy(zero_copy_only=False)
+            first = pos[c["starts"]] - c["idx"][c["starts"]] + 1
+            cols = [batch.column(k).take(take) for k in ["path", "block", *extra]]
+            cols += [pa.array(first, pa.int64()), pa.array(c["idx"][ends], pa.int64())]
+            cols += [pa.array(c["par_incl"][ends], pa.int64())]
+            cols += [pa.array(c[k][ends], pa.int64()) for k in ("s0", "s1", "b0", "b1")]
+            yield pa.RecordBatch.from_arrays(cols, names=["path", "block", *extra, *_COUNT_NAMES])
+
+    return run
+
+
+def split_table(lines: DataFrame, extra: list[str]) -> DataFrame:
+    """Per file split: offsets in lines and records, entering quote parity, blank lines.
+
+    ``extra`` names per-file columns to carry along (such as the file size).
+    Partial rows of a split seen in several batches are combined; the window
+    runs over splits, one small row each.
+    """
+    narrow = lines.select(
+        "path", "block", *extra, "pos",
+        quote_count_parity(F.col("value")).alias("q"),
+        F.col("value").isin("", "\r").alias("blank"),
+    )
+    schema = T.StructType(
+        [narrow.schema[c] for c in ["path", "block", *extra]]
+        + [T.StructField(c, T.LongType()) for c in _COUNT_NAMES]
+    )
+    parts = narrow.mapInArrow(_split_totals(extra), schema)
+    per_split = parts.groupBy("path", "block", *extra).agg(
+        F.min("first_pos").alias("first_pos"),
+        *[F.max(c).alias(c) for c in ("n", "qs", "s0", "s1", "b0", "b1")],
+    )
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    par_before = (F.coalesce(F.sum("qs").over(before), F.lit(0)) % 2).cast("long")
+    return (
+        per_split.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .withColumn("par_before", par_before)
+        .withColumn("starts_here", F.when(F.col("par_before") == 0, F.col("s0")).otherwise(F.col("s1")))
+        .withColumn("blanks_here", F.when(F.col("par_before") == 0, F.col("b0")).otherwise(F.col("b1")))
+        .withColumn("starts_before", F.coalesce(F.sum("starts_here").over(before), F.lit(0)))
+        .select(
+            "path", "block", *extra, "first_pos", "lines_before", "par_before", "starts_before",
+            "blanks_here",
+        )
+    )
+
+
+class _Record:
+    """Lines of one record that spans several physical lines."""
+
+    def __init__(self, key: tuple, whole: bool, ord_: int, vals: dict):
+        self.key, self.whole, self.ord, self.vals = key, whole, ord_, vals
+        self.lines: list[tuple[int, str]] = []
+
+    def rows(self, complete: bool) -> list[dict]:
+        if complete and self.whole:
+            text = "\n".join(t for _, t in self.lines)
+            return [{**self.vals, "record_ord": self.ord, "line_no": self.lines[0][0], "text": text, "fragment": False}]
+        return [
+            {**self.vals, "record_ord": self.ord, "line_no": ln, "text": t, "fragment": True}
+            for ln, t in self.lines
         ]
-        names = list(batch.schema.names) + [f.name for f in _SCAN_FIELDS]
-        yield pa.RecordBatch.from_arrays(cols, names=names)
+
+
+def _records_in_splits(keep: list[str], schema: pa.Schema):
+    """Arrow pass of the record pass: numbers lines and records, joins multi-line records."""
+    names = schema.names
+
+    def emit(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state: dict = {}
+        rec: _Record | None = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            value = batch.column("value")
+            path, block = batch.column("path"), batch.column("block")
+            q = (pc.count_substring(value, '"').to_numpy(zero_copy_only=False) % 2).astype(np.int64)
+            blank = pc.is_in(value, value_set=pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+            c = _local_counts(path, block, q, blank, state)
+            pb = batch.column("par_before").to_numpy(zero_copy_only=False).astype(np.int64)
+            par = pb ^ c["qpx"]
+            after = par ^ q
+            line_no = batch.column("lines_before").to_numpy(zero_copy_only=False) + c["idx"]
+            record_ord = batch.column("starts_before").to_numpy(zero_copy_only=False) + np.where(
+                pb == 0, c["s0"], c["s1"]
+            )
+            is_start = (par == 0) & ~blank
+            single = np.flatnonzero(is_start & (after == 0))
+            if len(single):
+                take = pa.array(single)
+                cols = [batch.column(k).take(take) for k in ["path", *keep]]
+                cols += [
+                    pa.array(record_ord[single], pa.int64()),
+                    pa.array(line_no[single], pa.int64()),
+                    value.take(take),
+                    pa.array(np.zeros(len(single), dtype=bool)),
+                ]
+                yield pa.RecordBatch.from_arrays(cols, names=names)
+            pending: list[dict] = []
+            for i in np.flatnonzero((par == 1) | (is_start & (after == 1))):
+                key = (path[i].as_py(), block[i].as_py())
+                ord_ = int(record_ord[i])
+                if rec is not None and (rec.key != key or rec.ord != ord_ or is_start[i]):
+                    pending += rec.rows(complete=False)
+                    rec = None
+                if rec is None:
+                    vals = {k: batch.column(k)[i].as_py() for k in ["path", *keep]}
+                    rec = _Record(key, bool(is_start[i]), ord_, vals)
+                rec.lines.append((int(line_no[i]), value[i].as_py()))
+                if after[i] == 0:
+                    pending += rec.rows(complete=True)
+                    rec = None
+            if pending:
+                yield emit(pending)
+        if rec is not None:
+            yield emit(rec.rows(complete=False))
+
+    return run
 
 
 def read_physical_lines(
     spark: SparkSession, paths: str | list[str], base_path: str | None = None
 ) -> DataFrame:
-    """Physical lines of text files with their file path and split offset.
+    """Physical lines of text files with file path, split offset, file size and position.
 
     Partition folders below ``base_path`` (such as ``file_id=7``) become
-    columns. Lines are split at line feeds only.
+    columns. Lines are split at line feeds only. ``pos`` increases by one per
+    line within a task, in file order.
     """
     reader = spark.read.format("text").option("lineSep", "\n")
     if base_path is not None:
@@ -138,96 +270,76 @@ def read_physical_lines(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_size").alias("file_size"),
+        F.monotonically_increasing_id().alias("pos"),
         "value",
         *extra,
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Adds line and record numbers, counted across the splits of each file.
+class LandedRecords:
+    """Records of a set of landed files, written once to the shared folder.
 
-    ``lines`` has ``path``, ``block`` and ``value`` in scan order (straight from
-    ``read_physical_lines``). Adds ``line_no``, ``q`` (quote parity of the
-    line), ``inside`` (the line continues a quoted field), ``blank`` (an empty
-    line outside quotes) and ``record_ord`` (ordinal of the record the line
-    belongs to; 1 is the header).
+    ``records`` has ``path``, the kept per-file columns, ``record_ord``,
+    ``line_no`` and ``text``. ``file_stats`` has, per file, its bytes on disk
+    and the blank records skipped.
     """
-    scan_schema = T.StructType(list(lines.schema.fields) + _SCAN_FIELDS)
-    scanned = lines.mapInArrow(_scan_splits, scan_schema)
-
-    per_split = scanned.groupBy("path", "block").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("q").alias("qs"),
-        F.max("cnt0").alias("s0"),
-        F.max("cnt1").alias("s1"),
-    )
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        per_split.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-        .withColumn("par_before", (F.coalesce(F.sum("qs").over(before), F.lit(0)) % 2).cast("int"))
-        .withColumn("starts_here", F.when(F.col("par_before") == 0, F.col("s0")).otherwise(F.col("s1")))
-        .withColumn("starts_before", F.coalesce(F.sum("starts_here").over(before), F.lit(0)))
-        .select("path", "block", "lines_before", "par_before", "starts_before")
-    )
-    # One row per split, written once to the shared folder: the size check
-    # and the join below read it back instead of rescanning the files.
-    folder = fresh_folder(lines.sparkSession, "splits")
-    splits.write.parquet(folder)
-    splits = lines.sparkSession.read.parquet(folder)
-    if splits.count() <= SPLIT_TABLE_BROADCAST_ROWS:
-        splits = F.broadcast(splits)
-
-    par = F.col("par_before").bitwiseXOR(F.col("qpx"))
-    out = scanned.join(splits, ["path", "block"]).select(
-        *[c for c in lines.columns],
-        (F.col("lines_before") + F.col("local_idx")).alias("line_no"),
-        F.col("q"),
-        (par == 1).alias("inside"),
-        ((par == 0) & F.col("blank")).alias("blank"),
-        (
-            F.col("starts_before")
-            + F.when(F.col("par_before") == 0, F.col("cnt0")).otherwise(F.col("cnt1"))
-        ).alias("record_ord"),
-    )
-    return out
 
-
-def assemble_records(numbered: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per record: ``path``, ``record_ord``, ``line_no`` (its first line), ``text``.
-
-    ``keep`` lists per-file columns (such as ``file_id``) to carry along.
-    Blank lines outside quotes are not records. Lines of a record that spans
-    several lines are grouped by (file, record) and joined with line feeds;
-    only those lines are shuffled.
-    """
-    keep = list(keep or [])
-    starts = numbered.where(~F.col("inside") & ~F.col("blank"))
-    single = starts.where(F.col("q") == 0).select(
-        "path", *keep, "record_ord", "line_no", F.col("value").alias("text")
-    )
-    multi_lines = numbered.where(F.col("inside") | ((~F.col("blank")) & (F.col("q") == 1) & ~F.col("inside")))
-    multi = (
-        multi_lines.groupBy("path", *keep, "record_ord")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("parts"))
-        .select(
-            "path",
-            *keep,
-            "record_ord",
-            F.col("parts")[0]["line_no"].alias("line_no"),
-            F.array_join(F.transform("parts", lambda p: p["value"]), "\n").alias("text"),
+    def __init__(self, lines: DataFrame, keep: list[str] | None = None):
+        spark = lines.sparkSession
+        self.keep = list(keep or [])
+        split_folder = fresh_folder(spark, "splits")
+        split_table(lines, [*self.keep, "file_size"]).write.parquet(split_folder)
+        splits = spark.read.parquet(split_folder)
+        small = splits.count() <= SPLIT_TABLE_BROADCAST_ROWS
+        offsets = splits.select("path", "block", "lines_before", "par_before", "starts_before")
+        joined = lines.join(F.broadcast(offsets) if small else offsets, ["path", "block"])
+        if not small:
+            joined = joined.sortWithinPartitions("path", "block", "pos")
+        cols = ["path", *self.keep]
+        out_schema = T.StructType([lines.schema[c] for c in cols] + _RECORD_FIELDS)
+        arrow_schema = pa.schema(
+            [pa.field("path", pa.string())]
+            + [pa.field(k, _arrow_type(lines.schema[k].dataType)) for k in self.keep]
+            + [
+                pa.field("record_ord", pa.int64()),
+                pa.field("line_no", pa.int64()),
+                pa.field("text", pa.string()),
+                pa.field("fragment", pa.bool_()),
+            ]
+        )
+        parts = joined.select(
+            *cols, "block", "value", "lines_before", "par_before", "starts_before"
+        ).mapInArrow(_records_in_splits(self.keep, arrow_schema), out_schema)
+        record_folder = fresh_folder(spark, "records")
+        parts.write.parquet(record_folder)
+        stored = spark.read.parquet(record_folder)
+        whole = stored.where(~F.col("fragment")).drop("fragment")
+        rejoined = (
+            stored.where(F.col("fragment"))
+            .groupBy(*cols, "record_ord")
+            .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+            .select(
+                *cols,
+                "record_ord",
+                F.col("parts")[0]["line_no"].alias("line_no"),
+                F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
+            )
+        )
+        self.records = whole.unionByName(rejoined)
+        self.file_stats = splits.groupBy("path", *self.keep).agg(
+            F.max("file_size").alias("content_bytes"),
+            F.sum("blanks_here").alias("blank_records"),
         )
-    )
-    return single.unionByName(multi)
 
 
-def line_counts(numbered: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Per file: bytes on disk, physical lines and blank records skipped."""
-    keep = list(keep or [])
-    return numbered.groupBy("path", *keep).agg(
-        F.max("file_size").alias("content_bytes"),
-        F.count(F.lit(1)).alias("physical_lines"),
-        F.sum(F.col("blank").cast("long")).alias("blank_records"),
-    )
+def _arrow_type(dt: T.DataType) -> pa.DataType:
+    if isinstance(dt, T.LongType):
+        return pa.int64()
+    if isinstance(dt, T.IntegerType):
+        return pa.int32()
+    if isinstance(dt, T.StringType):
+        return pa.string()
+    raise TypeError(f"unsupported per-file column type {dt.simpleString()}")
 
 
 def read_records(
@@ -235,7 +347,6 @@ def read_records(
     paths: str | list[str],
     base_path: str | None = None,
     keep: list[str] | None = None,
-) -> DataFrame:
-    """Records of landed delimited text files (see ``assemble_records``)."""
-    numbered = number_lines(read_physical_lines(spark, paths, base_path))
-    return assemble_records(numbered, keep)
+) -> LandedRecords:
+    """Records of landed delimited text files (see ``LandedRecords``)."""
+    return LandedRecords(read_physical_lines(spark, paths, base_path), keep)

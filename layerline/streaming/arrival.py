@@ -73,7 +73,8 @@ def parse_batch(
     batch: DataFrame, files_log: DataFrame, columns: Sequence[str] = HEALTH_COLUMNS
 ) -> D.ParsedDeliveries:
     """Parses the whole files of one micro-batch."""
-    return D.parse_landed(landed.number_lines(batch), files_log, list(columns))
+    lines = batch.withColumn("pos", F.monotonically_increasing_id())
+    return D.parse_landed(landed.LandedRecords(lines, D.FILE_KEY), files_log, list(columns))
 
 
 def _write_batch(rows: DataFrame, output: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
