@@ -42,7 +42,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def split_keys(spark: SparkSession, tables_dir: str, key_list: str = DEFAULT_KEY_LIST) -> list[str]:
     """The configured keys of ``key_list`` in position order.
 
-    A key list is configuration (a handful of names), read once on the driver.
+    A key list is configuration (a handful of names), read once on the Spark driver.
     """
     rows = (
         table(spark, tables_dir, "split_keys")

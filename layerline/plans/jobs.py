@@ -320,13 +320,32 @@ def replay_runs(
     append adds rows when the file's columns and values fit staging's types,
     and is refused otherwise.
 
-    The replay itself walks the run log (one small row per run) on the
-    driver, using per-file profiles (column names, type masks, row counts)
-    computed by one Spark aggregate; the rows of the surviving loads are then
-    read and cast in a single Spark job.
+    Only the runs from the last loading truncate on matter. They are walked
+    in order on the Spark driver (one small row per run), using per-file
+    profiles (column names, type masks, row counts) computed by one Spark
+    aggregate over their files; the rows of the surviving loads are then read
+    and cast in one Spark job.
     """
-    decisions = runs.arrival_decisions(runs_log, files_log).where(F.col("outcome") == "loaded")
-    order = decisions.orderBy("found_at", "run_id").select("run_id", "write_mode", "file_id").collect()
+    decisions = (
+        runs.arrival_decisions(runs_log, files_log)
+        .where(F.col("outcome") == "loaded")
+        .select("run_id", "write_mode", "file_id", F.unix_micros("found_at").alias("t"))
+    )
+    # A truncate that loads replaces staging whatever came before it, so the
+    # replay starts at the last one: only the runs from there on, and only
+    # their files, are looked at.
+    last = (
+        decisions.where(F.col("write_mode") == "truncate")
+        .orderBy(F.col("t").desc(), F.col("run_id").desc())
+        .select("t", "run_id")
+        .first()
+    )
+    tail = decisions
+    if last is not None:
+        tail = decisions.where(
+            (F.col("t") > F.lit(last.t)) | ((F.col("t") == F.lit(last.t)) & (F.col("run_id") >= F.lit(last.run_id)))
+        )
+    order = tail.orderBy("t", "run_id").select("run_id", "write_mode", "file_id").collect()
     if not order:
         raise LoadError("no run loaded anything")
     ids = sorted({int(r.file_id) for r in order})

@@ -1,4 +1,4 @@
-"""Small helpers shared by the tests: landing files, a reference CSV parser."""
+"""Small helpers shared by the tests: landing files, a CSV parser built on the csv module."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def land(root: str, files: dict[int, str], bucket: str = "b1") -> str:
     return root
 
 
-def reference_records(content: str, delimiter: str = ","):
+def csv_module_records(content: str, delimiter: str = ","):
     """Header and data records of one file, parsed with Python's csv module."""
     if content.startswith("﻿"):
         content = content[1:]

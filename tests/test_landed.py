@@ -4,7 +4,7 @@ import pytest
 
 from layerline.plans import deliveries as D
 from layerline.sources import delimited
-from tests.helpers import files_log, land, reference_records
+from tests.helpers import files_log, land, csv_module_records
 
 # Made-up delivery contents exercising the CSV dialect: CRLF endings, a
 # byte-order mark, blank lines, quoted delimiters, doubled quotes, quoted
@@ -21,7 +21,7 @@ DELIMS = {1: ",", 2: ",", 3: ",", 4: ";"}
 def _expected():
     out = {}
     for fid, content in CONTENTS.items():
-        header, recs = reference_records(content, DELIMS[fid])
+        header, recs = csv_module_records(content, DELIMS[fid])
         names = [h.lower().replace(" ", "_") for h in header]
         for i, r in enumerate(recs, 1):
             row = {}
@@ -34,7 +34,7 @@ def _expected():
 
 
 @pytest.mark.parametrize("split_bytes", [None, 16])
-def test_records_match_reference_parser(spark, scratch, split_bytes):
+def test_records_match_csv_module(spark, scratch, split_bytes):
     root = land(scratch, CONTENTS)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     old_cost = spark.conf.get("spark.sql.files.openCostInBytes")

@@ -1,4 +1,4 @@
-"""Staging, key and delivery-log queries against their reference SQL."""
+"""Staging, key and delivery-log queries against SQL stating their expected rows."""
 
 import os
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_query_matches_expected_sql(spark, data_root, scale, query, sql):
     tables = os.path.join(data_root, scale)
     got_cols, got = spark_bag(query(spark, tables))
     want_cols, want = duckdb_bag(tables, sql)
