@@ -154,3 +154,40 @@ def validate(
         F.coalesce(F.col("blank_records"), zero).alias("blank_records"),
         (F.coalesce(F.col("content_bytes"), zero) == F.col("size_bytes")).alias("size_ok"),
     )
+
+
+def report_readiness(
+    files: DataFrame,
+    parsed: ParsedDeliveries,
+    required: list[str],
+    typed: dict[str, str],
+) -> DataFrame:
+    """Per delivered file version: would a load-and-report job over it succeed?
+
+    ``required`` columns must all be in the header; ``typed`` maps columns
+    to the type they must infer to (the flag to boolean, for the views). One
+    row per ``files`` row: ``status`` ('empty' without content, else 'ok'),
+    ``missing_columns`` (required columns absent from the header), one
+    ``<column>_type`` per typed column, and ``report_ready``.
+    """
+    inferred = parsed.inferred_types()
+    pivot = inferred.groupBy("file_id").agg(
+        *[
+            F.max(F.when(F.col("column_name") == c, F.col("inferred_type"))).alias(f"{c}_type")
+            for c in typed
+        ],
+        F.array_sort(F.collect_set("column_name")).alias("columns"),
+    )
+    need = F.array(*[F.lit(c) for c in required])
+    out = files.select(F.col("file_id").cast("long")).join(pivot, "file_id", "left")
+    missing = F.when(F.col("columns").isNull(), need).otherwise(F.array_except(need, F.col("columns")))
+    ready = F.col("columns").isNotNull() & (F.size(missing) == 0)
+    for c, t in typed.items():
+        ready = ready & (F.col(f"{c}_type") == F.lit(t))
+    return out.select(
+        "file_id",
+        F.when(F.col("columns").isNull(), F.lit("empty")).otherwise(F.lit("ok")).alias("status"),
+        missing.alias("missing_columns"),
+        *[F.col(f"{c}_type") for c in typed],
+        F.coalesce(ready, F.lit(False)).alias("report_ready"),
+    )
