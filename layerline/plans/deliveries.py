@@ -38,10 +38,13 @@ def landed_records(numbered: landed.LandedRecords, files: DataFrame) -> DataFram
 
 
 def parse_landed(
-    numbered: landed.LandedRecords, files: DataFrame, columns: list[str] | None = None
+    numbered: landed.LandedRecords,
+    files: DataFrame,
+    columns: list[str] | None = None,
+    materialize: bool = False,
 ) -> "ParsedDeliveries":
     """Parsed records of landed files; the delivery log bounds the file count."""
-    return ParsedDeliveries(landed_records(numbered, files), columns, max_files=files.count())
+    return ParsedDeliveries(landed_records(numbered, files), columns, files.count(), materialize)
 
 
 def file_counts(numbered: landed.LandedRecords) -> DataFrame:
@@ -60,18 +63,29 @@ def attach_delimiter(records: DataFrame, files: DataFrame) -> DataFrame:
 class ParsedDeliveries:
     """Tokenized records of a set of deliveries, with their headers.
 
-    Parsing runs once: the tokenized records are written to a raw table in
-    the shared folder, and headers, data rows, counts and type inference all
-    read that table. This keeps every later pass off the text, and a lost
-    executor costs a re-read of Parquet, not a re-parse.
+    The records come from a table already written once (``LandedRecords``).
+    Tokenizing is a built-in expression; the header side filters to first
+    records before it, so a query that reads the data once tokenizes each
+    record once. Jobs that read the parse several times (infer, then cast)
+    pass ``materialize=True`` to write the tokens to a raw table in the
+    shared folder once and read Parquet after that.
     """
 
-    def __init__(self, records: DataFrame, columns: list[str] | None = None, max_files: int | None = None):
+    def __init__(
+        self,
+        records: DataFrame,
+        columns: list[str] | None = None,
+        max_files: int | None = None,
+        materialize: bool = False,
+    ):
         spark = records.sparkSession
         self.columns = list(columns or HEALTH_COLUMNS)
-        self.raw_folder = fresh_folder(spark, "raw")
-        delimited.tokenize(records).select(*RAW_COLUMNS).write.parquet(self.raw_folder)
-        self.tokens = spark.read.parquet(self.raw_folder)
+        tokens = delimited.tokenize(records).select(*RAW_COLUMNS)
+        if materialize:
+            folder = fresh_folder(spark, "raw")
+            tokens.write.parquet(folder)
+            tokens = spark.read.parquet(folder)
+        self.tokens = tokens
         self.head = delimited.headers(self.tokens, FILE_KEY)
         self.data = delimited.with_headers(self.tokens, FILE_KEY, max_files)
 

@@ -85,7 +85,7 @@ def typed_load(
     records = D.landed_records(numbered, log)
     if delimiter is not None:
         records = records.withColumn("delimiter", F.lit(delimiter))
-    parsed = D.ParsedDeliveries(records, max_files=len(ids))
+    parsed = D.ParsedDeliveries(records, max_files=len(ids), materialize=True)
     heads = parsed.head.select("file_id", "header_fields", "header_names").collect()
     if len(heads) < len(set(ids)):
         missing = sorted(set(ids) - {h.file_id for h in heads})
@@ -350,7 +350,7 @@ def replay_runs(
         raise LoadError("no run loaded anything")
     ids = sorted({int(r.file_id) for r in order})
     numbered = D.landed_lines(spark, landing_root, version_paths(landing_root, ids))
-    parsed = D.parse_landed(numbered, files_log.where(F.col("file_id").isin(*ids)))
+    parsed = D.parse_landed(numbered, files_log.where(F.col("file_id").isin(*ids)), materialize=True)
     heads = {int(r.file_id): list(dict.fromkeys(r.header_names)) for r in parsed.head.select("file_id", "header_names").collect()}
     masks: dict[int, dict[str, tuple[int | None, int]]] = {}
     for r in delimited.column_masks(parsed.data, ["file_id"]).collect():
@@ -413,7 +413,7 @@ def all_deliveries_report(
     current = current_versions(files_log)
     numbered = D.landed_lines(spark, landing_root)
     records = D.landed_records(numbered, files_log).join(current, "file_id", "left_semi")
-    parsed = D.ParsedDeliveries(records, max_files=files_log.count())
+    parsed = D.ParsedDeliveries(records, max_files=files_log.count(), materialize=True)
     typed = delimited.column_masks(parsed.data, ["file_id"]).select(
         "file_id", "column_name", TY.type_from_mask(F.col("mask"), F.col("non_null")).alias("t")
     )
