@@ -70,3 +70,31 @@ def test_header_only_file_has_no_data(spark, scratch):
     parsed = D.parse_landed(D.landed_lines(spark, root), files_log(spark, {3: ","}))
     assert parsed.data.count() == 0
     assert [r.column_name for r in parsed.header_fields().orderBy("position").collect()] == ["id", "name", "note"]
+
+
+def test_large_split_and_header_tables_take_the_shuffle_path(spark, scratch, monkeypatch):
+    """With both size bounds at zero, the joins shuffle and must give the same records."""
+    from layerline.sources import landed
+
+    monkeypatch.setattr(landed, "SPLIT_TABLE_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(delimited, "HEADER_BROADCAST_ROWS", 0)
+    root = land(scratch, CONTENTS)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    old_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = D.landed_lines(spark, root)
+        parsed = D.parse_landed(numbered, files_log(spark, DELIMS), ["id", "name", "note"])
+        rows = parsed.data.select(
+            "file_id", "record_no", "field_count",
+            *[delimited.by_name(parsed.data, c) for c in ("id", "name", "note")],
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_cost)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_threshold)
+    got = {(r.file_id, r.record_no): (r.id, r.name, r.note, r.field_count) for r in rows}
+    assert got == _expected()
