@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 POLL_SECONDS = 30
@@ -72,14 +72,36 @@ def arrival_decisions(
         F.timestamp_micros(F.unix_micros("triggered_at") + k * F.lit(step)),
     )
     decided = runs.join(first, obj, "left").withColumn("found_at", found_at)
-    # Versions landed by the time found: the highest generation wins. A run
-    # pairs only with versions of its own object.
-    landed = decided.where(F.col("found_at").isNotNull()).join(versions, obj).where(
-        F.col("landed_at") <= F.col("found_at")
+    # As-of lookup without pairing runs with versions: versions and found
+    # runs of each object are merged in time order (a version landing at the
+    # check time comes first), and each run takes the best version seen so
+    # far. Linear in the rows of an object, however many runs wait on it.
+    events = versions.select(
+        *obj,
+        F.col("landed_at").alias("t"),
+        F.lit(0).alias("kind"),
+        F.lit(None).cast("long").alias("run_id"),
+        F.struct(
+            F.col("generation").cast("long").alias("generation"),
+            F.col("landed_at").cast("timestamp").alias("landed_at"),
+            F.col("file_id").cast("long").alias("file_id"),
+            F.col("size_bytes").cast("long").alias("size_bytes"),
+        ).alias("v"),
+    ).unionByName(
+        decided.where(F.col("found_at").isNotNull()).select(
+            *obj,
+            F.col("found_at").alias("t"),
+            F.lit(1).alias("kind"),
+            "run_id",
+            F.lit(None).cast("struct<generation:bigint,landed_at:timestamp,file_id:bigint,size_bytes:bigint>").alias("v"),
+        )
+    )
+    upto = Window.partitionBy(*obj).orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = (
+        events.withColumn("best", F.max("v").over(upto))
+        .where(F.col("kind") == 1)
+        .select("run_id", F.col("best.file_id").alias("file_id"), F.col("best.size_bytes").alias("size_bytes"))
     )
-    chosen = landed.groupBy("run_id").agg(
-        F.max_by(F.struct("file_id", "size_bytes"), F.struct("generation", "landed_at")).alias("v")
-    ).select("run_id", "v.file_id", "v.size_bytes")
     out = decided.join(chosen, "run_id", "left")
     outcome = (
         F.when(F.col("found_at").isNull() & F.col("job").isin(*NO_WAIT_JOBS), F.lit("missing"))
