@@ -81,8 +81,10 @@ class ParsedDeliveries:
         spark = records.sparkSession
         self.columns = list(columns or HEALTH_COLUMNS)
         tokens = delimited.tokenize(records).select(*RAW_COLUMNS)
+        self.folders: list[str] = []
         if materialize:
             folder = fresh_folder(spark, "raw")
+            self.folders.append(folder)
             tokens.write.parquet(folder)
             tokens = spark.read.parquet(folder)
         self.tokens = tokens

@@ -29,3 +29,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A unique catalog identifier, for databases that belong to one run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def remove_own_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Deletes working folders that the calling job created in this run.
+
+    Goes through the Hadoop file system of each path, so it works on any
+    store the cluster reads. Only for folders made by ``fresh_folder`` in the
+    same run, once nothing reads them any more.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)

@@ -107,6 +107,9 @@ def _local_counts(path: pa.Array, block: pa.Array, q: np.ndarray, blank: np.ndar
         "b1": ((qpx == 1) & blank),
     }
     out = {k: _seg_cumsum(v.astype(np.int64), seg, starts, carry(k)) for k, v in counts.items()}
+    # Lines with an odd number of quotes so far; unlike the parity it only
+    # grows, so partial rows of a split combine with max.
+    out["qc"] = _seg_cumsum(q, seg, starts, carry("qc"))
     state.update(
         key=(path[n - 1].as_py(), block[n - 1].as_py()),
         idx=int(idx[-1]),
@@ -133,7 +136,7 @@ def _split_totals(extra: list[str]):
             first = pos[c["starts"]] - c["idx"][c["starts"]] + 1
             cols = [batch.column(k).take(take) for k in ["path", "block", *extra]]
             cols += [pa.array(first, pa.int64()), pa.array(c["idx"][ends], pa.int64())]
-            cols += [pa.array(c["par_incl"][ends], pa.int64())]
+            cols += [pa.array(c["qc"][ends], pa.int64())]
             cols += [pa.array(c[k][ends], pa.int64()) for k in ("s0", "s1", "b0", "b1")]
             yield pa.RecordBatch.from_arrays(cols, names=["path", "block", *extra, *_COUNT_NAMES])
 
@@ -311,6 +314,7 @@ class LandedRecords:
             *cols, "block", "value", "lines_before", "par_before", "starts_before"
         ).mapInArrow(_records_in_splits(self.keep, arrow_schema), out_schema)
         record_folder = fresh_folder(spark, "records")
+        self.folders = [split_folder, record_folder]
         parts.write.parquet(record_folder)
         stored = spark.read.parquet(record_folder)
         whole = stored.where(~F.col("fragment")).drop("fragment")

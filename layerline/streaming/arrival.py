@@ -7,7 +7,9 @@ whole files, so record numbering works per batch exactly as in a batch read.
 
 Each micro-batch is written to its own ``batch_id=<n>`` partition with
 dynamic partition overwrite: when a batch is replayed after a failure, it
-replaces what its earlier attempt wrote instead of adding it twice.
+replaces what its earlier attempt wrote instead of adding it twice. The
+working folders a batch made for parsing are removed once its output is
+written.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from layerline.operators import fanout
 from layerline.plans import deliveries as D
 from layerline.plans import runs
 from layerline.plans.health import HEALTH_COLUMNS, REPORT_COLUMNS, SPLIT_COLUMN, FLAG_COLUMN
+from layerline.session import remove_own_folders
 from layerline.sources import landed
 
 BATCH_COLUMN = "batch_id"
@@ -71,10 +74,12 @@ def landed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger:
 
 def parse_batch(
     batch: DataFrame, files_log: DataFrame, columns: Sequence[str] = HEALTH_COLUMNS
-) -> D.ParsedDeliveries:
-    """Parses the whole files of one micro-batch."""
+) -> tuple[D.ParsedDeliveries, list[str]]:
+    """Parses the whole files of one micro-batch; also returns its working folders."""
     lines = batch.withColumn("pos", F.monotonically_increasing_id())
-    return D.parse_landed(landed.LandedRecords(lines, D.FILE_KEY), files_log, list(columns))
+    records = landed.LandedRecords(lines, D.FILE_KEY)
+    parsed = D.parse_landed(records, files_log, list(columns))
+    return parsed, records.folders + parsed.folders
 
 
 def _write_batch(rows: DataFrame, output: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
@@ -104,8 +109,9 @@ def ingest_on_arrival(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_batch(batch, files_log, columns).scan()
-        _write_batch(rows, output, batch_id)
+        parsed, scratch = parse_batch(batch, files_log, columns)
+        _write_batch(parsed.scan(), output, batch_id)
+        remove_own_folders(spark, scratch)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -155,11 +161,13 @@ def stream_split_by_key(
     tables = init_key_folders(spark, output, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_batch(batch, files_log).scan().where(F.col(SPLIT_COLUMN).isin(*keys))
+        parsed, scratch = parse_batch(batch, files_log)
+        rows = parsed.scan().where(F.col(SPLIT_COLUMN).isin(*keys))
         tagged = rows.withColumn(
             "table_name", F.concat(fanout.split_key_column(F.col(SPLIT_COLUMN), keys), F.lit("_table"))
         )
         _write_batch(tagged, output, batch_id, ["table_name"])
+        remove_own_folders(spark, scratch)
 
     query = (
         landed_stream(spark, landing_root, max_files_per_trigger)

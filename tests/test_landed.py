@@ -98,3 +98,80 @@ def test_large_split_and_header_tables_take_the_shuffle_path(spark, scratch, mon
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_threshold)
     got = {(r.file_id, r.record_no): (r.id, r.name, r.note, r.field_count) for r in rows}
     assert got == _expected()
+
+
+@pytest.mark.parametrize("split_bytes", [24, 40, 64])
+def test_splits_spanning_many_arrow_batches(spark, scratch, split_bytes):
+    """Running counts carry across Arrow batches of one split, into the next split."""
+    root = land(scratch, CONTENTS)
+    saved = {
+        k: spark.conf.get(k)
+        for k in (
+            "spark.sql.execution.arrow.maxRecordsPerBatch",
+            "spark.sql.files.maxPartitionBytes",
+            "spark.sql.files.openCostInBytes",
+        )
+    }
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        numbered = D.landed_lines(spark, root)
+        parsed = D.parse_landed(numbered, files_log(spark, DELIMS), ["id", "name", "note"])
+        rows = parsed.data.select(
+            "file_id", "record_no", "field_count",
+            *[delimited.by_name(parsed.data, c) for c in ("id", "name", "note")],
+        ).collect()
+        blanks = {r.file_id: r.blank_records for r in D.file_counts(numbered).collect()}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    got = {(r.file_id, r.record_no): (r.id, r.name, r.note, r.field_count) for r in rows}
+    assert got == _expected()
+    assert blanks[1] == 1 and blanks[2] == 1
+
+
+def test_split_totals_combine_across_batches():
+    """Partial rows of one split, seen in two batches, combine to the right totals."""
+    import pyarrow as pa
+
+    from layerline.sources import landed
+
+    def batch(values, start):
+        n = len(values)
+        return pa.RecordBatch.from_pydict({
+            "path": ["f"] * n, "block": [0] * n, "pos": list(range(start, start + n)),
+            "q": [v.count('"') % 2 for v in values], "blank": [v == "" for v in values],
+        })
+
+    # The first batch ends inside a quoted field, the second closes it.
+    first = batch(["h", 'a,"x'], 0)
+    second = batch(['y"', "b"], 2)
+    parts = list(landed._split_totals([])(iter([first, second])))
+    rows = [dict(zip(p.schema.names, r)) for p in parts for r in zip(*[c.to_pylist() for c in p.columns])]
+    combined = {k: max(r[k] for r in rows) for k in ("n", "qs", "s0", "s1")}
+    assert combined["n"] == 4
+    assert combined["qs"] % 2 == 0
+    assert combined["s0"] == 3
+
+
+def test_record_pass_joins_a_record_across_batches():
+    import pyarrow as pa
+
+    from layerline.sources import landed
+
+    def batch(values):
+        n = len(values)
+        return pa.RecordBatch.from_pydict({
+            "path": ["f"] * n, "file_id": [7] * n, "block": [0] * n, "value": values,
+            "lines_before": [0] * n, "par_before": [0] * n, "starts_before": [0] * n,
+        })
+
+    schema = pa.schema([
+        ("path", pa.string()), ("file_id", pa.int64()), ("record_ord", pa.int64()),
+        ("line_no", pa.int64()), ("text", pa.string()), ("fragment", pa.bool_()),
+    ])
+    run = landed._records_in_splits(["file_id"], schema)
+    out = [r for b in run(iter([batch(["h", 'a,"x']), batch(['y"', "", "b"])])) for r in b.to_pylist()]
+    got = sorted((r["record_ord"], r["line_no"], r["text"], r["fragment"]) for r in out)
+    assert got == [(1, 1, "h", False), (2, 2, 'a,"x\ny"', False), (3, 5, "b", False)]
