@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layerline.functions import types
 from layerline.plans.health import HEALTH_COLUMNS
@@ -207,3 +208,46 @@ def report_readiness(
         *[F.col(f"{c}_type") for c in typed],
         F.coalesce(ready, F.lit(False)).alias("report_ready"),
     )
+
+
+def append_compatibility(files: DataFrame, parsed: ParsedDeliveries, target: T.StructType) -> DataFrame:
+    """Per delivered file version: would an append of it into a table typed ``target`` succeed?
+
+    An append matches columns by name and refuses the whole batch when a
+    column is missing or extra, or when any value of a column does not fit
+    its type. One row per ``files`` row: ``accepted``, ``missing_columns``,
+    ``extra_columns`` and ``misfit_columns`` (columns with a value that does
+    not fit). A version without content is not accepted.
+    """
+    spark = files.sparkSession
+    wanted = [(f.name, f.dataType.simpleString()) for f in target]
+    names = F.array(*[F.lit(n) for n, _ in wanted])
+    types_tbl = spark.createDataFrame(wanted, "column_name string, target_type string")
+    masks = delimited.column_masks(parsed.data, FILE_KEY).join(F.broadcast(types_tbl), "column_name")
+    bits = dict(types.TYPE_ORDER)
+    fits = F.lit(False)
+    for name, bit in bits.items():
+        fits = fits | ((F.col("target_type") == name) & (F.col("mask").bitwiseAND(F.lit(bit)) != 0))
+    fits = fits | (F.col("target_type") == "string") | (F.col("non_null") == 0)
+    misfits = masks.where(~fits).groupBy("file_id").agg(
+        F.array_sort(F.collect_list("column_name")).alias("misfit_columns")
+    )
+    heads = parsed.head.select("file_id", F.array_distinct("header_names").alias("names"))
+    out = (
+        files.select(F.col("file_id").cast("long"))
+        .join(heads, "file_id", "left")
+        .join(misfits, "file_id", "left")
+    )
+    empty = F.array().cast("array<string>")
+    missing = F.when(F.col("names").isNull(), names).otherwise(F.array_except(names, F.col("names")))
+    extra = F.coalesce(F.array_except(F.col("names"), names), empty)
+    misfit = F.coalesce(F.col("misfit_columns"), empty)
+    return out.select(
+        "file_id",
+        (F.col("names").isNotNull() & (F.size(missing) == 0) & (F.size(extra) == 0) & (F.size(misfit) == 0)).alias(
+            "accepted"
+        ),
+        missing.alias("missing_columns"),
+        extra.alias("extra_columns"),
+        misfit.alias("misfit_columns"),
+    )
