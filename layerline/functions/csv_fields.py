@@ -1,10 +1,13 @@
 """Splitting one delimited record into fields, with double-quote quoting.
 
 A record is split with one regular expression per delimiter: a field is either
-a quoted run ``"..."`` (doubled quotes inside) that ends at a delimiter or at the
-end of the record, or any run of characters up to the next delimiter. Quoted
-fields may hold delimiters and line feeds. The look-behind keeps empty fields,
-so ``a,,b`` gives three fields and ``a,`` gives two.
+a quoted run ``"..."`` (doubled quotes inside) followed by any text up to the
+next delimiter, or any run of characters up to the next delimiter. Quoted
+fields may hold delimiters and line feeds; text after a closing quote is kept
+after the quoted value, a quote that never closes runs to the end of the
+record, and a quote inside an unquoted field is an ordinary character, as
+common CSV readers treat them. The look-behind keeps empty
+fields, so ``a,,b`` gives three fields and ``a,`` gives two.
 """
 
 from __future__ import annotations
@@ -20,7 +23,11 @@ SUPPORTED_DELIMITERS = (",", ";", "|", "\t")
 # A whole quoted field, written as an unrolled loop with possessive
 # quantifiers so long values never recurse or backtrack per character.
 QUOTED_RUN = r'"[^"]*+(?:""[^"]*+)*+"'
-QUOTED_FIELD = "^" + QUOTED_RUN + r"\z"
+# A quote that is never closed runs to the end of the record.
+OPEN_QUOTE_TO_END = r'"[^"]*+(?:""[^"]*+)*+\z'
+# A field that opens with a quoted run: group 1 its inside, group 2 what
+# follows the closing quote.
+QUOTED_START = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 
 
 def field_pattern(delimiter: str) -> str:
@@ -28,7 +35,7 @@ def field_pattern(delimiter: str) -> str:
     if len(delimiter) != 1:
         raise ValueError(f"a delimiter is one character, got {delimiter!r}")
     d = re.escape(delimiter)
-    return rf"(?:^|(?<={d}))({QUOTED_RUN}(?={d}|\z)|[^{d}]*+)"
+    return rf"(?:^|(?<={d}))({QUOTED_RUN}[^{d}]*+|{OPEN_QUOTE_TO_END}|[^{d}]*+)"
 
 
 def split_fields(text: Column, delimiter: Column | str) -> Column:
@@ -38,21 +45,37 @@ def split_fields(text: Column, delimiter: Column | str) -> Column:
     pattern of each supported delimiter is a literal, compiled once per task.
     """
     if isinstance(delimiter, str):
-        return F.regexp_extract_all(text, F.lit(field_pattern(delimiter)), 1)
+        return _after_unclosed_dropped(F.regexp_extract_all(text, F.lit(field_pattern(delimiter)), 1))
     out = None
     for d in SUPPORTED_DELIMITERS:
         branch = F.regexp_extract_all(text, F.lit(field_pattern(d)), 1)
         out = F.when(delimiter == d, branch) if out is None else out.when(delimiter == d, branch)
-    return out.otherwise(
-        F.raise_error(F.concat(F.lit("unsupported delimiter: "), delimiter))
-    )
+    out = out.otherwise(F.raise_error(F.concat(F.lit("unsupported delimiter: "), delimiter)))
+    return _after_unclosed_dropped(out)
+
+
+def _unclosed(field: Column) -> Column:
+    return field.startswith('"') & ~field.rlike(QUOTED_START)
+
+
+def _after_unclosed_dropped(fields: Column) -> Column:
+    """Drops the empty match the scan finds after a field whose quote never closes.
+
+    Such a field runs to the end of the record, delimiters included, so
+    nothing can follow it.
+    """
+    return F.filter(fields, lambda x, i: (i == 0) | ~F.coalesce(_unclosed(F.get(fields, i - 1)), F.lit(False)))
 
 
 def unquote(field: Column) -> Column:
     """The value of one raw field: quotes removed, ``""`` made ``"``; empty is NULL."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    value = F.when(field.rlike(QUOTED_FIELD), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-        field
+    inside = F.replace(F.regexp_extract(field, QUOTED_START, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, QUOTED_START, 2)
+    unclosed = F.replace(F.substring(field, F.lit(2), F.length(field)), F.lit('""'), F.lit('"'))
+    value = (
+        F.when(field.rlike(QUOTED_START), F.concat(inside, after))
+        .when(field.startswith('"'), unclosed)
+        .otherwise(field)
     )
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 

@@ -62,3 +62,21 @@ def test_header_names(spark):
     df = spark.createDataFrame([("Record Id",), ("Availability of Vaccines Treatment",)], "h string")
     got = [r[0] for r in df.select(csv_fields.header_name(F.col("h"))).collect()]
     assert got == ["record_id", "availability_of_vaccines_treatment"]
+
+
+quote_heavy = st.text(alphabet=st.sampled_from(list('ab,"')), min_size=1, max_size=12)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(quote_heavy, min_size=1, max_size=10))
+def test_single_line_records_match_python_csv(spark, lines):
+    """Lines with balanced quotes split as Python's csv reader splits them."""
+    lines = [t for t in lines if t.count('"') % 2 == 0]
+    if not lines:
+        return
+    want = []
+    for t in lines:
+        rows = list(csv.reader(io.StringIO(t, newline=""), strict=False))
+        want.append([v if v != "" else None for v in rows[0]] if rows else [None])
+    got = [f for f, _ in _parse(spark, lines)]
+    assert got == want
