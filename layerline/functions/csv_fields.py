@@ -23,6 +23,8 @@ SUPPORTED_DELIMITERS = (",", ";", "|", "\t")
 # A whole quoted field, written as an unrolled loop with possessive
 # quantifiers so long values never recurse or backtrack per character.
 QUOTED_RUN = r'"[^"]*+(?:""[^"]*+)*+"'
+# A field that is one quoted run from start to end.
+QUOTED_FIELD = "^" + QUOTED_RUN + r"\z"
 # A quote that is never closed runs to the end of the record.
 OPEN_QUOTE_TO_END = r'"[^"]*+(?:""[^"]*+)*+\z'
 # A field that opens with a quoted run: group 1 its inside, group 2 what
@@ -61,23 +63,34 @@ def _unclosed(field: Column) -> Column:
 def _after_unclosed_dropped(fields: Column) -> Column:
     """Drops the empty match the scan finds after a field whose quote never closes.
 
-    Such a field runs to the end of the record, delimiters included, so
-    nothing can follow it.
+    Such a field runs to the end of the record, delimiters included, so it
+    can only be the last real field; the check looks at one element, and the
+    scan itself is evaluated once (common subexpressions are shared).
     """
-    return F.filter(fields, lambda x, i: (i == 0) | ~F.coalesce(_unclosed(F.get(fields, i - 1)), F.lit(False)))
+    n = F.size(fields)
+    drop = (n >= 2) & F.coalesce(_unclosed(F.get(fields, n - 2)), F.lit(False))
+    return F.when(drop, F.slice(fields, 1, n - 1)).otherwise(fields)
 
 
 def unquote(field: Column) -> Column:
-    """The value of one raw field: quotes removed, ``""`` made ``"``; empty is NULL."""
+    """The value of one raw field: quotes removed, ``""`` made ``"``; empty is NULL.
+
+    Cheap tests come first: most fields have no quote, and most quoted
+    fields are quoted whole; only malformed ones reach the slower patterns.
+    """
+    whole = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     inside = F.replace(F.regexp_extract(field, QUOTED_START, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, QUOTED_START, 2)
     unclosed = F.replace(F.substring(field, F.lit(2), F.length(field)), F.lit('""'), F.lit('"'))
-    value = (
-        F.when(field.rlike(QUOTED_START), F.concat(inside, after))
-        .when(field.startswith('"'), unclosed)
-        .otherwise(field)
+    # The value is empty only for these three raw fields.
+    empty = field.isin("", '""', '"')
+    return (
+        F.when(empty, F.lit(None).cast("string"))
+        .when(~field.startswith('"'), field)
+        .when(field.rlike(QUOTED_FIELD), whole)
+        .when(field.rlike(QUOTED_START), F.concat(inside, after))
+        .otherwise(unclosed)
     )
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
 def unquote_all(fields: Column) -> Column:
