@@ -13,7 +13,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from layerline.operators.tables import TableStore
 from layerline.plans import deliveries as D
 from layerline.plans import health as H
 from layerline.plans import runs
+from layerline.session import fresh_folder
 from layerline.sources import delimited
 
 STAGING_TABLE = "global_data"
@@ -274,39 +275,72 @@ def table_row_counts(layers: Layers, tables: dict[str, str]) -> DataFrame:
     )
 
 
-@dataclass
-class _FileProfile:
-    names: list[str]
-    masks: dict[str, tuple[int | None, int]]
-    rows: int
-
-    def types(self) -> dict[str, str]:
-        out = {}
-        for n in self.names:
-            mask, non_null = self.masks.get(n, (None, 0))
-            out[n] = _type_of(mask, non_null)
-        return out
-
-    def fits(self, schema: dict[str, str]) -> bool:
-        if set(self.names) != set(schema):
-            return False
-        for n, t in schema.items():
-            mask, non_null = self.masks.get(n, (None, 0))
-            if t == "string" or non_null == 0:
-                continue
-            bit = dict(TY.TYPE_ORDER)[t]
-            if mask is None or not mask & bit:
-                return False
-        return True
+def _type_bit(type_name: Column) -> Column:
+    out = None
+    for name, bit in TY.TYPE_ORDER:
+        out = F.when(type_name == name, F.lit(bit)) if out is None else out.when(type_name == name, F.lit(bit))
+    return out.otherwise(F.lit(0))
 
 
-def _type_of(mask: int | None, non_null: int) -> str:
-    if non_null == 0 or mask is None:
-        return "string"
-    for name, bit in TY.TYPE_ORDER:
-        if mask & bit:
-            return name
-    return "string"
+def _fits(names: Column, masks: Column, schema_names: Column, schema_types: Column) -> Column:
+    """True when a file with these header names and value masks can be appended.
+
+    The file must have the same column names as the table, and every value of
+    a typed column must cast to that column's type (a column with no values
+    fits any type); ``schema_types`` maps each table column to its type, and
+    a column it leaves out is a string.
+    """
+
+    def column_fits(n: Column) -> Column:
+        t = F.coalesce(F.try_element_at(schema_types, n), F.lit("string"))
+        v = F.try_element_at(masks, n)
+        return (
+            (t == "string")
+            | (F.coalesce(v["non_null"], F.lit(0)) == 0)
+            | (F.coalesce(v["mask"], F.lit(0)).bitwiseAND(_type_bit(t)) != 0)
+        )
+
+    return (F.array_sort(names) == F.array_sort(schema_names)) & F.forall(schema_names, column_fits)
+
+
+def _types_of(masks: Column) -> Column:
+    return F.transform_values(masks, lambda k, v: TY.type_from_mask(v["mask"], v["non_null"]))
+
+
+def _file_profiles(parsed: D.ParsedDeliveries) -> DataFrame:
+    """One row per file: its distinct header names, per-column value masks, row count."""
+    masks = delimited.column_masks(parsed.data, ["file_id"]).groupBy("file_id").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("column_name", F.struct("mask", "non_null")))
+        ).alias("masks")
+    )
+    rows = parsed.data.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        parsed.head.select("file_id", F.array_distinct("header_names").alias("names"))
+        .join(masks, "file_id", "left")
+        .join(rows, "file_id", "left")
+        .select("file_id", "names", "masks", F.coalesce("rows", F.lit(0)).alias("rows"))
+    )
+
+
+def _last_reset_so_far(seq: DataFrame) -> DataFrame:
+    """Adds ``g``: the latest reset run at or before each run, in (t, run_id) order.
+
+    The runs come sorted with a ``part`` column, the index of their part of
+    the global order. Within a part a window carries the latest reset
+    forward; a part with none takes the latest of the earlier parts, from a
+    table with one row per part.
+    """
+    key = F.struct("t", "run_id", "file_id")
+    within = Window.partitionBy("part").orderBy("t", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carry = (
+        seq.groupBy("part")
+        .agg(F.max(F.when(F.col("reset"), key)).alias("last"))
+        .select("part", F.max("last").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
+    )
+    return seq.withColumn("g", F.last(F.when(F.col("reset"), key), ignorenulls=True).over(within)).join(
+        F.broadcast(carry), "part"
+    ).withColumn("g", F.coalesce("g", "carry")).drop("carry")
 
 
 def replay_runs(
@@ -320,65 +354,115 @@ def replay_runs(
     append adds rows when the file's columns and values fit staging's types,
     and is refused otherwise.
 
-    Only the runs from the last loading truncate on matter. They are walked
-    in order on the Spark driver (one small row per run), using per-file
-    profiles (column names, type masks, row counts) computed by one Spark
-    aggregate over their files; the rows of the surviving loads are then read
-    and cast in one Spark job.
+    A truncate that loads replaces staging whatever came before it, so only
+    the runs from the last one on matter. From there, staging is reset (its
+    columns and types taken from the run's file) by the first run and by each
+    if_empty run while it is still empty; once a reset or a fitting append
+    brings rows, nothing can reset it again. So the final reset is the latest
+    reset at or before the first run that brings rows (or the last reset if
+    none does), and staging then holds its file plus every later append that
+    fits it. Each step is a Spark aggregate, join or window over one row per
+    run or per file; the rows of the loaded files are read and cast once.
     """
     decisions = (
         runs.arrival_decisions(runs_log, files_log)
         .where(F.col("outcome") == "loaded")
         .select("run_id", "write_mode", "file_id", F.unix_micros("found_at").alias("t"))
     )
-    # A truncate that loads replaces staging whatever came before it, so the
-    # replay starts at the last one: only the runs from there on, and only
-    # their files, are looked at.
-    last = (
-        decisions.where(F.col("write_mode") == "truncate")
-        .orderBy(F.col("t").desc(), F.col("run_id").desc())
-        .select("t", "run_id")
-        .first()
-    )
+    last = decisions.where(F.col("write_mode") == "truncate").agg(F.max(F.struct("t", "run_id")).alias("k")).first().k
     tail = decisions
     if last is not None:
         tail = decisions.where(
             (F.col("t") > F.lit(last.t)) | ((F.col("t") == F.lit(last.t)) & (F.col("run_id") >= F.lit(last.run_id)))
         )
-    order = tail.orderBy("t", "run_id").select("run_id", "write_mode", "file_id").collect()
-    if not order:
+    # The file versions to read, as paths (one per delivered file).
+    ids = sorted(int(r.file_id) for r in tail.select("file_id").distinct().collect())
+    if not ids:
         raise LoadError("no run loaded anything")
-    ids = sorted({int(r.file_id) for r in order})
     numbered = D.landed_lines(spark, landing_root, version_paths(landing_root, ids))
     parsed = D.parse_landed(numbered, files_log.where(F.col("file_id").isin(*ids)), materialize=True)
-    heads = {int(r.file_id): list(dict.fromkeys(r.header_names)) for r in parsed.head.select("file_id", "header_names").collect()}
-    masks: dict[int, dict[str, tuple[int | None, int]]] = {}
-    for r in delimited.column_masks(parsed.data, ["file_id"]).collect():
-        masks.setdefault(int(r.file_id), {})[r.column_name] = (r.mask, int(r.non_null))
-    rows = {int(r.file_id): int(r["count"]) for r in parsed.data.groupBy("file_id").count().collect()}
-    profiles = {f: _FileProfile(heads[f], masks.get(f, {}), rows.get(f, 0)) for f in heads}
-
-    schema: dict[str, str] | None = None
-    columns: list[str] = []
-    loaded: list[int] = []
-    for run in order:
-        prof = profiles.get(int(run.file_id))
-        if prof is None:
-            continue
-        empty = schema is None or sum(profiles[f].rows for f in loaded) == 0
-        if run.write_mode == "truncate" or (run.write_mode == "if_empty" and empty) or (
-            run.write_mode == "append" and schema is None
-        ):
-            schema, columns, loaded = prof.types(), list(prof.names), [int(run.file_id)]
-        elif run.write_mode == "append" and prof.fits(schema):
-            loaded.append(int(run.file_id))
-    copies = spark.createDataFrame(
-        [(f, loaded.count(f)) for f in sorted(set(loaded))], "file_id bigint, copies int"
+    folder = fresh_folder(spark, "replay")
+    _file_profiles(parsed).write.parquet(folder + "/profiles")
+    profiles = spark.read.parquet(folder + "/profiles")
+    if len(ids) <= delimited.HEADER_BROADCAST_ROWS:
+        profiles = F.broadcast(profiles)
+
+    # Runs whose file yields no header change nothing. The runs are sorted and
+    # numbered by their part of the order once, and written, so every later
+    # step sees the same parts.
+    tail.join(profiles.select("file_id", "rows"), "file_id").orderBy("t", "run_id").withColumn(
+        "part", F.spark_partition_id()
+    ).write.parquet(folder + "/runs")
+    seq = spark.read.parquet(folder + "/runs")
+    first = seq.agg(F.min(F.struct("t", "run_id")).alias("k")).first().k
+    if first is None:
+        raise LoadError("no run loaded anything")
+    is_first = (F.col("t") == F.lit(first.t)) & (F.col("run_id") == F.lit(first.run_id))
+    seq = _last_reset_so_far(seq.withColumn("reset", is_first | (F.col("write_mode") == "if_empty")))
+
+    own = profiles.select("file_id", "names", "masks")
+    reset_file = profiles.select(
+        F.col("file_id").alias("g_file"), F.col("names").alias("g_names"), _types_of(F.col("masks")).alias("g_types")
     )
-    data = parsed.data.join(F.broadcast(copies), "file_id").withColumn(
+    checked = seq.join(own, "file_id").join(reset_file, F.col("g.file_id") == F.col("g_file"))
+    brings_rows = (F.col("rows") > 0) & (
+        F.col("reset") | ((F.col("write_mode") == "append") & _fits("names", "masks", "g_names", "g_types"))
+    )
+    found = checked.agg(
+        F.min(F.when(brings_rows, F.struct("t", "run_id", F.col("g").alias("g")))).alias("first_rows"),
+        F.max(F.when(F.col("reset"), F.struct("t", "run_id", "file_id"))).alias("last_reset"),
+    ).first()
+    final = found.first_rows.g if found.first_rows is not None else found.last_reset
+
+    head = profiles.where(F.col("file_id") == F.lit(final.file_id)).select("names", "masks").first()
+    masks = head.masks or {}
+    columns = list(head.names)
+    schema = {c: _type_of(*(masks[c] if c in masks else (None, 0))) for c in columns}
+    schema_names = F.array(*[F.lit(c) for c in columns])
+    schema_types = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(schema[c]))])
+    later = (F.col("t") > F.lit(final.t)) | ((F.col("t") == F.lit(final.t)) & (F.col("run_id") > F.lit(final.run_id)))
+    loaded = seq.join(own, "file_id").where(
+        ((F.col("t") == F.lit(final.t)) & (F.col("run_id") == F.lit(final.run_id)))
+        | (later & (F.col("write_mode") == "append") & _fits("names", "masks", schema_names, schema_types))
+    )
+    copies = loaded.groupBy("file_id").agg(
+        F.count(F.lit(1)).cast("int").alias("copies"), F.first(_types_of(F.col("masks"))).alias("own_types")
+    )
+    if len(ids) <= delimited.HEADER_BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    data = parsed.data.join(copies, "file_id").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))
     )
-    return data.select(*[TY.cast_text(delimited.by_name(data, c), schema[c]).alias(c) for c in columns])
+
+    def staged(c: str) -> Column:
+        value = delimited.by_name(data, c)
+        if schema[c] != "string":
+            return TY.cast_text(value, schema[c])
+        return _as_loaded_text(value, F.try_element_at(F.col("own_types"), F.lit(c)))
+
+    return data.select(*[staged(c).alias(c) for c in columns])
+
+
+def _as_loaded_text(value: Column, own_type: Column) -> Column:
+    """A value bound for a text column, as its own file's load typed it.
+
+    An append casts the file's typed columns to the table's types, so a text
+    column receives the typed value written as text ("No" arrives as "false").
+    """
+    out = None
+    for name, _ in TY.TYPE_ORDER:
+        typed = TY.cast_text(value, name).cast("string")
+        out = F.when(own_type == name, typed) if out is None else out.when(own_type == name, typed)
+    return out.otherwise(value)
+
+
+def _type_of(mask: int | None, non_null: int) -> str:
+    if non_null == 0 or mask is None:
+        return "string"
+    for name, bit in TY.TYPE_ORDER:
+        if mask & bit:
+            return name
+    return "string"
 
 
 # Types the reporting columns must infer to in a file for it to be reported.

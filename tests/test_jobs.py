@@ -143,3 +143,43 @@ def test_replay_runs(spark, setup):
     assert _rows(final.select("record_id", "country")) == [
         (1, "USA"), (2, "usa"), (3, "India"), (4, "USA"), (8, "USA"),
     ]
+
+
+# Object names of the made-up deliveries, with the file each one is at T0.
+OBJECTS = {
+    "feed.csv": 1, "empty_header.csv": 3, "maybe.csv": 4, "swapped.csv": 5, "zero.csv": 6,
+    "semicolon.csv": 7,
+}
+
+
+@pytest.mark.parametrize(
+    "steps",
+    [
+        # Resets while staging is empty, then an append that brings rows.
+        [("if_empty", "empty_header.csv"), ("if_empty", "maybe.csv"), ("append", "feed.csv"),
+         ("if_empty", "swapped.csv")],
+        # Typed values appended into an all-text staging table.
+        [("append", "maybe.csv"), ("truncate", "empty_header.csv"), ("append", "feed.csv"),
+         ("if_empty", "swapped.csv"), ("append", "semicolon.csv")],
+        # Refused appends, a zero-byte run and a refused if_empty.
+        [("truncate", "feed.csv"), ("append", "maybe.csv"), ("append", "zero.csv"),
+         ("append", "swapped.csv"), ("append", "feed.csv"), ("if_empty", "feed.csv")],
+        # Staging never gets rows: every if_empty resets it.
+        [("append", "empty_header.csv"), ("if_empty", "maybe.csv"), ("if_empty", "empty_header.csv")],
+    ],
+)
+def test_replay_equals_loading_run_by_run(spark, setup, steps):
+    root, log, layers = setup
+    runs_log = spark.createDataFrame(
+        [(i + 1, "load", T0 + timedelta(minutes=5 + i), "b1", obj, mode) for i, (mode, obj) in enumerate(steps)],
+        "run_id bigint, job string, triggered_at timestamp, bucket string, object_name string, write_mode string",
+    )
+    for mode, obj in steps:
+        try:
+            jobs.load(spark, root, [OBJECTS[obj]], log, layers.staging, mode)
+        except Exception:
+            pass
+    expected = layers.staging.read(jobs.STAGING_TABLE)
+    final = jobs.replay_runs(spark, root, runs_log, log)
+    assert [(f.name, f.dataType) for f in final.schema] == [(f.name, f.dataType) for f in expected.schema]
+    assert sorted(map(repr, final.collect())) == sorted(map(repr, expected.collect()))
