@@ -171,7 +171,8 @@ OBJECTS = {
 def test_replay_equals_loading_run_by_run(spark, setup, steps):
     root, log, layers = setup
     runs_log = spark.createDataFrame(
-        [(i + 1, "load", T0 + timedelta(minutes=5 + i), "b1", obj, mode) for i, (mode, obj) in enumerate(steps)],
+        # Runs come in pairs triggered at the same time; run id orders each pair.
+        [(i + 1, "load", T0 + timedelta(minutes=5 + i // 2), "b1", obj, mode) for i, (mode, obj) in enumerate(steps)],
         "run_id bigint, job string, triggered_at timestamp, bucket string, object_name string, write_mode string",
     )
     for mode, obj in steps:
