@@ -46,7 +46,7 @@ def _first_ranks(lines: DataFrame) -> DataFrame:
     parts = ids.groupBy("part").agg(F.sum("n").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     within = Window.partitionBy("part").orderBy("id", "id2")
     ranks = ids.join(parts, "part").select("id", "id2", (F.col("base") + F.sum("n").over(within) - F.col("n")).alias("rank"))
-    return lines.join(ranks, ["id", "id2"]).drop("id", "id2")
+    return lines.join(kept(ranks, "ranks"), ["id", "id2"]).drop("id", "id2")  # as a table, so that Spark splits hot lines
 
 
 def _double(suffixes: DataFrame, n: int) -> DataFrame:
@@ -56,7 +56,7 @@ def _double(suffixes: DataFrame, n: int) -> DataFrame:
     within = Window.partitionBy("rank").orderBy(F.col("next").asc_nulls_first())
     counts = pairs.groupBy("rank", "next").agg(F.count(F.lit(1)).alias("n"))
     ranks = counts.withColumn("new", F.col("rank") + F.sum("n").over(within) - F.col("n")).where("n > 1 and next is not null").drop("n")
-    return pairs.join(ranks, ["rank", "next"]).drop("rank", "next").withColumnRenamed("new", "rank")
+    return pairs.join(kept(ranks, "ranks"), ["rank", "next"]).drop("rank", "next").withColumnRenamed("new", "rank")
 
 
 def _later_copies(suffixes: DataFrame, n: int) -> DataFrame:
@@ -70,7 +70,7 @@ def _later_copies(suffixes: DataFrame, n: int) -> DataFrame:
         due = due.join(ends, same & (F.col("_place") == F.col("place") + F.col("run_lines") - n))
     run, at = ["run_lines", "rank", "end_rank"], F.struct(*KEY, "place")
     first = due.groupBy(*run).agg(F.min(at).alias("first"))
-    return due.join(first, run).where(at > F.col("first")).select(*KEY, "line", "last_line")
+    return due.join(kept(first, "first-runs"), run).where(at > F.col("first")).select(*KEY, "line", "last_line")
 
 
 def _merged(runs: DataFrame) -> DataFrame:

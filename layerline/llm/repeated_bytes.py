@@ -187,9 +187,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     docs = docs.select("doc_id", text.alias("text"), F.hash(text).alias("version"))
     anchors = kept(_anchors(docs, length, gram), "anchors")
     repeated = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    repeated = kept(repeated, "repeated-grams")  # Spark splits skewed keys only between plain tables
     anchors = kept(anchors.join(repeated, "gram"), "repeated-anchors")
 
     stretches = anchors.groupBy("gram", "stretch").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct(*SPAN)).alias("one"))
+    stretches = kept(stretches, "distinct-stretches")
     buckets = stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("stretches")).where("stretches > 1")
     unsure = stretches.join(buckets, "gram").select("gram", "copies", "stretches", "one.*")
     whole = anchors.join(stretches.where("copies > 1").select("gram", "stretch"), ["gram", "stretch"])
