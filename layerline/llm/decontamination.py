@@ -12,6 +12,8 @@ the document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,28 +30,35 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
 
 
-def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
-    """Every distinct run of ``size`` words, joined by blanks; none if there are fewer words."""
-    w = words(text)
-    runs = F.transform(F.sequence(F.lit(1), F.size(w) - size + 1), lambda i: F.array_join(F.slice(w, i, size), " "))
-    return F.when(F.size(w) >= size, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+def _runs(texts: DataFrame, key: str, size: int, word: Callable[[Column], Column], run: Callable[..., Column]) -> DataFrame:
+    """(``key``, ``run``) for every run of ``size`` words of every text.
+
+    The words are zipped with themselves, shifted, so that a run is one
+    element and the work stays in proportion to the text.
+    """
+    split = texts.select(key, F.transform(words(F.col("text")), word).alias("w")).where(F.size("w") >= size)
+    count = F.size("w") - size + 1
+    shifted = F.arrays_zip(*[F.slice("w", F.lit(k + 1), count).alias(f"w{k}") for k in range(size)])
+    zipped = split.select(key, F.explode(shifted).alias("run"))
+    return zipped.select(key, run(*[F.col("run")[f"w{k}"] for k in range(size)]).alias("run"))
+
+
+def shingles(texts: DataFrame, key: str, size: int = SHINGLE_WORDS) -> DataFrame:
+    """(``key``, ``shingle``): every distinct run of words, joined by blanks; none if there are fewer words."""
+    return _runs(texts, key, size, lambda w: w, lambda *run: F.concat_ws(" ", *run)).withColumnRenamed("run", "shingle").distinct()
 
 
-def shingle_hashes(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """(``doc_id``, ``hash``) for every run of ``size`` words of every text."""
-    hashed = docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("w"))
-    at = [F.get("w", F.col("i") + k) for k in range(size)]
-    runs = hashed.where(F.size("w") >= size).select("doc_id", "w", F.explode(F.sequence(F.lit(0), F.size("w") - size)).alias("i"))
-    return runs.select("doc_id", F.xxhash64(*at).alias("hash"))
+def shingle_hashes(texts: DataFrame, key: str, size: int = SHINGLE_WORDS) -> DataFrame:
+    """(``key``, ``hash``) for every run of ``size`` words of every text."""
+    return _runs(texts, key, size, lambda w: F.xxhash64(w), lambda *run: F.xxhash64(*run)).withColumnRenamed("run", "hash")
 
 
 def item_sketches(items: DataFrame, containment: float = CONTAINMENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """(``item_id``, ``hash``): the smallest hashes of each item, as many as its size partition needs."""
-    hashes = shingle_hashes(items.select(F.col("item_id").alias("doc_id"), "text"), size)
-    sets = hashes.groupBy("doc_id").agg(F.array_sort(F.collect_set("hash")).alias("hashes"))
+    sets = shingle_hashes(items, "item_id", size).groupBy("item_id").agg(F.array_sort(F.collect_set("hash")).alias("hashes"))
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes"))))
     needed = (F.floor(F.lit(1 - containment) * largest + F.lit(1e-9)) + 1).cast("int")
-    return sets.select(F.col("doc_id").alias("item_id"), F.explode(F.slice("hashes", F.lit(1), needed)).alias("hash"))
+    return sets.select("item_id", F.explode(F.slice("hashes", F.lit(1), needed)).alias("hash"))
 
 
 def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -64,15 +73,14 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     sketches = kept(item_sketches(items, containment, size), "sketches")
     if sketches.count() <= BROADCAST_ROWS:
         sketches = F.broadcast(sketches)
-    found = shingle_hashes(docs, size).join(sketches, "hash").select("doc_id", "item_id").distinct()
+    found = shingle_hashes(docs, "doc_id", size).join(sketches, "hash").select("doc_id", "item_id").distinct()
     found = kept(found, "candidates")
 
     wanted = found.select(F.col("doc_id").alias("_doc")).distinct()
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
-    in_docs = texts.select("doc_id", F.explode(shingles(F.col("text"), size)).alias("shingle"))
-    in_items = items.select("item_id", F.explode(shingles(F.col("text"), size)).alias("shingle")).distinct()
+    in_docs, in_items = shingles(texts, "doc_id", size), shingles(items, "item_id", size)
     sizes = in_items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_shingles"))
-    shared = in_docs.join(in_items, "shingle").distinct().groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared"))
+    shared = in_docs.join(in_items, "shingle").groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared"))
     both = shared.join(sizes, "item_id").withColumn("containment", F.col("shared") / F.col("item_shingles"))
     return both.where(F.col("containment") >= containment).select("doc_id", "item_id", "shared", "item_shingles", "containment")
 
