@@ -17,8 +17,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Delimiters a delivery may declare.
-SUPPORTED_DELIMITERS = (",", ";", "|", "\t")
+# Delimiters whose patterns are literals, compiled once per task. Any other
+# single character works too; its pattern is built from the row's delimiter.
+COMMON_DELIMITERS = (",", ";", "|", "\t")
 
 # A whole quoted field, written as an unrolled loop with possessive
 # quantifiers so long values never recurse or backtrack per character.
@@ -32,28 +33,44 @@ OPEN_QUOTE_TO_END = r'"[^"]*+(?:""[^"]*+)*+\z'
 QUOTED_START = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 
 
-def field_pattern(delimiter: str) -> str:
-    """Regular expression whose group 1 matches each field of a record."""
-    if len(delimiter) != 1:
-        raise ValueError(f"a delimiter is one character, got {delimiter!r}")
-    d = re.escape(delimiter)
-    return rf"(?:^|(?<={d}))({QUOTED_RUN}[^{d}]*+|{OPEN_QUOTE_TO_END}|[^{d}]*+)"
+def _fields_pattern(d):
+    """Pattern parts, to be joined, whose group 1 matches each field of a record."""
+    return ["(?:^|(?<=", d, f"))({QUOTED_RUN}[^", d, f"]*+|{OPEN_QUOTE_TO_END}|[^", d, "]*+)"]
+
+
+def _open_end_pattern(d):
+    """Pattern parts of text whose last field opens with a quote that is never closed."""
+    return [f"^(?:(?:{QUOTED_RUN}[^", d, ']*+|(?!")[^', d, "]*+)", d, f")*+{OPEN_QUOTE_TO_END}"]
+
+
+def _by_delimiter(delimiter: Column, parts, apply) -> Column:
+    """``apply(pattern)`` with the pattern that ``parts`` gives for each row's delimiter."""
+    code = F.concat(F.lit(r"\x{"), F.hex(F.ascii(delimiter)), F.lit("}"))
+    built = F.concat(*[p if isinstance(p, Column) else F.lit(p) for p in parts(code)])
+    invalid = F.raise_error(F.concat(F.lit("a delimiter is one character, got: "), F.coalesce(delimiter, F.lit("none"))))
+    out = F.when(F.coalesce(F.length(delimiter), F.lit(0)) != 1, invalid)
+    for d in COMMON_DELIMITERS:
+        out = out.when(delimiter == d, apply(F.lit("".join(parts(re.escape(d))))))
+    return out.otherwise(apply(built))
 
 
 def split_fields(text: Column, delimiter: Column | str) -> Column:
     """The raw fields of ``text`` as an array, quotes still in place.
 
-    ``delimiter`` is a literal or a column holding each row's delimiter; the
-    pattern of each supported delimiter is a literal, compiled once per task.
+    ``delimiter`` is one character, or a column holding that of each row's file.
+    """
+    delimiter = F.lit(delimiter) if isinstance(delimiter, str) else delimiter
+    fields = _by_delimiter(delimiter, _fields_pattern, lambda p: F.regexp_extract_all(text, p, 1))
+    return _after_unclosed_dropped(fields)
+
+
+def ends_in_quotes(text: Column, delimiter: Column) -> Column:
+    """True when ``text`` ends inside a quoted field.
+
+    Only a quote at the start of a field opens one; elsewhere in an unquoted
+    field a quote is an ordinary character.
     """
-    if isinstance(delimiter, str):
-        return _after_unclosed_dropped(F.regexp_extract_all(text, F.lit(field_pattern(delimiter)), 1))
-    out = None
-    for d in SUPPORTED_DELIMITERS:
-        branch = F.regexp_extract_all(text, F.lit(field_pattern(d)), 1)
-        out = F.when(delimiter == d, branch) if out is None else out.when(delimiter == d, branch)
-    out = out.otherwise(F.raise_error(F.concat(F.lit("unsupported delimiter: "), delimiter)))
-    return _after_unclosed_dropped(out)
+    return _by_delimiter(delimiter, _open_end_pattern, lambda p: F.regexp_substr(text, p).isNotNull())
 
 
 def _unclosed(field: Column) -> Column:
@@ -111,8 +128,3 @@ def strip_byte_order_mark(text: Column) -> Column:
 def header_name(field_value: Column) -> Column:
     """Column name for a header field: lower case, spaces as underscores."""
     return F.replace(F.lower(field_value), F.lit(" "), F.lit("_"))
-
-
-def quote_count_parity(text: Column) -> Column:
-    """1 when ``text`` holds an odd number of double quotes, else 0."""
-    return ((F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2).cast("int")

@@ -7,6 +7,8 @@ each file version's id, bucket and declared delimiter.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,25 +19,36 @@ from layerline.session import fresh_folder
 from layerline.sources import delimited, landed
 
 FILE_KEY = ["file_id"]
+# The delivery log, or a function that reads it afresh for jobs that run while files land.
+FilesLog = DataFrame | Callable[[], DataFrame]
+# Largest delivery log joined by broadcast.
+LOG_BROADCAST_ROWS = 1_000_000
 # Columns of the raw table of tokenized records.
 RAW_COLUMNS = ["file_id", "record_ord", "line_no", "fields", "field_count"]
 
 
+def current_log(files_log: FilesLog) -> DataFrame:
+    """The delivery log as of now; a function is called, so that it can read new rows."""
+    return files_log if isinstance(files_log, DataFrame) else files_log()
+
+
 def landed_lines(
-    spark: SparkSession, landing_root: str, paths: str | list[str] | None = None
+    spark: SparkSession,
+    landing_root: str,
+    files: DataFrame,
+    paths: str | list[str] | None = None,
+    delimiter: str | None = None,
 ) -> landed.LandedRecords:
-    """Records of file versions landed under ``landing_root``, read and written once.
+    """Records of file versions landed under ``landing_root``, whose text is read once.
 
     The landing layout is ``<root>/bucket=<bucket>/file_id=<id>/<file>``.
     ``paths`` narrows the read to some version folders; by default all.
+    Every file is parsed with ``delimiter``, if given, else with its own.
     """
     lines = landed.read_physical_lines(spark, paths or landing_root, landing_root)
-    return landed.LandedRecords(lines.withColumn("file_id", F.col("file_id").cast("long")), FILE_KEY)
-
-
-def landed_records(numbered: landed.LandedRecords, files: DataFrame) -> DataFrame:
-    """Records of landed files, each with its file's declared delimiter."""
-    return attach_delimiter(numbered.records.drop("path"), files)
+    lines = lines.withColumn("file_id", F.col("file_id").cast("long"))
+    lines = attach_delimiter(lines, files) if delimiter is None else lines.withColumn("delimiter", F.lit(delimiter))
+    return landed.LandedRecords(lines, FILE_KEY)
 
 
 def parse_landed(
@@ -45,7 +58,7 @@ def parse_landed(
     materialize: bool = False,
 ) -> "ParsedDeliveries":
     """Parsed records of landed files; the delivery log bounds the file count."""
-    return ParsedDeliveries(landed_records(numbered, files), columns, files.count(), materialize)
+    return ParsedDeliveries(numbered.records, columns, files.count(), materialize)
 
 
 def file_counts(numbered: landed.LandedRecords) -> DataFrame:
@@ -53,12 +66,19 @@ def file_counts(numbered: landed.LandedRecords) -> DataFrame:
     return numbered.file_stats.select("file_id", "content_bytes", "blank_records")
 
 
-def attach_delimiter(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Adds each record's file delimiter from the delivery log (one row per file)."""
-    log = files.select(F.col("file_id").cast("long"), "delimiter")
-    if log.count() <= delimited.HEADER_BROADCAST_ROWS:
-        log = F.broadcast(log)
-    return records.join(log, FILE_KEY)
+def attach_delimiter(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Adds each line's file delimiter from the delivery log, keeping lines in file order.
+
+    A file without a log row keeps its lines but gets no delimiter, so parsing
+    it fails instead of losing it. The log has two short values a file, so its
+    row count bounds its size. A log above the bound is joined by a shuffle,
+    after which each split's lines are put back in order.
+    """
+    log = files.groupBy(F.col("file_id").cast("long").alias("file_id")).agg(F.min("delimiter").alias("delimiter"))
+    if files.count() <= LOG_BROADCAST_ROWS:
+        return lines.join(F.broadcast(log), FILE_KEY, "left")
+    joined = lines.join(log, FILE_KEY, "left")
+    return joined.repartition("path", "block").sortWithinPartitions("path", "block", "pos")
 
 
 class ParsedDeliveries:

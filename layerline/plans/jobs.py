@@ -13,6 +13,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,13 +81,12 @@ def typed_load(
     ids = [int(f) for f in file_ids]
     log = files_log.where(F.col("file_id").isin(*ids))
     try:
-        numbered = D.landed_lines(spark, landing_root, version_paths(landing_root, ids))
-    except Exception as exc:
+        numbered = D.landed_lines(spark, landing_root, log, version_paths(landing_root, ids), delimiter)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise LoadError(f"nothing to load for file versions {ids}: {exc}") from exc
-    records = D.landed_records(numbered, log)
-    if delimiter is not None:
-        records = records.withColumn("delimiter", F.lit(delimiter))
-    parsed = D.ParsedDeliveries(records, max_files=len(ids), materialize=True)
+    parsed = D.ParsedDeliveries(numbered.records, max_files=len(ids), materialize=True)
     heads = parsed.head.select("file_id", "header_fields", "header_names").collect()
     if len(heads) < len(set(ids)):
         missing = sorted(set(ids) - {h.file_id for h in heads})
@@ -95,6 +95,9 @@ def typed_load(
         raise LoadError("the files' header records differ")
     parsed_data = parsed.data
     names = list(heads[0].header_names)
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise LoadError(f"header fields that give the same column name: {repeated}")
     masks = delimited.column_masks(parsed_data, [])
     inferred = {
         r.column_name: r.inferred_type
@@ -102,15 +105,9 @@ def typed_load(
             "column_name", TY.type_from_mask(F.col("mask"), F.col("non_null")).alias("inferred_type")
         ).collect()
     }
-    seen: set[str] = set()
-    cols = []
-    for n in names:
-        if n in seen:
-            continue
-        seen.add(n)
-        t = inferred.get(n, "string")
-        cols.append(TY.cast_text(delimited.by_name(parsed_data, n), t).alias(n))
-    return parsed_data.select(*cols)
+    return parsed_data.select(
+        *[TY.cast_text(delimited.by_name(parsed_data, n), inferred.get(n, "string")).alias(n) for n in names]
+    )
 
 
 def load(
@@ -212,7 +209,7 @@ def versions_landed(files_log: DataFrame, bucket: str, object_name: str, as_of_m
 def gated_load(
     spark: SparkSession,
     landing_root: str,
-    files_log: DataFrame,
+    files_log: D.FilesLog,
     bucket: str,
     object_name: str,
     staging: TableStore,
@@ -225,32 +222,33 @@ def gated_load(
 
     Checks now and every ``poll_s`` seconds up to ``timeout_s``; on timeout,
     or when the version found is zero bytes, raises and leaves staging as it
-    was. Returns the loaded file id. Each run reads the log afresh, so a later
-    run picks up a rewritten object's newer generation.
+    was. Returns the loaded file id. Give ``files_log`` as a function that reads
+    the log to see objects that land during the wait: a DataFrame over files
+    keeps the list of files it was made with.
     """
     clock = clock or WallClock()
     runs.wait_for(
-        lambda: not versions_landed(files_log, bucket, object_name, clock.now()).isEmpty(),
+        lambda: not versions_landed(D.current_log(files_log), bucket, object_name, clock.now()).isEmpty(),
         poll_s,
         timeout_s,
         clock.sleep,
     )
     newest = (
-        versions_landed(files_log, bucket, object_name, clock.now())
+        versions_landed(D.current_log(files_log), bucket, object_name, clock.now())
         .orderBy(F.col("generation").desc(), F.col("landed_at").desc())
         .select("file_id", "size_bytes")
         .first()
     )
     if newest.size_bytes == 0:
         raise LoadError(f"file version {newest.file_id} is zero bytes")
-    load(spark, landing_root, [newest.file_id], files_log, staging, mode)
+    load(spark, landing_root, [newest.file_id], D.current_log(files_log), staging, mode)
     return int(newest.file_id)
 
 
 def load_split_report(
     spark: SparkSession,
     landing_root: str,
-    files_log: DataFrame,
+    files_log: D.FilesLog,
     bucket: str,
     object_name: str,
     keys: Sequence[str],
@@ -379,7 +377,7 @@ def replay_runs(
     ids = sorted(int(r.file_id) for r in tail.select("file_id").distinct().collect())
     if not ids:
         raise LoadError("no run loaded anything")
-    numbered = D.landed_lines(spark, landing_root, version_paths(landing_root, ids))
+    numbered = D.landed_lines(spark, landing_root, files_log, version_paths(landing_root, ids))
     parsed = D.parse_landed(numbered, files_log.where(F.col("file_id").isin(*ids)), materialize=True)
     folder = fresh_folder(spark, "replay")
     _file_profiles(parsed).write.parquet(folder + "/profiles")
@@ -495,8 +493,8 @@ def all_deliveries_report(
     """
     stems = fanout.key_names(keys)
     current = current_versions(files_log)
-    numbered = D.landed_lines(spark, landing_root)
-    records = D.landed_records(numbered, files_log).join(current, "file_id", "left_semi")
+    numbered = D.landed_lines(spark, landing_root, files_log)
+    records = numbered.records.join(current, "file_id", "left_semi")
     parsed = D.ParsedDeliveries(records, max_files=files_log.count(), materialize=True)
     typed = delimited.column_masks(parsed.data, ["file_id"]).select(
         "file_id", "column_name", TY.type_from_mask(F.col("mask"), F.col("non_null")).alias("t")

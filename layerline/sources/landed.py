@@ -3,22 +3,20 @@
 Spark's CSV reader cannot say how many fields a record had, which record of
 its file it was, or where a file's own header ended, and in multi-line mode it
 reads every file in a single task. This reader keeps files splittable and
-reads the text twice, shuffling none of it:
-
-1. Split pass. The text source reads physical lines, split at line feeds
-   only (a carriage return stays at the end of its line); each file split is
-   read in order inside one task. Quote parity and blankness of each line are
-   built-in expressions, and a partition-local Arrow pass over those small
-   columns yields one row per split: its lines, its quote parity, and its
-   record starts and blank lines under both possible entering parities. A
-   window over the splits of each file turns these into file-wide offsets.
-   The split table is written to the shared folder.
-2. Record pass. The text is joined with the split table (a broadcast hash
-   join keeps each split's lines in order) and one Arrow pass per partition
-   numbers lines and records and joins the physical lines of a quoted field
-   back into one record. A record that runs past the end of its split is
-   emitted as line fragments. Records are written once; the fragments, a few
-   per split at most, are grouped and joined afterwards.
+reads the text once:
+
+1. Physical lines are read, split at line feeds only (a carriage return stays
+   at the end of its line). Built-in expressions tell whether a line ends
+   inside a quoted field, once for each way it could begin. One Arrow pass per
+   file split then adds running counts, again for both ways the split could
+   begin, and the lines are written to the shared folder. From here on every
+   row carries its own position, so no later step depends on how the text was
+   divided or in which order rows are read.
+2. One small row per file split, folded in file order by a window, tells how
+   each split begins and how many lines and records precede it.
+3. Joined with that table, a line's record number is plain arithmetic. Records
+   that span several lines are grouped and joined; all others stay where they
+   are.
 
 The result has one row per record: the record's ordinal in its file (the
 header is record 1), the line it starts on, and its text with the line feeds
@@ -34,29 +32,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerline.functions.csv_fields import quote_count_parity
+from layerline.functions import csv_fields
 from layerline.session import fresh_folder
 
-# The Arrow passes below run in Python workers; ship their code with the task
-# so executors need no copy of this package.
+# The Arrow pass below runs in Python workers; ship its code with the task so
+# executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest split table joined by broadcast (2M splits of 128 MiB is 256 TiB of
-# text). Beyond it the join shuffles by split, and each split's lines are put
-# back in order by their position.
-SPLIT_TABLE_BROADCAST_ROWS = 2_000_000
-
-_COUNT_NAMES = ["first_pos", "n", "qs", "s0", "s1", "b0", "b1"]
-
-_RECORD_FIELDS = [
-    T.StructField("record_ord", T.LongType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("fragment", T.BooleanType()),
+# What the Arrow pass adds to each line. ``in`` and ``out`` tell whether the
+# line begins and ends inside a quoted field, ``starts`` counts the records
+# begun so far in the split; 0 and 1 stand for a split that begins outside or
+# inside a quoted field.
+_COUNTS = [
+    T.StructField("idx", T.LongType()),
+    *[T.StructField(f"{c}{e}", T.BooleanType()) for e in (0, 1) for c in ("in", "out")],
+    *[T.StructField(f"starts{e}", T.LongType()) for e in (0, 1)],
 ]
 
 
@@ -73,7 +67,7 @@ def _segments(path: pa.Array, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(new) - 1, np.flatnonzero(new)
 
 
-def _seg_cumsum(x: np.ndarray, seg: np.ndarray, starts: np.ndarray, carry: int) -> np.ndarray:
+def _running_sum(x: np.ndarray, seg: np.ndarray, starts: np.ndarray, carry: int) -> np.ndarray:
     """Inclusive running sum restarting at each segment; segment 0 starts at ``carry``."""
     cs = np.cumsum(x, dtype=np.int64)
     base = np.zeros(len(starts), dtype=np.int64)
@@ -83,178 +77,112 @@ def _seg_cumsum(x: np.ndarray, seg: np.ndarray, starts: np.ndarray, carry: int)
     return out
 
 
-def _local_counts(path: pa.Array, block: pa.Array, q: np.ndarray, blank: np.ndarray, state: dict) -> dict:
-    """Running counts within each split for one batch, continuing ``state``.
+def _quote_states(
+    opens: np.ndarray, stays: np.ndarray, seg: np.ndarray, starts: np.ndarray, entry: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line begins, and ends, inside a quoted field.
 
-    ``qpx`` is the quote parity before each line within its split; ``s0``,
-    ``s1`` count record starts and ``b0``, ``b1`` blank lines, assuming the
-    split was entered outside (0) or inside (1) a quoted field.
+    ``opens`` and ``stays`` tell how a line ends if it begins outside or
+    inside one; ``entry`` how each segment begins. Where both agree the line
+    settles the state, and after it only lines that swap the state matter.
     """
-    seg, starts = _segments(path, block)
-    cont = state.get("key") == (path[0].as_py(), block[0].as_py())
-
-    def carry(name: str) -> int:
-        return state.get(name, 0) if cont else 0
-
-    n = len(q)
-    idx = _seg_cumsum(np.ones(n, dtype=np.int64), seg, starts, carry("idx"))
-    par_incl = _seg_cumsum(q, seg, starts, carry("par")) % 2
-    qpx = par_incl ^ q
-    counts = {
-        "s0": ((qpx == 0) & ~blank),
-        "s1": ((qpx == 1) & ~blank),
-        "b0": ((qpx == 0) & blank),
-        "b1": ((qpx == 1) & blank),
-    }
-    out = {k: _seg_cumsum(v.astype(np.int64), seg, starts, carry(k)) for k, v in counts.items()}
-    # Lines with an odd number of quotes so far; unlike the parity it only
-    # grows, so partial rows of a split combine with max.
-    out["qc"] = _seg_cumsum(q, seg, starts, carry("qc"))
-    state.update(
-        key=(path[n - 1].as_py(), block[n - 1].as_py()),
-        idx=int(idx[-1]),
-        par=int(par_incl[-1]),
-        **{k: int(v[-1]) for k, v in out.items()},
-    )
-    return dict(seg=seg, starts=starts, idx=idx, qpx=qpx, par_incl=par_incl, **out)
-
-
-def _split_totals(extra: list[str]):
-    """Arrow pass of the split pass: one row per split segment seen by a task."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            q = batch.column("q").to_numpy(zero_copy_only=False).astype(np.int64)
-            blank = batch.column("blank").to_numpy(zero_copy_only=False).astype(bool)
-            c = _local_counts(batch.column("path"), batch.column("block"), q, blank, state)
-            ends = np.append(c["starts"][1:] - 1, batch.num_rows - 1)
-            take = pa.array(ends)
-            pos = batch.column("pos").to_numpy(zero_copy_only=False)
-            first = pos[c["starts"]] - c["idx"][c["starts"]] + 1
-            cols = [batch.column(k).take(take) for k in ["path", "block", *extra]]
-            cols += [pa.array(first, pa.int64()), pa.array(c["idx"][ends], pa.int64())]
-            cols += [pa.array(c["qc"][ends], pa.int64())]
-            cols += [pa.array(c[k][ends], pa.int64()) for k in ("s0", "s1", "b0", "b1")]
-            yield pa.RecordBatch.from_arrays(cols, names=["path", "block", *extra, *_COUNT_NAMES])
-
-    return run
-
-
-def split_table(lines: DataFrame, extra: list[str]) -> DataFrame:
-    """Per file split: offsets in lines and records, entering quote parity, blank lines.
-
-    ``extra`` names per-file columns to carry along (such as the file size).
-    Partial rows of a split seen in several batches are combined; the window
-    runs over splits, one small row each.
-    """
-    narrow = lines.select(
-        "path", "block", *extra, "pos",
-        quote_count_parity(F.col("value")).alias("q"),
-        F.col("value").isin("", "\r").alias("blank"),
-    )
-    schema = T.StructType(
-        [narrow.schema[c] for c in ["path", "block", *extra]]
-        + [T.StructField(c, T.LongType()) for c in _COUNT_NAMES]
+    at = np.arange(len(opens))
+    swaps = np.cumsum(opens & ~stays)
+    settled = np.maximum.accumulate(np.where(opens == stays, at, -1))
+    known = settled >= starts[seg]
+    before_segment = swaps[starts] - (opens & ~stays)[starts]
+    since = swaps - np.where(known, swaps[settled], before_segment[seg])
+    after = np.where(known, opens[settled], entry[seg]) ^ (since % 2 == 1)
+    before = np.roll(after, 1)
+    before[starts] = entry
+    return before, after
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``_COUNTS`` to the lines of each split, which arrive in file order."""
+    last: dict = {}
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+
+        def flags(name: str) -> np.ndarray:
+            return batch.column(name).to_numpy(zero_copy_only=False).astype(bool)
+
+        path, block = batch.column("path"), batch.column("block")
+        seg, starts = _segments(path, block)
+        carried = last if last.get("split") == (path[0].as_py(), block[0].as_py()) else {}
+        idx = _running_sum(np.ones(len(seg)), seg, starts, carried.get("idx", 0))
+        file_start = (idx == 1) & (block.to_numpy(zero_copy_only=False) == 0)
+        opens = np.where(file_start, flags("opens_file"), flags("opens"))
+        last = {"split": (path[-1].as_py(), block[-1].as_py()), "idx": int(idx[-1])}
+        states, counts = [], []
+        for e in (0, 1):
+            entry = np.full(len(starts), bool(e))
+            entry[0] = carried.get(f"out{e}", bool(e))
+            before, after = _quote_states(opens, flags("stays"), seg, starts, entry)
+            begun = _running_sum(~before & ~flags("blank"), seg, starts, carried.get(f"starts{e}", 0))
+            last.update({f"out{e}": bool(after[-1]), f"starts{e}": int(begun[-1])})
+            states += [pa.array(before), pa.array(after)]
+            counts.append(pa.array(begun))
+        kept = [c for c in batch.schema.names if c not in ("opens", "opens_file", "stays")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(c) for c in kept] + [pa.array(idx), *states, *counts],
+            names=kept + [f.name for f in _COUNTS],
+        )
+
+
+def numbered_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Lines with their running counts within their split (see ``_COUNTS``)."""
+    value, delimiter = F.col("value"), F.col("delimiter")
+    quoted = value.contains('"')
+    opens = quoted & csv_fields.ends_in_quotes(value, delimiter)
+    bare = csv_fields.strip_byte_order_mark(value)
+    marked = quoted & (bare != value)
+    kept = ["path", "block", "file_size", *keep, "delimiter", "value"]
+    flagged = lines.select(
+        *kept,
+        value.isin("", "\r").alias("blank"),
+        opens.alias("opens"),
+        F.when(marked, csv_fields.ends_in_quotes(bare, delimiter)).otherwise(opens).alias("opens_file"),
+        (~quoted | csv_fields.ends_in_quotes(F.concat(F.lit('"'), value), delimiter)).alias("stays"),
     )
-    parts = narrow.mapInArrow(_split_totals(extra), schema)
-    per_split = parts.groupBy("path", "block", *extra).agg(
-        F.min("first_pos").alias("first_pos"),
-        *[F.max(c).alias(c) for c in ("n", "qs", "s0", "s1", "b0", "b1")],
+    schema = T.StructType([flagged.schema[c] for c in [*kept, "blank"]] + _COUNTS)
+    return flagged.mapInArrow(_number_lines, schema)
+
+
+def split_table(numbered: DataFrame) -> DataFrame:
+    """Per file split: how it begins, and the lines and records before it in its file."""
+    splits = numbered.groupBy("path", "block").agg(
+        F.max("idx").alias("lines"),
+        *[F.max(f"starts{e}").alias(f"starts{e}") for e in (0, 1)],
+        *[F.max_by(f"out{e}", "idx").alias(f"out{e}") for e in (0, 1)],
     )
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    par_before = (F.coalesce(F.sum("qs").over(before), F.lit(0)) % 2).cast("long")
+    in_file = Window.partitionBy("path").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+
+    def preceding(c: Column) -> Column:
+        return F.coalesce(F.sum(c).over(before), F.lit(0))
+
+    # As within a split: the last split that settles the state, then the swaps since.
+    swap = (F.col("out0") & ~F.col("out1")).cast("long")
+    settled = F.when(F.col("out0") == F.col("out1"), F.struct(F.col("out0").cast("long").alias("state"), "swaps"))
     return (
-        per_split.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-        .withColumn("par_before", par_before)
-        .withColumn("starts_here", F.when(F.col("par_before") == 0, F.col("s0")).otherwise(F.col("s1")))
-        .withColumn("blanks_here", F.when(F.col("par_before") == 0, F.col("b0")).otherwise(F.col("b1")))
-        .withColumn("starts_before", F.coalesce(F.sum("starts_here").over(before), F.lit(0)))
+        splits.withColumn("swaps", preceding(swap))
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(before))
+        .withColumn(
+            "inside",
+            F.coalesce(F.col("settled.state") + F.col("swaps") - F.col("settled.swaps"), F.col("swaps")) % 2 == 1,
+        )
         .select(
-            "path", "block", *extra, "first_pos", "lines_before", "par_before", "starts_before",
-            "blanks_here",
+            "path",
+            "block",
+            "inside",
+            preceding(F.col("lines")).alias("lines_before"),
+            preceding(F.when(F.col("inside"), F.col("starts1")).otherwise(F.col("starts0"))).alias("records_before"),
         )
     )
 
 
-class _Record:
-    """Lines of one record that spans several physical lines."""
-
-    def __init__(self, key: tuple, whole: bool, ord_: int, vals: dict):
-        self.key, self.whole, self.ord, self.vals = key, whole, ord_, vals
-        self.lines: list[tuple[int, str]] = []
-
-    def rows(self, complete: bool) -> list[dict]:
-        if complete and self.whole:
-            text = "\n".join(t for _, t in self.lines)
-            return [{**self.vals, "record_ord": self.ord, "line_no": self.lines[0][0], "text": text, "fragment": False}]
-        return [
-            {**self.vals, "record_ord": self.ord, "line_no": ln, "text": t, "fragment": True}
-            for ln, t in self.lines
-        ]
-
-
-def _records_in_splits(keep: list[str], schema: pa.Schema):
-    """Arrow pass of the record pass: numbers lines and records, joins multi-line records."""
-    names = schema.names
-
-    def emit(rows: list[dict]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state: dict = {}
-        rec: _Record | None = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            value = batch.column("value")
-            path, block = batch.column("path"), batch.column("block")
-            q = (pc.count_substring(value, '"').to_numpy(zero_copy_only=False) % 2).astype(np.int64)
-            blank = pc.is_in(value, value_set=pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
-            c = _local_counts(path, block, q, blank, state)
-            pb = batch.column("par_before").to_numpy(zero_copy_only=False).astype(np.int64)
-            par = pb ^ c["qpx"]
-            after = par ^ q
-            line_no = batch.column("lines_before").to_numpy(zero_copy_only=False) + c["idx"]
-            record_ord = batch.column("starts_before").to_numpy(zero_copy_only=False) + np.where(
-                pb == 0, c["s0"], c["s1"]
-            )
-            is_start = (par == 0) & ~blank
-            single = np.flatnonzero(is_start & (after == 0))
-            if len(single):
-                take = pa.array(single)
-                cols = [batch.column(k).take(take) for k in ["path", *keep]]
-                cols += [
-                    pa.array(record_ord[single], pa.int64()),
-                    pa.array(line_no[single], pa.int64()),
-                    value.take(take),
-                    pa.array(np.zeros(len(single), dtype=bool)),
-                ]
-                yield pa.RecordBatch.from_arrays(cols, names=names)
-            pending: list[dict] = []
-            for i in np.flatnonzero((par == 1) | (is_start & (after == 1))):
-                key = (path[i].as_py(), block[i].as_py())
-                ord_ = int(record_ord[i])
-                if rec is not None and (rec.key != key or rec.ord != ord_ or is_start[i]):
-                    pending += rec.rows(complete=False)
-                    rec = None
-                if rec is None:
-                    vals = {k: batch.column(k)[i].as_py() for k in ["path", *keep]}
-                    rec = _Record(key, bool(is_start[i]), ord_, vals)
-                rec.lines.append((int(line_no[i]), value[i].as_py()))
-                if after[i] == 0:
-                    pending += rec.rows(complete=True)
-                    rec = None
-            if pending:
-                yield emit(pending)
-        if rec is not None:
-            yield emit(rec.rows(complete=False))
-
-    return run
-
-
 def read_physical_lines(
     spark: SparkSession, paths: str | list[str], base_path: str | None = None
 ) -> DataFrame:
@@ -280,77 +208,51 @@ def read_physical_lines(
 
 
 class LandedRecords:
-    """Records of a set of landed files, written once to the shared folder.
+    """Records of a set of landed files, whose text is read once.
 
-    ``records`` has ``path``, the kept per-file columns, ``record_ord``,
-    ``line_no`` and ``text``. ``file_stats`` has, per file, its bytes on disk
-    and the blank records skipped.
+    ``lines`` has each file's ``delimiter`` and, within a split, its lines in
+    file order. ``records`` has ``path``, the kept per-file columns,
+    ``delimiter``, ``record_ord``, ``line_no`` and ``text``. ``file_stats``
+    has, per file, its bytes on disk and the blank records skipped.
     """
 
     def __init__(self, lines: DataFrame, keep: list[str] | None = None):
         spark = lines.sparkSession
-        self.keep = list(keep or [])
-        split_folder = fresh_folder(spark, "splits")
-        split_table(lines, [*self.keep, "file_size"]).write.parquet(split_folder)
-        splits = spark.read.parquet(split_folder)
-        small = splits.count() <= SPLIT_TABLE_BROADCAST_ROWS
-        offsets = splits.select("path", "block", "lines_before", "par_before", "starts_before")
-        joined = lines.join(F.broadcast(offsets) if small else offsets, ["path", "block"])
-        if not small:
-            joined = joined.sortWithinPartitions("path", "block", "pos")
-        cols = ["path", *self.keep]
-        out_schema = T.StructType([lines.schema[c] for c in cols] + _RECORD_FIELDS)
-        arrow_schema = pa.schema(
-            [pa.field("path", pa.string())]
-            + [pa.field(k, _arrow_type(lines.schema[k].dataType)) for k in self.keep]
-            + [
-                pa.field("record_ord", pa.int64()),
-                pa.field("line_no", pa.int64()),
-                pa.field("text", pa.string()),
-                pa.field("fragment", pa.bool_()),
-            ]
+        keep = list(keep or [])
+        line_folder, split_folder = fresh_folder(spark, "lines"), fresh_folder(spark, "splits")
+        self.folders = [line_folder, split_folder]
+        numbered_lines(lines, keep).write.parquet(line_folder)
+        stored = spark.read.parquet(line_folder)
+        split_table(stored).write.parquet(split_folder)
+
+        def entered(name: str) -> Column:
+            return F.when(F.col("inside"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
+
+        per_file = ["path", *keep, "delimiter"]
+        placed = stored.join(spark.read.parquet(split_folder), ["path", "block"]).select(
+            *per_file,
+            "file_size",
+            (F.col("records_before") + entered("starts")).alias("record_ord"),
+            (F.col("lines_before") + F.col("idx")).alias("line_no"),
+            F.col("value").alias("text"),
+            (F.col("blank") & ~entered("in")).alias("skipped"),
+            (entered("in") | entered("out")).alias("spans_lines"),
         )
-        parts = joined.select(
-            *cols, "block", "value", "lines_before", "par_before", "starts_before"
-        ).mapInArrow(_records_in_splits(self.keep, arrow_schema), out_schema)
-        record_folder = fresh_folder(spark, "records")
-        self.folders = [split_folder, record_folder]
-        parts.write.parquet(record_folder)
-        stored = spark.read.parquet(record_folder)
-        whole = stored.where(~F.col("fragment")).drop("fragment")
-        rejoined = (
-            stored.where(F.col("fragment"))
-            .groupBy(*cols, "record_ord")
+        columns = [*per_file, "record_ord", "line_no", "text"]
+        content = placed.where(~F.col("skipped"))
+        spanning = (
+            content.where(F.col("spans_lines"))
+            .groupBy(*per_file, "record_ord")
             .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
             .select(
-                *cols,
+                *per_file,
                 "record_ord",
                 F.col("parts")[0]["line_no"].alias("line_no"),
-                F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
+                F.array_join(F.col("parts.text"), "\n").alias("text"),
             )
         )
-        self.records = whole.unionByName(rejoined)
-        self.file_stats = splits.groupBy("path", *self.keep).agg(
+        self.records = content.where(~F.col("spans_lines")).select(columns).unionByName(spanning)
+        self.file_stats = placed.groupBy("path", *keep).agg(
             F.max("file_size").alias("content_bytes"),
-            F.sum("blanks_here").alias("blank_records"),
+            F.count_if("skipped").alias("blank_records"),
         )
-
-
-def _arrow_type(dt: T.DataType) -> pa.DataType:
-    if isinstance(dt, T.LongType):
-        return pa.int64()
-    if isinstance(dt, T.IntegerType):
-        return pa.int32()
-    if isinstance(dt, T.StringType):
-        return pa.string()
-    raise TypeError(f"unsupported per-file column type {dt.simpleString()}")
-
-
-def read_records(
-    spark: SparkSession,
-    paths: str | list[str],
-    base_path: str | None = None,
-    keep: list[str] | None = None,
-) -> LandedRecords:
-    """Records of landed delimited text files (see ``LandedRecords``)."""
-    return LandedRecords(read_physical_lines(spark, paths, base_path), keep)

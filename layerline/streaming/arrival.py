@@ -77,7 +77,7 @@ def parse_batch(
 ) -> tuple[D.ParsedDeliveries, list[str]]:
     """Parses the whole files of one micro-batch; also returns its working folders."""
     lines = batch.withColumn("pos", F.monotonically_increasing_id())
-    records = landed.LandedRecords(lines, D.FILE_KEY)
+    records = landed.LandedRecords(D.attach_delimiter(lines, files_log), D.FILE_KEY)
     parsed = D.parse_landed(records, files_log, list(columns))
     return parsed, records.folders + parsed.folders
 
@@ -95,7 +95,7 @@ def _write_batch(rows: DataFrame, output: str, batch_id: int, partitions: Sequen
 def ingest_on_arrival(
     spark: SparkSession,
     landing_root: str,
-    files_log: DataFrame,
+    files_log: D.FilesLog,
     output: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -105,11 +105,13 @@ def ingest_on_arrival(
     """Appends the records of every newly landed file version to a raw text table.
 
     Runs until all files present are ingested (``availableNow``) and returns
-    the finished query. ``after_batch`` is called after each batch is written.
+    the finished query. A file without a row in the delivery log fails its
+    batch, which the next run takes up again; give ``files_log`` as a function
+    to have every batch read the log afresh. ``after_batch`` is called after each batch is written.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed, scratch = parse_batch(batch, files_log, columns)
+        parsed, scratch = parse_batch(batch, D.current_log(files_log), columns)
         _write_batch(parsed.scan(), output, batch_id)
         remove_own_folders(spark, scratch)
         if after_batch is not None:
@@ -128,7 +130,8 @@ def ingest_on_arrival(
 
 def read_raw(spark: SparkSession, output: str, columns: Sequence[str] = HEALTH_COLUMNS) -> DataFrame:
     """The raw table written by ``ingest_on_arrival``."""
-    return spark.read.parquet(output).select("file_id", "record_no", *columns)
+    schema = "file_id bigint, record_no bigint, " + ", ".join(f"{c} string" for c in columns)
+    return spark.read.schema(schema).parquet(output)
 
 
 def init_key_folders(spark: SparkSession, output: str, keys: Sequence[str]) -> dict[str, str]:
@@ -147,7 +150,7 @@ def init_key_folders(spark: SparkSession, output: str, keys: Sequence[str]) -> d
 def stream_split_by_key(
     spark: SparkSession,
     landing_root: str,
-    files_log: DataFrame,
+    files_log: D.FilesLog,
     keys: Sequence[str],
     output: str,
     checkpoint: str,
@@ -161,7 +164,7 @@ def stream_split_by_key(
     tables = init_key_folders(spark, output, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed, scratch = parse_batch(batch, files_log)
+        parsed, scratch = parse_batch(batch, D.current_log(files_log))
         rows = parsed.scan().where(F.col(SPLIT_COLUMN).isin(*keys))
         tagged = rows.withColumn(
             "table_name", F.concat(fanout.split_key_column(F.col(SPLIT_COLUMN), keys), F.lit("_table"))

@@ -43,7 +43,7 @@ def test_records_match_csv_module(spark, scratch, split_bytes):
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
         spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
-        numbered = D.landed_lines(spark, root)
+        numbered = D.landed_lines(spark, root, files_log(spark, DELIMS))
         parsed = D.parse_landed(numbered, files_log(spark, DELIMS), ["id", "name", "note"])
         rows = parsed.data.select(
             "file_id", "record_no", "field_count",
@@ -58,7 +58,7 @@ def test_records_match_csv_module(spark, scratch, split_bytes):
 
 def test_blank_lines_and_sizes(spark, scratch):
     root = land(scratch, CONTENTS)
-    numbered = D.landed_lines(spark, root)
+    numbered = D.landed_lines(spark, root, files_log(spark, DELIMS))
     counts = {r.file_id: (r.blank_records, r.content_bytes) for r in D.file_counts(numbered).collect()}
     assert counts[1] == (1, len(CONTENTS[1].encode("utf-8")))
     # The blank line inside the quoted field of file 2 is not a blank record.
@@ -67,16 +67,14 @@ def test_blank_lines_and_sizes(spark, scratch):
 
 def test_header_only_file_has_no_data(spark, scratch):
     root = land(scratch, {3: CONTENTS[3]})
-    parsed = D.parse_landed(D.landed_lines(spark, root), files_log(spark, {3: ","}))
+    parsed = D.parse_landed(D.landed_lines(spark, root, files_log(spark, DELIMS)), files_log(spark, {3: ","}))
     assert parsed.data.count() == 0
     assert [r.column_name for r in parsed.header_fields().orderBy("position").collect()] == ["id", "name", "note"]
 
 
 def test_large_split_and_header_tables_take_the_shuffle_path(spark, scratch, monkeypatch):
     """With both size bounds at zero, the joins shuffle and must give the same records."""
-    from layerline.sources import landed
-
-    monkeypatch.setattr(landed, "SPLIT_TABLE_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(D, "LOG_BROADCAST_ROWS", 0)
     monkeypatch.setattr(delimited, "HEADER_BROADCAST_ROWS", 0)
     root = land(scratch, CONTENTS)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -86,7 +84,7 @@ def test_large_split_and_header_tables_take_the_shuffle_path(spark, scratch, mon
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        numbered = D.landed_lines(spark, root)
+        numbered = D.landed_lines(spark, root, files_log(spark, DELIMS))
         parsed = D.parse_landed(numbered, files_log(spark, DELIMS), ["id", "name", "note"])
         rows = parsed.data.select(
             "file_id", "record_no", "field_count",
@@ -116,7 +114,7 @@ def test_splits_spanning_many_arrow_batches(spark, scratch, split_bytes):
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
     try:
-        numbered = D.landed_lines(spark, root)
+        numbered = D.landed_lines(spark, root, files_log(spark, DELIMS))
         parsed = D.parse_landed(numbered, files_log(spark, DELIMS), ["id", "name", "note"])
         rows = parsed.data.select(
             "file_id", "record_no", "field_count",
@@ -131,47 +129,106 @@ def test_splits_spanning_many_arrow_batches(spark, scratch, split_bytes):
     assert blanks[1] == 1 and blanks[2] == 1
 
 
-def test_split_totals_combine_across_batches():
-    """Partial rows of one split, seen in two batches, combine to the right totals."""
+def test_counts_carry_across_batches():
+    """A split seen in two batches, the first of which ends inside a quoted field."""
     import pyarrow as pa
 
     from layerline.sources import landed
 
-    def batch(values, start):
+    def batch(values, opens, stays):
         n = len(values)
         return pa.RecordBatch.from_pydict({
-            "path": ["f"] * n, "block": [0] * n, "pos": list(range(start, start + n)),
-            "q": [v.count('"') % 2 for v in values], "blank": [v == "" for v in values],
+            "path": ["f"] * n, "block": [0] * n, "value": values, "blank": [v == "" for v in values],
+            "opens": opens, "opens_file": opens, "stays": stays,
         })
 
-    # The first batch ends inside a quoted field, the second closes it.
-    first = batch(["h", 'a,"x'], 0)
-    second = batch(['y"', "b"], 2)
-    parts = list(landed._split_totals([])(iter([first, second])))
-    rows = [dict(zip(p.schema.names, r)) for p in parts for r in zip(*[c.to_pylist() for c in p.columns])]
-    combined = {k: max(r[k] for r in rows) for k in ("n", "qs", "s0", "s1")}
-    assert combined["n"] == 4
-    assert combined["qs"] % 2 == 0
-    assert combined["s0"] == 3
+    first = batch(["h", 'a,"x'], [False, True], [True, False])
+    second = batch(['y"', "", "b"], [False] * 3, [False, True, True])
+    rows = [r for b in landed._number_lines(iter([first, second])) for r in b.to_pylist()]
+    assert [r["idx"] for r in rows] == [1, 2, 3, 4, 5]
+    assert [r["in0"] for r in rows] == [False, False, True, False, False]
+    assert [r["out0"] for r in rows] == [False, True, False, False, False]
+    # The blank line begins no record.
+    assert [r["starts0"] for r in rows] == [1, 2, 2, 2, 3]
+    # Entered inside a quoted field, the first two lines belong to it.
+    assert [r["in1"] for r in rows] == [True, True, False, False, False]
+
+
+# Made-up files with quotes that open no field, next to fields that span lines.
+STRAY = {
+    1: 'id,name,note\n1,USA,5" pipe\n' + "".join(f"{i},x,plain\n" for i in range(2, 101)),
+    2: '\ufeff"id","name","no\nte"\n1,a "b" c,"two\n3"" lines"\n2,"x"y,6"\n3,"p,""q""\n\n",r"\n',
+    3: "id#name#note\n1#\"a#\nb\"#c\"\n2#,\"#d\n",
+    4: 'id,name,note\n1,a,b\n2,c,"never\nclosed,\n3,d',
+}
+STRAY_DELIMS = {1: ",", 2: ",", 3: "#", 4: ","}
 
 
-def test_record_pass_joins_a_record_across_batches():
-    import pyarrow as pa
+def _fields(spark, root, delimiters):
+    numbered = D.landed_lines(spark, root, files_log(spark, delimiters))
+    rows = delimited.tokenize(numbered.records).select("file_id", "record_ord", "fields").collect()
+    return {(r.file_id, r.record_ord): r.fields for r in rows}, len(rows)
 
+
+@pytest.mark.parametrize("split_bytes", [None, 21, 64])
+def test_stray_quotes_open_no_field(spark, scratch, monkeypatch, split_bytes):
     from layerline.sources import landed
 
-    def batch(values):
-        n = len(values)
-        return pa.RecordBatch.from_pydict({
-            "path": ["f"] * n, "file_id": [7] * n, "block": [0] * n, "value": values,
-            "lines_before": [0] * n, "par_before": [0] * n, "starts_before": [0] * n,
-        })
+    root = land(scratch, STRAY)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+
+    def restore():
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+    # Tiny splits for the text only, not for the tables written from it.
+    split_table = landed.split_table
+    monkeypatch.setattr(landed, "split_table", lambda stored: restore() or split_table(stored))
+    if split_bytes:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got, n = _fields(spark, root, STRAY_DELIMS)
+    finally:
+        restore()
+    want = {}
+    for fid, content in STRAY.items():
+        header, records = csv_module_records(content, STRAY_DELIMS[fid])
+        for i, r in enumerate([header, *records], 1):
+            want[(fid, i)] = [v or None for v in r]
+    assert n == len(want)
+    assert got == want
+
+
+def test_split_sizes_may_change_during_a_read(spark, scratch, monkeypatch):
+    """Each step of the read plans its own splits; the records stay the same."""
+    from layerline.sources import landed
+
+    root = land(scratch, {1: "id,name,note\n" + "".join(f"{i},n{i},t\n" for i in range(2000))})
+    key = "spark.sql.files.minPartitionNum"
+    made = landed.fresh_folder
+    counts = iter([3, 17, 5, 29])
+
+    def fresh_folder(session, purpose):
+        session.conf.set(key, str(next(counts)))
+        return made(session, purpose)
 
-    schema = pa.schema([
-        ("path", pa.string()), ("file_id", pa.int64()), ("record_ord", pa.int64()),
-        ("line_no", pa.int64()), ("text", pa.string()), ("fragment", pa.bool_()),
-    ])
-    run = landed._records_in_splits(["file_id"], schema)
-    out = [r for b in run(iter([batch(["h", 'a,"x']), batch(['y"', "", "b"])])) for r in b.to_pylist()]
-    got = sorted((r["record_ord"], r["line_no"], r["text"], r["fragment"]) for r in out)
-    assert got == [(1, 1, "h", False), (2, 2, 'a,"x\ny"', False), (3, 5, "b", False)]
+    monkeypatch.setattr(landed, "fresh_folder", fresh_folder)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        lines = landed.read_physical_lines(spark, root, root)
+        lines = D.attach_delimiter(lines, files_log(spark, {1: ","}))
+        numbered = landed.LandedRecords(lines, D.FILE_KEY)
+        spark.conf.set(key, "41")
+        rows = numbered.records.select("record_ord", "line_no").collect()
+    finally:
+        spark.conf.unset(key)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(tuple(r) for r in rows) == [(i, i) for i in range(1, 2002)]
+
+
+def test_file_without_a_log_row_fails_instead_of_vanishing(spark, scratch):
+    root = land(scratch, CONTENTS)
+    log = files_log(spark, {k: v for k, v in DELIMS.items() if k != 2})
+    with pytest.raises(Exception, match="a delimiter is one character"):
+        D.parse_landed(D.landed_lines(spark, root, log), log).data.collect()
