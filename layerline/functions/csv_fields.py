@@ -59,9 +59,13 @@ def split_fields(text: Column, delimiter: Column | str) -> Column:
 
     ``delimiter`` is one character, or a column holding that of each row's file.
     """
-    delimiter = F.lit(delimiter) if isinstance(delimiter, str) else delimiter
-    fields = _by_delimiter(delimiter, _fields_pattern, lambda p: F.regexp_extract_all(text, p, 1))
-    return _after_unclosed_dropped(fields)
+
+    def fields(pattern: Column) -> Column:
+        return F.regexp_extract_all(text, pattern, 1)
+
+    if isinstance(delimiter, str):
+        return _after_unclosed_dropped(fields(F.lit("".join(_fields_pattern(re.escape(delimiter))))))
+    return _after_unclosed_dropped(_by_delimiter(delimiter, _fields_pattern, fields))
 
 
 def ends_in_quotes(text: Column, delimiter: Column) -> Column:

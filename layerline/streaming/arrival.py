@@ -131,7 +131,7 @@ def ingest_on_arrival(
 def read_raw(spark: SparkSession, output: str, columns: Sequence[str] = HEALTH_COLUMNS) -> DataFrame:
     """The raw table written by ``ingest_on_arrival``."""
     schema = "file_id bigint, record_no bigint, " + ", ".join(f"{c} string" for c in columns)
-    return spark.read.schema(schema).parquet(output)
+    return spark.read.schema(schema).parquet(output).select("file_id", "record_no", *columns)
 
 
 def init_key_folders(spark: SparkSession, output: str, keys: Sequence[str]) -> dict[str, str]:

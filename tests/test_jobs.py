@@ -184,3 +184,26 @@ def test_replay_equals_loading_run_by_run(spark, setup, steps):
     final = jobs.replay_runs(spark, root, runs_log, log)
     assert [(f.name, f.dataType) for f in final.schema] == [(f.name, f.dataType) for f in expected.schema]
     assert sorted(map(repr, final.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_object_that_lands_during_the_wait_is_loaded(spark, setup, scratch):
+    root, log, layers = setup
+    path = fresh_folder(spark, "log")
+    log.where("file_id <> 2 and file_id <> 1").write.parquet(path)
+
+    class LandsWhileWaiting(jobs.WallClock):
+        def sleep(self, seconds):
+            log.where("file_id = 1").write.mode("append").parquet(path)
+
+    loaded = jobs.gated_load(
+        spark, root, lambda: spark.read.parquet(path), "b1", "feed.csv", layers.staging, clock=LandsWhileWaiting()
+    )
+    assert loaded == 1
+    assert layers.staging.read(jobs.STAGING_TABLE).count() == 4
+
+
+def test_header_names_that_normalize_alike_are_refused(spark, scratch):
+    root = land(scratch, {1: "id,note,Note\n1,a,b\n"})
+    log = spark.createDataFrame([(1, ",")], "file_id bigint, delimiter string")
+    with pytest.raises(jobs.LoadError, match="note"):
+        jobs.typed_load(spark, root, [1], log)

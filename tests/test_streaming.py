@@ -56,3 +56,14 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
         (4, 1, "5", "US\nA", "F"),
         (4, 2, "6", "USA", "n"),
     ]
+
+
+def test_file_that_lands_before_its_log_row_is_ingested_later(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    land(landing, FILES)
+    known = {f: "," for f in list(FILES)[1:]}
+    logs = iter([files_log(spark, known), files_log(spark, {f: "," for f in FILES})])
+    with pytest.raises(Exception, match="a delimiter is one character"):
+        arrival.ingest_on_arrival(spark, landing, lambda: next(logs), out, ckpt, columns=COLUMNS)
+    arrival.ingest_on_arrival(spark, landing, lambda: next(logs), out, ckpt, columns=COLUMNS)
+    assert {r.file_id for r in arrival.read_raw(spark, out, COLUMNS).select("file_id").distinct().collect()} == {1, 2, 4}  # 3 is a header alone
