@@ -132,6 +132,21 @@ def split(layers: Layers, keys: Sequence[str], spec: ReportSpec | None = None) -
     return fanout.split_tables(staging, spec.split_column, keys, layers.transform)
 
 
+def load_and_split(
+    spark: SparkSession,
+    landing_root: str,
+    file_ids: Sequence[int],
+    files_log: DataFrame,
+    keys: Sequence[str],
+    layers: Layers,
+    mode: str = "truncate",
+) -> dict[str, str]:
+    """Loads staging and splits it; keys whose table names collide fail before any table changes."""
+    fanout.key_names(keys)
+    load(spark, landing_root, file_ids, files_log, layers.staging, mode)
+    return split(layers, keys)
+
+
 def report(layers: Layers, tables: dict[str, str], spec: ReportSpec | None = None) -> dict[str, str]:
     """One reporting view per transform table: rows whose flag is false.
 

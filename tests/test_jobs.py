@@ -207,3 +207,12 @@ def test_header_names_that_normalize_alike_are_refused(spark, scratch):
     log = spark.createDataFrame([(1, ",")], "file_id bigint, delimiter string")
     with pytest.raises(jobs.LoadError, match="note"):
         jobs.typed_load(spark, root, [1], log)
+
+
+def test_colliding_keys_leave_staging_unchanged(spark, setup):
+    root, log, layers = setup
+    assert set(jobs.load_and_split(spark, root, [1], log, ["USA", "India"], layers)) == {"USA", "India"}
+    before = _rows(layers.staging.read(jobs.STAGING_TABLE).select("record_id"))
+    with pytest.raises(ValueError):
+        jobs.load_and_split(spark, root, [2], log, ["USA", "usa"], layers)
+    assert _rows(layers.staging.read(jobs.STAGING_TABLE).select("record_id")) == before
