@@ -12,12 +12,13 @@ import os
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from layerline.llm.blocks import text_blocks
-from layerline.llm.byte_bpe import RANKS_FILE, read_ranks, worker_encoder
+from layerline.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, read_ranks
 from layerline.llm.tables import read
 
 #: Lengths that one window task sums up; ranges of lengths are summed before them.
@@ -29,9 +30,9 @@ def encoded_lengths(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(ranks, ranks_path)
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         for block in text_blocks(batches):
-            counts = [len(encoder.ids(text.decode())) // 4 for text in block.texts()]
+            counts = [len(encoding.encode_ordinary(text.decode())) for text in block.texts()]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], ["n_tokens"])
 
     return docs.select("text").mapInArrow(run, "n_tokens long")
