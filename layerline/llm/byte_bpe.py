@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,13 @@ class PrefixEncoder(dict):
         super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.prefixes: dict[bytes, int] = {}
         self.joins: dict[tuple[int | None, int], bool] = {}
+        self.halves: dict[int, tuple[int, int] | None] = {}
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (len(token), rank))
+        self.finder.make_automaton()
 
     def ids(self, text: str) -> bytes:
         try:
@@ -87,20 +91,15 @@ class PrefixEncoder(dict):
 
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of each prefix of ``piece``; ``known`` holds those of a prefix that is already encoded."""
-        last, ranks, joins, prefixes = list(known or []), self.ranks, self.joins, self.prefixes
-        while len(last) < min(len(piece), REMEMBERED_BYTES) and (token := prefixes.get(piece[: len(last) + 1])) is not None:
-            last.append(token)
-        for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = ranks.get(piece[start:end])
-                if token is not None:
-                    pair = (last[start - 1] if start else None, token)
-                    stays = joins.get(pair)
-                    if self.stays(*pair) if stays is None else stays:
-                        last.append(token)
-                        break
-            if end <= REMEMBERED_BYTES:
-                remember(prefixes, piece[:end], last[-1])
+        last, joins = list(known or []), self.joins.get
+        end = len(last)
+        for at, (length, token) in self.finder.iter(piece.decode("latin-1")):
+            if at == end:
+                left = last[at - length] if at >= length else None
+                stays = joins((left, token))
+                if self.stays(left, token) if stays is None else stays:
+                    last.append(token)
+                    end += 1
         return last
 
     def read_back(self, last: list[int]) -> list[int]:
@@ -112,17 +111,45 @@ class PrefixEncoder(dict):
 
     def stays(self, left: int | None, right: int) -> bool:
         """Whether merging the bytes of the two tokens gives just these tokens."""
-        expected = [self.tokens[right]] if left is None else [self.tokens[left], self.tokens[right]]
-        same = self._merge(b"".join(expected)) == expected
+        if left is None:
+            same = self._merge(self.tokens[right]) == [self.tokens[right]]
+        else:
+            same = self._border_holds(left, right)
         remember(self.joins, (left, right), same)
         return same
 
-    def _merge(self, text: bytes) -> list[bytes]:
-        """The defining rule, for texts of one or two tokens: join the neighbours of lowest rank until none are a token."""
+    def _border_holds(self, left: int, right: int) -> bool:
+        """Takes the merges beside the border back, the latest first, and looks for an earlier one across it.
+
+        ``until`` is the rank at which the two neighbours of the border were
+        merged further; of equal ranks the merge on the left comes first.
+        """
+        ranks, tokens, until = self.ranks, self.tokens, len(self.tokens) * 2
+        while True:
+            if ranks.get(tokens[left] + tokens[right], until) < until:
+                return False
+            of_left, of_right = self._halves(left), self._halves(right)
+            if of_left and (left > right or not of_right):
+                left, until = of_left[1], left
+            elif of_right:
+                right, until = of_right[0], right + 1
+            else:
+                return True
+
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge gives this one; none for a single byte."""
+        if token not in self.halves:
+            parts = self._merge(self.tokens[token], token)
+            self.halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
+        return self.halves[token]
+
+    def _merge(self, text: bytes, below: int | None = None) -> list[bytes]:
+        """The defining rule, for short texts: join the neighbours of lowest rank until none are a token (of a rank ``below``)."""
+        below = len(self.tokens) * 2 if below is None else below
         parts = [text[i : i + 1] for i in range(len(text))]
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.tokens) * 2), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.tokens) * 2:
+            rank, at = min((self.ranks.get(a + b, below), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank >= below:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
