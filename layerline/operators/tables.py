@@ -6,10 +6,9 @@ Writes never touch the live folder in place:
 * truncate writes a new version folder and then points the table at it, so
   a failed write leaves the old table complete, and readers see the old or
   the new rows, never a mix;
-* append writes the new rows into a fresh sub-folder of the live version,
-  which becomes visible only when Spark commits the job; the values are cast
-  to the table's types with a guard that fails the whole job on a value that
-  does not fit;
+* append writes the new rows outside the live version and moves their folder
+  into it once all are written; the values are cast to the table's types with
+  a guard that fails the whole job on a value that does not fit;
 * if_empty loads only into an absent or empty table, else refuses.
 
 Views are stored queries with schema evolution, so they follow a table whose
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 
 from layerline.functions import names as N
 from layerline.functions import types as TY
+from layerline.session import move_own_folder, remove_own_folders
 
 WRITE_MODES = ("truncate", "append", "if_empty")
 
@@ -104,8 +104,13 @@ class TableStore:
     def _append(self, df: DataFrame, table: str) -> None:
         target = self.read(table).schema
         batch = conform(df, target)
-        folder = f"{self.location(table)}/append-{uuid.uuid4().hex}"
-        batch.write.parquet(folder)
+        folder = self.new_folder(table)
+        try:
+            batch.write.parquet(folder)
+        except Exception:
+            remove_own_folders(self.spark, [folder])
+            raise
+        move_own_folder(self.spark, folder, f"{self.location(table)}/append-{uuid.uuid4().hex}")
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
 
     def replace_as(self, query: DataFrame, table: str) -> None:

@@ -201,8 +201,9 @@ def report_readiness(
 ) -> DataFrame:
     """Per delivered file version: would a load-and-report job over it succeed?
 
-    ``required`` columns must all be in the header; ``typed`` maps columns
-    to the type they must infer to (the flag to boolean, for the views). One
+    ``required`` columns must all be in the header, and no two header fields
+    may give one column name; ``typed`` maps columns to the type they must
+    infer to (the flag to boolean, for the views). One
     row per ``files`` row: ``status`` ('empty' without content, else 'ok'),
     ``missing_columns`` (required columns absent from the header), one
     ``<column>_type`` per typed column, and ``report_ready``.
@@ -214,11 +215,12 @@ def report_readiness(
             for c in typed
         ],
         F.array_sort(F.collect_set("column_name")).alias("columns"),
+        F.count("column_name").alias("fields"),
     )
     need = F.array(*[F.lit(c) for c in required])
     out = files.select(F.col("file_id").cast("long")).join(pivot, "file_id", "left")
     missing = F.when(F.col("columns").isNull(), need).otherwise(F.array_except(need, F.col("columns")))
-    ready = F.col("columns").isNotNull() & (F.size(missing) == 0)
+    ready = F.col("columns").isNotNull() & (F.size(missing) == 0) & (F.size("columns") == F.col("fields"))
     for c, t in typed.items():
         ready = ready & (F.col(f"{c}_type") == F.lit(t))
     return out.select(

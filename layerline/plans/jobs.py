@@ -25,7 +25,7 @@ from layerline.plans import deliveries as D
 from layerline.plans import health as H
 from layerline.plans import runs
 from layerline.session import fresh_folder
-from layerline.sources import delimited
+from layerline.sources import delimited, landed
 
 STAGING_TABLE = "global_data"
 
@@ -65,51 +65,80 @@ def version_paths(landing_root: str, file_ids: Sequence[int]) -> list[str]:
     return [f"{landing_root}/*/file_id={int(f)}" for f in file_ids]
 
 
-def typed_load(
+def parse_versions(
     spark: SparkSession,
     landing_root: str,
     file_ids: Sequence[int],
     files_log: DataFrame,
     delimiter: str | None = None,
-) -> DataFrame:
-    """Typed rows of the given landed file versions, columns in header order.
+) -> D.ParsedDeliveries:
+    """Parses landed file versions; fails when one has no content (zero bytes or never landed).
 
     With ``delimiter`` every file is parsed with it; otherwise each with its
-    declared one. Fails when a version has no content (zero bytes or never
-    landed) or when the header records differ field by field.
+    declared one.
     """
-    ids = [int(f) for f in file_ids]
+    ids = {int(f) for f in file_ids}
     log = files_log.where(F.col("file_id").isin(*ids))
     try:
-        numbered = D.landed_lines(spark, landing_root, log, version_paths(landing_root, ids), delimiter)
+        numbered = D.landed_lines(spark, landing_root, log, version_paths(landing_root, sorted(ids)), delimiter)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise LoadError(f"nothing to load for file versions {ids}: {exc}") from exc
+        raise LoadError(f"nothing to load for file versions {sorted(ids)}: {exc}") from exc
     parsed = D.ParsedDeliveries(numbered.records, max_files=len(ids), materialize=True)
-    heads = parsed.head.select("file_id", "header_fields", "header_names").collect()
-    if len(heads) < len(set(ids)):
-        missing = sorted(set(ids) - {h.file_id for h in heads})
-        raise LoadError(f"file versions without content: {missing}")
-    if len({tuple(h.header_fields) for h in heads}) > 1:
+    if parsed.head.agg(F.count_distinct("file_id")).first()[0] < len(ids):
+        raise LoadError(f"some of the file versions {sorted(ids)} have no content")
+    return parsed
+
+
+def parse_paths(spark: SparkSession, paths: str | Sequence[str], delimiter: str = ",") -> D.ParsedDeliveries:
+    """Parses plain CSV files, given by their paths, folders or patterns."""
+    lines = landed.read_physical_lines(spark, paths if isinstance(paths, str) else list(paths))
+    lines = lines.withColumn("file_id", F.col("path")).withColumn("delimiter", F.lit(delimiter))
+    return D.ParsedDeliveries(landed.LandedRecords(lines, D.FILE_KEY).records, materialize=True)
+
+
+def column_names(parsed: D.ParsedDeliveries) -> list[str]:
+    """The column names that all files share; fails when their header records differ field by field."""
+    heads = parsed.head.select("header_fields", "header_names").distinct().limit(2).collect()
+    if not heads:
+        raise LoadError("nothing to load: no file has content")
+    if len(heads) > 1:
         raise LoadError("the files' header records differ")
-    parsed_data = parsed.data
     names = list(heads[0].header_names)
     repeated = sorted({n for n in names if names.count(n) > 1})
     if repeated:
         raise LoadError(f"header fields that give the same column name: {repeated}")
-    masks = delimited.column_masks(parsed_data, [])
+    return names
+
+
+def text_rows(parsed: D.ParsedDeliveries) -> DataFrame:
+    """The files' rows as text, columns in header order."""
+    return delimited.project(parsed.data, column_names(parsed), [])
+
+
+def typed_rows(parsed: D.ParsedDeliveries) -> DataFrame:
+    """The files' rows, each column with the type that all its values fit, in header order."""
+    names = column_names(parsed)
+    masks = delimited.column_masks(parsed.data, [])
     inferred = {
         r.column_name: r.inferred_type
         for r in masks.select(
             "column_name", TY.type_from_mask(F.col("mask"), F.col("non_null")).alias("inferred_type")
         ).collect()
     }
-    return parsed_data.select(
-        *[TY.cast_text(delimited.by_name(parsed_data, n), inferred.get(n, "string")).alias(n) for n in names]
+    return parsed.data.select(
+        *[TY.cast_text(delimited.by_name(parsed.data, n), inferred.get(n, "string")).alias(n) for n in names]
     )
 
 
+def _stage(parsed: D.ParsedDeliveries, staging: TableStore, mode: str) -> str:
+    """Writes parsed files to staging; rows added to a table are cast from their text to its types."""
+    adds = mode == "append" and staging.exists(STAGING_TABLE)
+    staging.write(text_rows(parsed) if adds else typed_rows(parsed), STAGING_TABLE, mode)
+    return staging.qualified(STAGING_TABLE)
+
+
 def load(
     spark: SparkSession,
     landing_root: str,
@@ -120,9 +149,18 @@ def load(
     delimiter: str | None = None,
 ) -> str:
     """Loads landed file versions into the staging table with ``mode``."""
-    rows = typed_load(spark, landing_root, file_ids, files_log, delimiter)
-    staging.write(rows, STAGING_TABLE, mode)
-    return staging.qualified(STAGING_TABLE)
+    return _stage(parse_versions(spark, landing_root, file_ids, files_log, delimiter), staging, mode)
+
+
+def load_paths(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    staging: TableStore,
+    mode: str = "truncate",
+    delimiter: str = ",",
+) -> str:
+    """Loads plain CSV files into the staging table, given their paths and delimiter only."""
+    return _stage(parse_paths(spark, paths, delimiter), staging, mode)
 
 
 def split(layers: Layers, keys: Sequence[str], spec: ReportSpec | None = None) -> dict[str, str]:
@@ -438,35 +476,14 @@ def replay_runs(
         ((F.col("t") == F.lit(final.t)) & (F.col("run_id") == F.lit(final.run_id)))
         | (later & (F.col("write_mode") == "append") & _fits("names", "masks", schema_names, schema_types))
     )
-    copies = loaded.groupBy("file_id").agg(
-        F.count(F.lit(1)).cast("int").alias("copies"), F.first(_types_of(F.col("masks"))).alias("own_types")
-    )
+    copies = loaded.groupBy("file_id").agg(F.count(F.lit(1)).cast("int").alias("copies"))
     if len(ids) <= delimited.HEADER_BROADCAST_ROWS:
         copies = F.broadcast(copies)
     data = parsed.data.join(copies, "file_id").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))
     )
 
-    def staged(c: str) -> Column:
-        value = delimited.by_name(data, c)
-        if schema[c] != "string":
-            return TY.cast_text(value, schema[c])
-        return _as_loaded_text(value, F.try_element_at(F.col("own_types"), F.lit(c)))
-
-    return data.select(*[staged(c).alias(c) for c in columns])
-
-
-def _as_loaded_text(value: Column, own_type: Column) -> Column:
-    """A value bound for a text column, as its own file's load typed it.
-
-    An append casts the file's typed columns to the table's types, so a text
-    column receives the typed value written as text ("No" arrives as "false").
-    """
-    out = None
-    for name, _ in TY.TYPE_ORDER:
-        typed = TY.cast_text(value, name).cast("string")
-        out = F.when(own_type == name, typed) if out is None else out.when(own_type == name, typed)
-    return out.otherwise(value)
+    return data.select(*[TY.cast_text(delimited.by_name(data, c), schema[c]).alias(c) for c in columns])
 
 
 def _type_of(mask: int | None, non_null: int) -> str:
@@ -478,62 +495,32 @@ def _type_of(mask: int | None, non_null: int) -> str:
     return "string"
 
 
-# Types the reporting columns must infer to in a file for it to be reported.
-REPORT_TYPES = {
-    "year": "bigint",
-    "prevalence_rate": "double",
-    "incidence_rate": "double",
-    H.FLAG_COLUMN: "boolean",
-}
-
-
-def current_versions(files_log: DataFrame) -> DataFrame:
-    """Per object the newest generation, if it has content: what a load reads now."""
-    newest = files_log.groupBy("bucket", "object_name").agg(
-        F.max_by(F.struct("file_id", "size_bytes"), F.struct("generation", "landed_at")).alias("v")
-    )
-    return newest.where(F.col("v.size_bytes") > 0).select(F.col("v.file_id").alias("file_id"))
+# Types of the reporting columns that are not text.
+REPORT_TYPES = {"year": "bigint", "prevalence_rate": "double", "incidence_rate": "double"}
 
 
 def all_deliveries_report(
     spark: SparkSession, landing_root: str, files_log: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """The per-key reports over the current version of every delivered object at once.
+    """The per-key reports over every delivered file version at once, superseded ones too.
 
-    Each file is typed over its own values, as its own load would type it; a
-    file whose reporting columns or flag do not infer to the view's types
-    could not be reported and is left out. Rows are labelled with their view
-    name and file. One pass infers types, a second reads the rows; the type
-    table (files x columns) is the only thing joined, by broadcast when small.
+    Rows whose flag text is false are shown, labelled with their view name and
+    file. Year and rates are read as numbers, whatever else their column holds
+    in that file; a value that is not such a number gives NULL. The files are
+    parsed in one pass, without inferring types.
     """
     stems = fanout.key_names(keys)
-    current = current_versions(files_log)
-    numbered = D.landed_lines(spark, landing_root, files_log)
-    records = numbered.records.join(current, "file_id", "left_semi")
-    parsed = D.ParsedDeliveries(records, max_files=files_log.count(), materialize=True)
-    typed = delimited.column_masks(parsed.data, ["file_id"]).select(
-        "file_id", "column_name", TY.type_from_mask(F.col("mask"), F.col("non_null")).alias("t")
-    )
-    checks = [
-        F.max(F.when((F.col("column_name") == c) & (F.col("t") == t), 1).otherwise(0)).alias(c)
-        for c, t in REPORT_TYPES.items()
-    ]
-    good = typed.groupBy("file_id").agg(*checks).where(
-        F.least(*[F.col(f"`{c}`") for c in REPORT_TYPES]) == 1
-    ).select("file_id")
-    if good.count() <= delimited.HEADER_BROADCAST_ROWS:
-        good = F.broadcast(good)
-    data = parsed.data.join(good, "file_id")
-    key = delimited.by_name(data, H.SPLIT_COLUMN)
-    flag = TY.cast_text(delimited.by_name(data, H.FLAG_COLUMN), "boolean")
+    data = D.parse_landed(D.landed_lines(spark, landing_root, files_log), files_log).data
     mapping = F.create_map(*[x for k, s in stems.items() for x in (F.lit(k), F.lit(s + "_view"))])
+
+    def value(c: str) -> Column:
+        text, kind = delimited.by_name(data, c), REPORT_TYPES.get(c, "string")
+        return F.when(TY.fits(text, kind), TY.cast_text(text, kind)).alias(c)
+
     out = data.select(
-        F.try_element_at(mapping, key).alias("view_name"),
+        F.try_element_at(mapping, delimited.by_name(data, H.SPLIT_COLUMN)).alias("view_name"),
         "file_id",
-        flag.alias("_flag"),
-        *[
-            TY.cast_text(delimited.by_name(data, c), REPORT_TYPES.get(c, "string")).alias(c)
-            for c in H.REPORT_COLUMNS
-        ],
+        TY.cast_text(delimited.by_name(data, H.FLAG_COLUMN), "boolean").alias("_flag"),
+        *[value(c) for c in H.REPORT_COLUMNS],
     )
-    return out.where(F.col("view_name").isNotNull() & (F.col("_flag") == F.lit(False))).drop("_flag")
+    return out.where(F.col("view_name").isNotNull() & ~F.col("_flag")).drop("_flag")

@@ -43,3 +43,11 @@ def remove_own_folders(spark: SparkSession, folders: list[str]) -> None:
     for folder in folders:
         path = jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(conf).delete(path, True)
+
+
+def move_own_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Moves a folder that the calling job wrote in this run to ``target``, which must not exist yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")

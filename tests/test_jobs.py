@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from layerline.plans import deliveries as D
 from layerline.plans import jobs
 from layerline.session import fresh_folder, fresh_name
 from tests.helpers import land
@@ -206,7 +207,7 @@ def test_header_names_that_normalize_alike_are_refused(spark, scratch):
     root = land(scratch, {1: "id,note,Note\n1,a,b\n"})
     log = spark.createDataFrame([(1, ",")], "file_id bigint, delimiter string")
     with pytest.raises(jobs.LoadError, match="note"):
-        jobs.typed_load(spark, root, [1], log)
+        jobs.typed_rows(jobs.parse_versions(spark, root, [1], log))
 
 
 def test_colliding_keys_leave_staging_unchanged(spark, setup):
@@ -216,3 +217,48 @@ def test_colliding_keys_leave_staging_unchanged(spark, setup):
     with pytest.raises(ValueError):
         jobs.load_and_split(spark, root, [2], log, ["USA", "usa"], layers)
     assert _rows(layers.staging.read(jobs.STAGING_TABLE).select("record_id")) == before
+
+
+def test_plain_files_load_by_path(spark, setup, scratch):
+    layers = setup[2]
+    for name, text in {"a": "id|Note\n007|x\n", "b": 'id|Note\n8|"y|z"\n'}.items():
+        with open(f"{scratch}/{name}.psv", "w") as f:
+            f.write(text)
+    jobs.load_paths(spark, [f"{scratch}/a.psv", f"{scratch}/b.psv"], layers.staging, delimiter="|")
+    assert _rows(layers.staging.read(jobs.STAGING_TABLE)) == [(7, "x"), (8, "y|z")]
+
+
+def test_appended_text_stays_exact(spark, setup, scratch):
+    layers = setup[2]
+    for name, text in {"words": "code,flag\nabc,maybe\n", "numbers": "code,flag\n007,No\n+5,\n"}.items():
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(text)
+    jobs.load_paths(spark, f"{scratch}/words.csv", layers.staging)
+    jobs.load_paths(spark, f"{scratch}/numbers.csv", layers.staging, "append")
+    rows = layers.staging.read(jobs.STAGING_TABLE).collect()
+    assert {tuple(r) for r in rows} == {("abc", "maybe"), ("007", "No"), ("+5", None)}
+
+
+def test_readiness_agrees_with_running_the_job(spark, setup):
+    root, log, layers = setup
+    spec = jobs.ReportSpec(columns=["year", "note"])
+    parsed = D.parse_landed(D.landed_lines(spark, root, log), log)
+    flag = spec.flag_column
+    ready = D.report_readiness(log, parsed, [spec.split_column, flag, *spec.columns], {flag: "boolean"})
+    for r in ready.select("file_id", "report_ready").collect():
+        try:
+            jobs.load(spark, root, [r.file_id], log, layers.staging)
+            jobs.report(layers, jobs.split(layers, ["USA"]), spec)
+            ran = True
+        except (jobs.LoadError, TypeError):
+            ran = False
+        assert r.report_ready == ran, r.file_id
+
+
+def test_report_over_all_files_keeps_every_version(spark, scratch):
+    header = "country,year,disease_name,disease_category,prevalence_rate,incidence_rate,availability_of_vaccines_treatment\n"
+    # Made-up files: whole-number rates, and a flag column that also holds another word.
+    root = land(scratch, {1: header + "USA,2020,d,c,1,2,No\nUSA,2021,d,c,1,2,yes\n", 2: header + "USA,x,d,c,0.5,,n\nusa,2020,d,c,1,1,n\nUSA,2020,d,c,1,1,maybe\n"})
+    log = spark.createDataFrame([(1, "b1", "o", 1, ","), (2, "b1", "o", 2, ",")], "file_id bigint, bucket string, object_name string, generation bigint, delimiter string")
+    rows = jobs.all_deliveries_report(spark, root, log, ["USA"]).collect()
+    assert {tuple(r) for r in rows} == {("usa_view", 1, 2020, "d", "c", 1.0, 2.0), ("usa_view", 2, None, "d", "c", 0.5, None)}

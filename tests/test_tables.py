@@ -85,3 +85,19 @@ def test_run_sql_binds_values_and_checks_names(spark, store):
     assert _bag(run_sql(spark, stmt, store.qualified("t"), value="it's")) == [(4, "it's", False)]
     with pytest.raises(ValueError):
         run_sql(spark, stmt, "t; DROP TABLE x", value="a")
+
+
+def test_refused_append_leaves_no_rows_with_direct_commits(spark, store):
+    """Committer version 2 puts each task's files in place before the job has succeeded."""
+    store.write(spark.createDataFrame(ROWS, SCHEMA), "t", "truncate")
+    good, bad = spark.range(300).selectExpr("string(id) id"), spark.range(1).selectExpr("'abc' id")
+    text = good.coalesce(1).union(bad.coalesce(1)).selectExpr("id", "'x' name", "'true' flag")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    try:
+        with pytest.raises(Exception, match="does not fit"):
+            store.write(text, "t", "append")
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.algorithm.version")
+    spark.catalog.refreshTable(store.qualified("t"))
+    assert _bag(store.read("t")) == sorted(ROWS)
