@@ -105,6 +105,18 @@ def test_rules_count_and_noise_is_rejected(spark):
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def kept_by_rules(spark, rows):
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    return {r["doc_id"] for r in quality_rules.keep_good_documents(docs).collect()}
+
+
+def test_many_copies_of_a_text_leave_the_other_documents(spark):
+    texts = grammar_texts(152)
+    rows = [("xx", t) for t in [*texts[:150], *texts[:1] * 250]] + [("yy", t) for t in texts[150:]]
+    found = kept_by_rules(spark, rows)
+    assert len(found & set(range(150))) >= 147 and set(range(150, 402)) <= found
+
+
 def test_toxic_documents_are_found_by_their_words(spark):
     rnd = random.Random(7)
     texts = grammar_texts(600)
