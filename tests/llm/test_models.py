@@ -117,6 +117,25 @@ def test_many_copies_of_a_text_leave_the_other_documents(spark):
     assert len(found & set(range(150))) >= 147 and set(range(150, 402)) <= found
 
 
+def topic_text(rnd, n):
+    """A text of ``n`` words that mixes two made-up vocabularies in its own proportion."""
+    share = rnd.random()
+    return " ".join("".join(rnd.choices("aeiklmnorstu" if rnd.random() < share else "xyz", k=rnd.randint(3, 8))) for _ in range(n))
+
+
+def test_long_texts_may_differ_by_topic_as_short_ones_do(spark):
+    rnd = random.Random(9)
+    texts = [topic_text(rnd, 40) for _ in range(300)] + [topic_text(rnd, 4000) for _ in range(30)]
+    assert len(kept_by_rules(spark, [("xx", t) for t in texts])) >= 325
+
+
+def test_spread_is_told_apart_from_the_noise_of_short_texts():
+    lengths, n = 2.0 ** np.arange(6, 16), np.array([5, 40, 300, 900, 900, 400, 100, 40, 9, 1])
+    found = quality_rules.spread_parts(np.sqrt(0.01 + 3 / lengths), 1 / lengths, n)
+    assert np.allclose(found, (0.01, 3))
+    assert np.allclose(quality_rules.spread_parts(np.sqrt(3 / lengths), 1 / lengths, n), (0, 3), atol=1e-6)
+
+
 def test_toxic_documents_are_found_by_their_words(spark):
     rnd = random.Random(7)
     texts = grammar_texts(600)
