@@ -8,6 +8,11 @@ those alone in their interval drop out, so that each round only touches text
 that repeats. A run of any length between n and 2n lines is told apart by two
 overlapping blocks of n lines.
 
+A repeated run is covered by looking up, from each line, the shortest run that
+is long enough, and those that go on to where the next line's begins to be: so
+closing lines too short for a run of their own go with the lines before them.
+All in all these are at most two runs for each line.
+
 Lines without text are passed over: they neither count nor interrupt a run.
 """
 
@@ -25,7 +30,10 @@ KEY = ["doc_id", "version"]
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every line with text: identifier, place among the document's lines, and the shortest run from it that is long enough."""
+    """Every line with text: identifier, place among the document's lines, and the runs from it to look up.
+
+    ``last_lines`` are the lines that these runs end with, ``run_lines`` is the first run's number of lines; each other has one more.
+    """
     lines = docs.select(*KEY, F.posexplode(F.split("text", "\n", -1)).alias("line", "content")).withColumn("chars", F.length(F.trim("content")))
     lines = lines.where("chars > 0").select(*KEY, "line", "chars", F.xxhash64("content").alias("id"), F.hash("content").alias("id2"))
     lines = lines.repartition(*KEY).dropDuplicates([*KEY, "line"])  # rows that repeat a document count once
@@ -34,9 +42,15 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     # The run from a line has enough characters with the first line whose end lies min_chars or more past its beginning.
     begin = F.col("end") - F.col("chars")
     run = Window.partitionBy(*KEY).orderBy("begin").rangeBetween(0, min_chars - 1)
-    lines = lines.withColumn("begin", begin).withColumn("run_lines", F.count(F.lit(1)).over(run)).withColumn("last_line", F.max("line").over(run))
-    long_enough = F.max("end").over(run) - F.col("begin") >= min_chars
-    return lines.withColumn("run_lines", F.when(long_enough, F.col("run_lines"))).drop("begin", "end", "chars")
+    lines = lines.withColumn("begin", begin).withColumn("run", F.collect_list("line").over(run))
+    lines = lines.withColumn("long_enough", F.max("end").over(run) - F.col("begin") >= min_chars)
+    following = Window.partitionBy(*KEY).orderBy("begin")
+    after, last = F.lead("run").over(following), F.element_at("run", -1)
+    after = F.when(F.lead("long_enough").over(following), F.slice(after, 1, F.size(after) - 1)).otherwise(after)
+    lines = lines.withColumn("after", F.coalesce(after, F.array().cast("array<int>")))
+    last_lines = F.concat(F.array(last), F.filter("after", lambda line: line > last))
+    lines = lines.withColumn("last_lines", F.when(F.col("long_enough"), last_lines)).withColumn("run_lines", F.when(F.col("long_enough"), F.size("run")))
+    return lines.drop("begin", "end", "chars", "run", "long_enough", "after")
 
 
 def _first_ranks(lines: DataFrame) -> DataFrame:
@@ -61,7 +75,8 @@ def _double(suffixes: DataFrame, n: int) -> DataFrame:
 
 def _later_copies(suffixes: DataFrame, n: int) -> DataFrame:
     """Runs of n to 2n - 1 lines that are long enough and occur earlier too."""
-    due = suffixes.where(F.col("run_lines").between(n, 2 * n - 1))
+    due = suffixes.select(*KEY, "line", "place", "rank", "run_lines", F.posexplode("last_lines").alias("more", "last_line"))
+    due = due.withColumn("run_lines", F.col("run_lines") + F.col("more")).where(F.col("run_lines").between(n, 2 * n - 1))
     if n == 1:
         due = due.withColumn("end_rank", F.col("rank"))
     else:
@@ -98,7 +113,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     suffixes, n, runs = kept(_first_ranks(lines), "suffixes"), 1, []
     while True:
         runs.append(_later_copies(suffixes, n))
-        if (suffixes.agg(F.max("run_lines")).first()[0] or 0) < 2 * n:
+        if (suffixes.agg(F.max(F.col("run_lines") + F.size("last_lines") - 1)).first()[0] or 0) < 2 * n:
             break
         suffixes, n = kept(_double(suffixes, n), "suffixes"), 2 * n
     found = runs[0]

@@ -48,21 +48,26 @@ def test_deletes_later_copies_of_line_runs(spark, texts):
         lines = (text or "").split("\n")
         full, dead = [i for i, line in enumerate(lines) if line.strip(" ")], set()
         for a in range(len(full)):
-            b = size = 0
-            while a + b < len(full) and size < chars:
-                size, b = size + len(lines[full[a + b]].strip(" ")), b + 1
-            if size < chars:
-                break
-            run = tuple(lines[i] for i in full[a : a + b])
-            if run in seen:
-                dead.update(range(full[a], full[a + b - 1] + 1))
-            seen.add(run)
+            size = 0
+            for b in range(a, len(full)):
+                size += len(lines[full[b]].strip(" "))
+                run = tuple(lines[i] for i in full[a : b + 1])
+                if size >= chars and run in seen:
+                    dead.update(range(full[a], full[b] + 1))
+                seen.add(run)
         expected[number] = text if text is None else "\n".join(line for i, line in enumerate(lines) if i not in dead)
     found = line_dedup.delete_repeated_lines(table(spark, texts), chars)
     assert found.columns == ["doc_id", "text", "version", "n", "deleted"]
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
 
 
+def test_short_closing_lines_go_with_the_run_before_them(spark):
+    text = "a line that is long enough\nYes.\n\nNo."
+    rows = [(1, text), (2, text), (3, f"{text}\nBye."), (4, "Yes.\nNo.")]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_lines(table(spark, rows)).collect()}
+    assert found == {1: text, 2: "", 3: "Bye.", 4: "Yes.\nNo."}
+
+
 def test_repeated_rows_of_one_document_keep_their_lines(spark):
     rows = [(1, "a line that is long enough"), (1, "a line that is long enough"), (None, "another line, without a number"), (None, None)]
     found = line_dedup.delete_repeated_lines(table(spark, rows))
