@@ -131,6 +131,16 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     return shards.select("members").mapInArrow(run, "a long, b long").distinct()
 
 
+def _components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``component`` and the smallest doc_id in it, ``component_id``."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    found = connected_components(near_links(distinct.select("fingerprint"), max_distance))
+    groups = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
+    firsts = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    return kept(groups.join(firsts, "component").select("fingerprint", "component", "component_id"), "groups")
+
+
 def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (long), ``component_id``.
 
@@ -139,13 +149,7 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     null doc_id counts only where a group has no other. Repeated rows stay.
     """
     prints = kept(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    found = connected_components(near_links(distinct.select("fingerprint"), max_distance))
-    groups = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = kept(groups.join(firsts, "component").select("fingerprint", "component_id"), "groups")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_components(prints, max_distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_near_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -155,8 +159,14 @@ def document_near_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with the smallest doc_id of each near-duplicate group; a repeated row of it stays once."""
-    groups = near_groups(docs, shingle_words, max_distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept_docs = docs.withColumnRenamed("doc_id", "_id").join(first, F.col("_id").eqNullSafe(F.col("doc_id"))).drop("doc_id")
-    return kept_docs.withColumnRenamed("_id", "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: that with the smallest doc_id, then the smallest hash of its text.
+
+    Documents of different groups all stay, also if they share a doc_id or have none.
+    """
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    prints = kept(fingerprints(rows, shingle_words), "fingerprints")
+    row = F.struct(F.isnull("doc_id").alias("unnumbered"), F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"))
+    firsts = prints.groupBy("fingerprint").agg(F.min(row).alias("first")).join(_components(prints, max_distance), "fingerprint")
+    firsts = firsts.groupBy("component").agg(F.min("first").alias("first")).select("first._id", "first._text_id")
+    found = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_id")))
+    return found.dropDuplicates(["_id", "_text_id"]).select(docs.columns)

@@ -96,6 +96,13 @@ def test_near_groups_equal_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(group)
 
 
+def test_different_texts_stay_under_one_or_no_doc_id(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("oak", "elm", "ash", "fir")]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (7, texts[0])]
+    found = simhash.keep_one_per_group(table(spark, rows)).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in found) == sorted(zip(texts, (7, None, 5, 5)))
+
+
 def test_link_tree_connects_all_values_in_reach():
     rnd = random.Random(1)
     values = list({rnd.choice([0, 255 << 20]) ^ sum(1 << rnd.randrange(40) for _ in range(rnd.randint(0, 5))) for _ in range(400)})
