@@ -1,7 +1,7 @@
 """Fan-out: one table per configured key in a single pass, one view per table.
 
 The split reads staging once. Rows whose key equals a configured value
-exactly get that key's table name in a ``split_key`` column, and one
+exactly are tagged with that key's table name, and one
 partitioned write puts every key's rows in its own folder. No repartition by
 key: a hot key is written by every task that holds its rows, not by one.
 Each folder is then registered as its key's table; a key without rows gets an
@@ -12,15 +12,14 @@ that vanished from staging ends up with an empty table, not stale rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerline.functions import names as N
 from layerline.operators.tables import TableStore, replace_view
-
-SPLIT_KEY = "split_key"
+from layerline.session import subfolders
 
 
 class NameCollisionError(ValueError):
@@ -47,50 +46,49 @@ def split_tables(
     """Writes one table ``<name>_table`` per key in ``store``; returns key -> table."""
     stems = key_names(keys)
     folder = store.new_folder("split")
-    tagged = staging.where(F.col(column).isin(*keys)).withColumn(
-        SPLIT_KEY, split_key_column(F.col(column), keys)
-    )
+    tag = "split_key"
+    while tag in [c.lower() for c in staging.columns]:
+        tag = "_" + tag
+    key = F.col(quoted_name(column))
+    tagged = staging.where(key.isin(*keys)).withColumn(tag, split_key_column(key, keys))
     # A few keys: keep one open writer per key instead of sorting each task by key.
     writers = str(max(len(keys) + 1, 2))
     previous = store.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
     store.spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", writers)
     try:
-        tagged.write.partitionBy(SPLIT_KEY).parquet(folder)
+        tagged.write.partitionBy(tag).parquet(folder)
     finally:
         store.spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", previous)
-    written = _written_keys(store, folder)
+    written = subfolders(store.spark, folder)
     tables = {}
     for key, stem in stems.items():
         table = stem + N.TABLE_SUFFIX
-        part = f"{folder}/{SPLIT_KEY}={stem}"
-        if stem not in written:
-            store.spark.createDataFrame([], staging.schema).write.parquet(part)
-        store.publish(table, part, staging.schema)
+        part = f"{tag}={stem}"
+        if part not in written:
+            store.spark.createDataFrame([], staging.schema).write.parquet(f"{folder}/{part}")
+        store.publish(table, f"{folder}/{part}", staging.schema)
         tables[key] = table
     return tables
 
 
-def _written_keys(store: TableStore, folder: str) -> set[str]:
-    """Key folders the partitioned write produced (partition discovery, no data read)."""
-    try:
-        parts = store.spark.read.parquet(folder).select(SPLIT_KEY).inputFiles()
-    except Exception:
-        return set()
-    out = set()
-    for path in parts:
-        for piece in path.split("/"):
-            if piece.startswith(SPLIT_KEY + "="):
-                out.add(piece.split("=", 1)[1])
-    return out
+def quoted_name(column: str) -> str:
+    """A column name as SQL text, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
 
 
-def view_query(table: str, columns: Sequence[str], predicate_sql: str) -> str:
-    cols = ", ".join(f"`{c}`" for c in columns)
+def view_query(table: str, columns: Sequence[str] | Mapping[str, str], predicate_sql: str) -> str:
+    """A view's SQL: ``columns`` of ``table``, renamed if they come as a mapping, where the predicate holds."""
+    names = columns if isinstance(columns, Mapping) else {c: c for c in columns}
+    cols = ", ".join(f"{quoted_name(source)} AS {quoted_name(name)}" for source, name in names.items())
     return f"SELECT {cols} FROM {table} WHERE {predicate_sql}"
 
 
 def create_views(
-    store: TableStore, tables: dict[str, str], columns: Sequence[str], predicate_sql: str
+    tables_store: TableStore,
+    tables: dict[str, str],
+    views_store: TableStore,
+    columns: Sequence[str] | Mapping[str, str],
+    predicate_sql: str,
 ) -> dict[str, str]:
     """One view ``<name>_view`` over each key's table: ``columns`` where ``predicate_sql``.
 
@@ -99,9 +97,8 @@ def create_views(
     views = {}
     for key, table in tables.items():
         view = table[: -len(N.TABLE_SUFFIX)] + N.VIEW_SUFFIX
-        replace_view(
-            store.spark, store.qualified(view), view_query(store.qualified(table), columns, predicate_sql)
-        )
+        query = view_query(tables_store.qualified(table), columns, predicate_sql)
+        replace_view(views_store.spark, views_store.qualified(view), query)
         views[key] = view
     return views
 

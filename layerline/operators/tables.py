@@ -34,6 +34,11 @@ class TableNotEmptyError(RuntimeError):
     """An if-empty load found rows in its target table."""
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class TableStore:
     """Tables of one catalog database, with their version folders under ``root``."""
 
@@ -92,13 +97,13 @@ class TableStore:
         if self.exists(table):
             old = self.read(table).schema
             if [(f.name, f.dataType) for f in old] == [(f.name, f.dataType) for f in new_schema]:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
                 self.spark.sql(f"REFRESH TABLE {name}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
             f"CREATE TABLE {name} USING parquet "
-            f"OPTIONS ('recursiveFileLookup' = 'true') LOCATION '{folder}'"
+            f"OPTIONS ('recursiveFileLookup' = 'true') LOCATION {sql_text(folder)}"
         )
 
     def _append(self, df: DataFrame, table: str) -> None:

@@ -58,7 +58,7 @@ def parse_landed(
     materialize: bool = False,
 ) -> "ParsedDeliveries":
     """Parsed records of landed files; the delivery log bounds the file count."""
-    return ParsedDeliveries(numbered.records, columns, files.count(), materialize)
+    return ParsedDeliveries(numbered, columns, files.count(), materialize)
 
 
 def file_counts(numbered: landed.LandedRecords) -> DataFrame:
@@ -89,20 +89,22 @@ class ParsedDeliveries:
     records before it, so a query that reads the data once tokenizes each
     record once. Jobs that read the parse several times (infer, then cast)
     pass ``materialize=True`` to write the tokens to a raw table in the
-    shared folder once and read Parquet after that.
+    shared folder once and read Parquet after that. ``folders`` are the
+    working copies the parse reads, for jobs to remove once they are done.
     """
 
     def __init__(
         self,
-        records: DataFrame,
+        landed_records: landed.LandedRecords,
         columns: list[str] | None = None,
         max_files: int | None = None,
         materialize: bool = False,
     ):
+        records = landed_records.records
         spark = records.sparkSession
         self.columns = list(columns or HEALTH_COLUMNS)
         tokens = delimited.tokenize(records).select(*RAW_COLUMNS)
-        self.folders: list[str] = []
+        self.folders = list(landed_records.folders)
         if materialize:
             folder = fresh_folder(spark, "raw")
             self.folders.append(folder)
@@ -238,8 +240,9 @@ def append_compatibility(files: DataFrame, parsed: ParsedDeliveries, target: T.S
     An append matches columns by name and refuses the whole batch when a
     column is missing or extra, or when any value of a column does not fit
     its type. One row per ``files`` row: ``accepted``, ``missing_columns``,
-    ``extra_columns`` and ``misfit_columns`` (columns with a value that does
-    not fit). A version without content is not accepted.
+    ``extra_columns`` (also names that the header repeats) and
+    ``misfit_columns`` (columns with a value that does not fit). A version
+    without content is not accepted.
     """
     spark = files.sparkSession
     wanted = [(f.name, f.dataType.simpleString()) for f in target]
@@ -254,7 +257,9 @@ def append_compatibility(files: DataFrame, parsed: ParsedDeliveries, target: T.S
     misfits = masks.where(~fits).groupBy("file_id").agg(
         F.array_sort(F.collect_list("column_name")).alias("misfit_columns")
     )
-    heads = parsed.head.select("file_id", F.array_distinct("header_names").alias("names"))
+    distinct = F.array_distinct("header_names")
+    repeats = F.filter(distinct, lambda n: F.size(F.filter("header_names", lambda other: other == n)) > 1)
+    heads = parsed.head.select("file_id", distinct.alias("names"), repeats.alias("repeats"))
     out = (
         files.select(F.col("file_id").cast("long"))
         .join(heads, "file_id", "left")
@@ -262,7 +267,7 @@ def append_compatibility(files: DataFrame, parsed: ParsedDeliveries, target: T.S
     )
     empty = F.array().cast("array<string>")
     missing = F.when(F.col("names").isNull(), names).otherwise(F.array_except(names, F.col("names")))
-    extra = F.coalesce(F.array_except(F.col("names"), names), empty)
+    extra = F.coalesce(F.array_union(F.array_except(F.col("names"), names), "repeats"), empty)
     misfit = F.coalesce(F.col("misfit_columns"), empty)
     return out.select(
         "file_id",

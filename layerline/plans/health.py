@@ -31,6 +31,10 @@ SPLIT_COLUMN = "country"
 FLAG_COLUMN = "availability_of_vaccines_treatment"
 # Columns of each reporting view, in order.
 REPORT_COLUMNS = ["year", "disease_name", "disease_category", "prevalence_rate", "incidence_rate"]
+# The same columns as the files' header spells them.
+HEADER_SPLIT_COLUMN = "Country"
+HEADER_FLAG_COLUMN = "Availability of Vaccines Treatment"
+HEADER_REPORT_COLUMNS = {c.replace("_", " ").title(): c for c in REPORT_COLUMNS}
 DEFAULT_KEY_LIST = "reference"
 
 

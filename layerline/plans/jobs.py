@@ -10,7 +10,7 @@ their values and casts, then writes staging with the requested write mode.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -24,7 +24,7 @@ from layerline.operators.tables import TableStore
 from layerline.plans import deliveries as D
 from layerline.plans import health as H
 from layerline.plans import runs
-from layerline.session import fresh_folder
+from layerline.session import fresh_folder, remove_own_folders
 from layerline.sources import delimited, landed
 
 STAGING_TABLE = "global_data"
@@ -53,11 +53,15 @@ class Layers:
 
 @dataclass
 class ReportSpec:
-    """What the reporting views show: split column, flag column, columns kept."""
+    """What the reporting views show: split column, flag column, columns kept (a mapping renames them)."""
 
     split_column: str = H.SPLIT_COLUMN
     flag_column: str = H.FLAG_COLUMN
-    columns: Sequence[str] = field(default_factory=lambda: list(H.REPORT_COLUMNS))
+    columns: Sequence[str] | Mapping[str, str] = field(default_factory=lambda: list(H.REPORT_COLUMNS))
+
+
+#: The same views over tables that keep the names of the files' header.
+HEADER_REPORT = ReportSpec(H.HEADER_SPLIT_COLUMN, H.HEADER_FLAG_COLUMN, H.HEADER_REPORT_COLUMNS)
 
 
 def version_paths(landing_root: str, file_ids: Sequence[int]) -> list[str]:
@@ -85,8 +89,9 @@ def parse_versions(
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         raise LoadError(f"nothing to load for file versions {sorted(ids)}: {exc}") from exc
-    parsed = D.ParsedDeliveries(numbered.records, max_files=len(ids), materialize=True)
+    parsed = D.ParsedDeliveries(numbered, max_files=len(ids), materialize=True)
     if parsed.head.agg(F.count_distinct("file_id")).first()[0] < len(ids):
+        remove_own_folders(spark, parsed.folders)
         raise LoadError(f"some of the file versions {sorted(ids)} have no content")
     return parsed
 
@@ -95,11 +100,15 @@ def parse_paths(spark: SparkSession, paths: str | Sequence[str], delimiter: str
     """Parses plain CSV files, given by their paths, folders or patterns."""
     lines = landed.read_physical_lines(spark, paths if isinstance(paths, str) else list(paths))
     lines = lines.withColumn("file_id", F.col("path")).withColumn("delimiter", F.lit(delimiter))
-    return D.ParsedDeliveries(landed.LandedRecords(lines, D.FILE_KEY).records, materialize=True)
+    return D.ParsedDeliveries(landed.LandedRecords(lines, D.FILE_KEY), materialize=True)
+
 
+def column_names(parsed: D.ParsedDeliveries, as_in_header: bool = False) -> dict[str, str]:
+    """The columns that all files share, in order, with the name each gets in the table.
 
-def column_names(parsed: D.ParsedDeliveries) -> list[str]:
-    """The column names that all files share; fails when their header records differ field by field."""
+    That is its own name, or with ``as_in_header`` the header's text, spaces and
+    case included. Fails when the files' header records differ field by field.
+    """
     heads = parsed.head.select("header_fields", "header_names").distinct().limit(2).collect()
     if not heads:
         raise LoadError("nothing to load: no file has content")
@@ -109,17 +118,17 @@ def column_names(parsed: D.ParsedDeliveries) -> list[str]:
     repeated = sorted({n for n in names if names.count(n) > 1})
     if repeated:
         raise LoadError(f"header fields that give the same column name: {repeated}")
-    return names
+    return dict(zip(names, heads[0].header_fields if as_in_header else names))
 
 
-def text_rows(parsed: D.ParsedDeliveries) -> DataFrame:
+def text_rows(parsed: D.ParsedDeliveries, as_in_header: bool = False) -> DataFrame:
     """The files' rows as text, columns in header order."""
-    return delimited.project(parsed.data, column_names(parsed), [])
+    return parsed.data.select(*[delimited.by_name(parsed.data, n).alias(t) for n, t in column_names(parsed, as_in_header).items()])
 
 
-def typed_rows(parsed: D.ParsedDeliveries) -> DataFrame:
+def typed_rows(parsed: D.ParsedDeliveries, as_in_header: bool = False) -> DataFrame:
     """The files' rows, each column with the type that all its values fit, in header order."""
-    names = column_names(parsed)
+    names = column_names(parsed, as_in_header)
     masks = delimited.column_masks(parsed.data, [])
     inferred = {
         r.column_name: r.inferred_type
@@ -128,14 +137,20 @@ def typed_rows(parsed: D.ParsedDeliveries) -> DataFrame:
         ).collect()
     }
     return parsed.data.select(
-        *[TY.cast_text(delimited.by_name(parsed.data, n), inferred.get(n, "string")).alias(n) for n in names]
+        *[TY.cast_text(delimited.by_name(parsed.data, n), inferred.get(n, "string")).alias(t) for n, t in names.items()]
     )
 
 
-def _stage(parsed: D.ParsedDeliveries, staging: TableStore, mode: str) -> str:
-    """Writes parsed files to staging; rows added to a table are cast from their text to its types."""
+def _stage(parsed: D.ParsedDeliveries, staging: TableStore, mode: str, as_in_header: bool = False) -> str:
+    """Writes parsed files to staging, then removes the working copies made to parse them.
+
+    Rows added to a table are cast from their text to its types.
+    """
     adds = mode == "append" and staging.exists(STAGING_TABLE)
-    staging.write(text_rows(parsed) if adds else typed_rows(parsed), STAGING_TABLE, mode)
+    try:
+        staging.write((text_rows if adds else typed_rows)(parsed, as_in_header), STAGING_TABLE, mode)
+    finally:
+        remove_own_folders(staging.spark, parsed.folders)
     return staging.qualified(STAGING_TABLE)
 
 
@@ -158,9 +173,41 @@ def load_paths(
     staging: TableStore,
     mode: str = "truncate",
     delimiter: str = ",",
+    as_in_header: bool = False,
 ) -> str:
-    """Loads plain CSV files into the staging table, given their paths and delimiter only."""
-    return _stage(parse_paths(spark, paths, delimiter), staging, mode)
+    """Loads plain CSV files into the staging table, given their paths and delimiter only.
+
+    With ``as_in_header`` the table keeps the header's own column names.
+    """
+    return _stage(parse_paths(spark, paths, delimiter), staging, mode, as_in_header)
+
+
+def append_all(spark: SparkSession, landing_root: str, files_log: D.FilesLog, staging: TableStore) -> DataFrame:
+    """Appends every delivered file version that fits the staging table, superseded ones too.
+
+    Each is taken whole or refused whole, by its own header and values, so the
+    others do not matter to it. Returns the report: one row per version with
+    ``accepted`` and what is amiss (see ``deliveries.append_compatibility``).
+    All accepted rows appear in the table at once.
+    """
+    files = D.current_log(files_log)
+    parsed = D.parse_landed(D.landed_lines(spark, landing_root, files), files, materialize=True)
+    target = staging.read(STAGING_TABLE).schema
+    report_folder = fresh_folder(spark, "append-report")
+    try:
+        D.append_compatibility(files, parsed, target).write.parquet(report_folder)
+        verdicts = spark.read.parquet(report_folder)
+        staging.write(accepted_rows(parsed, verdicts, target), STAGING_TABLE, "append")
+    finally:
+        remove_own_folders(spark, parsed.folders)
+    return verdicts
+
+
+def accepted_rows(parsed: D.ParsedDeliveries, verdicts: DataFrame, target: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of the accepted file versions with ``target``'s columns and types, after the columns to ``keep``."""
+    data = parsed.data.join(verdicts.where("accepted").select("file_id"), "file_id")
+    typed = [TY.cast_text(delimited.by_name(data, f.name), f.dataType.simpleString()).alias(f.name) for f in target]
+    return data.select(*keep, *typed)
 
 
 def split(layers: Layers, keys: Sequence[str], spec: ReportSpec | None = None) -> dict[str, str]:
@@ -185,6 +232,23 @@ def load_and_split(
     return split(layers, keys)
 
 
+def gated_load_and_split(
+    spark: SparkSession,
+    landing_root: str,
+    files_log: D.FilesLog,
+    bucket: str,
+    object_name: str,
+    keys: Sequence[str],
+    layers: Layers,
+    mode: str = "truncate",
+    clock: WallClock | ReplayClock | None = None,
+) -> dict[str, str]:
+    """Waits for an object, loads it and splits staging; colliding keys fail before any table changes."""
+    fanout.key_names(keys)
+    gated_load(spark, landing_root, files_log, bucket, object_name, layers.staging, mode, clock)
+    return split(layers, keys)
+
+
 def report(layers: Layers, tables: dict[str, str], spec: ReportSpec | None = None) -> dict[str, str]:
     """One reporting view per transform table: rows whose flag is false.
 
@@ -198,19 +262,31 @@ def report(layers: Layers, tables: dict[str, str], spec: ReportSpec | None = Non
             raise TypeError(
                 f"{spec.flag_column} of {table} is {flag.simpleString()}, not boolean; views not made"
             )
-    views = {}
-    for key, table in tables.items():
-        stem = table[: -len("_table")]
-        view = stem + "_view"
-        source = layers.transform.qualified(table)
-        predicate = f"`{spec.flag_column}` = false"
-        fanout.replace_view(
-            layers.reporting.spark,
-            layers.reporting.qualified(view),
-            fanout.view_query(source, spec.columns, predicate),
-        )
-        views[key] = view
-    return views
+    predicate = f"{fanout.quoted_name(spec.flag_column)} = false"
+    return fanout.create_views(layers.transform, tables, layers.reporting, spec.columns, predicate)
+
+
+def report_from_paths(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    keys: Sequence[str],
+    layers: Layers,
+    delimiter: str = ",",
+    spec: ReportSpec = HEADER_REPORT,
+    poll_s: float = runs.POLL_SECONDS,
+    timeout_s: float = runs.TIMEOUT_SECONDS,
+    sleep: Callable[[float], None] = time.sleep,
+) -> dict[str, str]:
+    """The whole job for plain CSV files: wait for them at their path, load, split, publish the views.
+
+    Needs no delivery log. The tables keep the header's own column names and
+    the views rename them. On timeout no table changes.
+    """
+    fanout.key_names(keys)
+    paths = paths if isinstance(paths, str) else list(paths)
+    runs.wait_for(lambda: landed.has_files(spark, paths), poll_s, timeout_s, sleep)
+    load_paths(spark, paths, layers.staging, delimiter=delimiter, as_in_header=True)
+    return report(layers, split(layers, keys, spec), spec)
 
 
 def read_views(layers: Layers, views: dict[str, str]) -> DataFrame:
@@ -310,10 +386,7 @@ def load_split_report(
     clock: WallClock | ReplayClock | None = None,
 ) -> dict[str, str]:
     """The whole job: wait, load staging, split by key, publish one view per key."""
-    fanout.key_names(keys)
-    gated_load(spark, landing_root, files_log, bucket, object_name, layers.staging, mode, clock)
-    tables = split(layers, keys)
-    return report(layers, tables)
+    return report(layers, gated_load_and_split(spark, landing_root, files_log, bucket, object_name, keys, layers, mode, clock))
 
 
 def table_row_counts(layers: Layers, tables: dict[str, str]) -> DataFrame:

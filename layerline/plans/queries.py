@@ -8,11 +8,11 @@ with it, which objects a load would read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerline.functions import names as N
-from layerline.operators import filters
+from layerline.operators import compare, fanout, filters
 from layerline.plans import health as H
 from layerline.plans import runs
 
@@ -88,6 +88,47 @@ def split_summary(
     )
 
 
+def reported_rows(spark: SparkSession, tables_dir: str, keys: list[str]) -> DataFrame:
+    """The staging rows that the keys' reporting views show, labelled ``view_name``."""
+    key = F.col(H.SPLIT_COLUMN)
+    shown = filters.filter_false(staging(spark, tables_dir).where(key.isin(*keys)), H.FLAG_COLUMN)
+    return shown.withColumn("view_name", F.concat(fanout.split_key_column(key, keys), F.lit(N.VIEW_SUFFIX)))
+
+
+def report_freshness(spark: SparkSession, tables_dir: str, key_list: str = H.DEFAULT_KEY_LIST) -> DataFrame:
+    """How recent each key's report is: the newest report date and year it shows, and the years between them."""
+    keys = H.split_keys(spark, tables_dir, key_list)
+    newest = reported_rows(spark, tables_dir, keys).groupBy("view_name").agg(
+        F.max("report_date").alias("newest_report_date"), F.max("year").alias("newest_year")
+    )
+    config = spark.createDataFrame([(k, N.view_name(k)) for k in keys], "key_value string, view_name string")
+    lag = F.year("newest_report_date").cast("long") - F.col("newest_year")
+    return config.join(newest, "view_name", "left").select(
+        "key_value", "view_name", "newest_report_date", "newest_year", lag.alias("lag_years")
+    )
+
+
+def untreated_trends(spark: SparkSession, tables_dir: str, key_list: str = H.DEFAULT_KEY_LIST) -> DataFrame:
+    """Mean rates of each reported disease by key and year, beside the latest earlier year that has any.
+
+    Rows are summed up first, so the window sees one row per disease and year.
+    """
+    series, rates = ["view_name", "disease_name"], ["prevalence_rate", "incidence_rate"]
+    rows = reported_rows(spark, tables_dir, H.split_keys(spark, tables_dir, key_list))
+    years = (
+        rows.where(F.col("disease_name").isNotNull() & F.col("year").isNotNull())
+        .groupBy(*series, "year")
+        .agg(F.count(F.lit(1)).alias("records"), *[F.avg(r).alias(r) for r in rates])
+    )
+    before = Window.partitionBy(*series).orderBy("year")
+    return years.select("*", *[F.lag(c).over(before).alias(f"previous_{c}") for c in ("year", *rates)])
+
+
+def restated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that staging holds in differing versions, what differs, and whether the flag is one of both."""
+    return compare.restated(staging(spark, tables_dir), "record_id", H.FLAG_COLUMN)
+
+
 def split_table_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table and view name of every configured key, flagging names that collide."""
     keys = H.table(spark, tables_dir, "split_keys")
@@ -164,6 +205,46 @@ WHERE k.key_list = 'reference'
 GROUP BY k.key_value
 """
 
+_REPORTED = """
+SELECT regexp_replace(lower(country), '[^a-z0-9_]', '_', 'g') || '_view' AS view_name, * FROM health_records
+WHERE country IN (SELECT key_value FROM split_keys WHERE key_list = 'reference')
+  AND availability_of_vaccines_treatment = false
+"""
+
+REPORT_FRESHNESS_SQL = f"""
+WITH newest AS (SELECT country, max(report_date) AS d, max(year) AS y FROM ({_REPORTED}) GROUP BY country)
+SELECT k.key_value, regexp_replace(lower(k.key_value), '[^a-z0-9_]', '_', 'g') || '_view' AS view_name,
+       n.d AS newest_report_date, n.y AS newest_year, year(n.d) - n.y AS lag_years
+FROM split_keys k LEFT JOIN newest n ON n.country = k.key_value
+WHERE k.key_list = 'reference'
+"""
+
+UNTREATED_TRENDS_SQL = f"""
+WITH years AS (
+  SELECT view_name, disease_name, year, count(*) AS records,
+         avg(prevalence_rate) AS prevalence_rate, avg(incidence_rate) AS incidence_rate
+  FROM ({_REPORTED}) WHERE disease_name IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+)
+SELECT y.*, p.year AS previous_year, p.prevalence_rate AS previous_prevalence_rate,
+       p.incidence_rate AS previous_incidence_rate
+FROM years y LEFT JOIN years p
+  ON p.view_name = y.view_name AND p.disease_name = y.disease_name
+ AND p.year = (SELECT max(year) FROM years e
+               WHERE e.view_name = y.view_name AND e.disease_name = y.disease_name AND e.year < y.year)
+"""
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) + CAST(count({c}) < count(*) AS INT) > 1 THEN '{c}' END" for c in H.HEALTH_COLUMNS
+)
+
+RESTATED_RECORDS_SQL = f"""
+SELECT record_id, count(*) AS table_rows, count(DISTINCT h) AS versions,
+       list_filter([{_DIFFERING}], lambda c: c IS NOT NULL) AS differing_columns,
+       coalesce(bool_or(availability_of_vaccines_treatment) AND bool_or(NOT availability_of_vaccines_treatment), false)
+         AS flag_disagrees
+FROM health_records h GROUP BY record_id HAVING count(DISTINCT h) > 1
+"""
+
 SPLIT_TABLE_NAMES_SQL = """
 WITH named AS (
   SELECT key_id, key_list, key_value,

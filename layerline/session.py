@@ -45,6 +45,15 @@ def remove_own_folders(spark: SparkSession, folders: list[str]) -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder``; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    return [f.getPath().getName() for f in files.listStatus(path) if f.isDirectory()]
+
+
 def move_own_folder(spark: SparkSession, source: str, target: str) -> None:
     """Moves a folder that the calling job wrote in this run to ``target``, which must not exist yet."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -207,6 +208,16 @@ def read_physical_lines(
     )
 
 
+def has_files(spark: SparkSession, paths: str | list[str]) -> bool:
+    """True when a path, folder or pattern holds at least one file; one that does not exist holds none."""
+    try:
+        return bool(spark.read.format("text").load(paths).inputFiles())
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 class LandedRecords:
     """Records of a set of landed files, whose text is read once.
 

@@ -36,14 +36,6 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 FALSE_SPELLINGS = ("false", "f", "no", "n")
 
 
-def has_files(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` holds at least one visible file."""
-    try:
-        return len(spark.read.format("text").load(folder).inputFiles()) > 0
-    except Exception:
-        return False
-
-
 def wait_for_first_file(
     spark: SparkSession,
     folder: str,
@@ -52,7 +44,7 @@ def wait_for_first_file(
     sleep: Callable[[float], None] = time.sleep,
 ) -> None:
     """Blocks until ``folder`` holds a file; raises after ``timeout_s``."""
-    runs.wait_for(lambda: has_files(spark, folder), poll_s, timeout_s, sleep)
+    runs.wait_for(lambda: landed.has_files(spark, folder), poll_s, timeout_s, sleep)
 
 
 def landed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,15 +66,15 @@ def landed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger:
 
 def parse_batch(
     batch: DataFrame, files_log: DataFrame, columns: Sequence[str] = HEALTH_COLUMNS
-) -> tuple[D.ParsedDeliveries, list[str]]:
-    """Parses the whole files of one micro-batch; also returns its working folders."""
+) -> tuple[landed.LandedRecords, D.ParsedDeliveries]:
+    """The whole files of one micro-batch, as numbered records and parsed."""
     lines = batch.withColumn("pos", F.monotonically_increasing_id())
     records = landed.LandedRecords(D.attach_delimiter(lines, files_log), D.FILE_KEY)
-    parsed = D.parse_landed(records, files_log, list(columns))
-    return parsed, records.folders + parsed.folders
+    return records, D.parse_landed(records, files_log, list(columns))
 
 
-def _write_batch(rows: DataFrame, output: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
+def write_batch(rows: DataFrame, output: str, batch_id: int, partitions: Sequence[str] = ()) -> None:
+    """Writes one micro-batch to its own partition, in place of what an earlier attempt left there."""
     (
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -92,6 +84,18 @@ def _write_batch(rows: DataFrame, output: str, batch_id: int, partitions: Sequen
     )
 
 
+def run_batches(lines: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Hands all files present to ``write``, batch by batch, and returns the finished query."""
+    query = (
+        lines.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 def ingest_on_arrival(
     spark: SparkSession,
     landing_root: str,
@@ -111,21 +115,13 @@ def ingest_on_arrival(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed, scratch = parse_batch(batch, D.current_log(files_log), columns)
-        _write_batch(parsed.scan(), output, batch_id)
-        remove_own_folders(spark, scratch)
+        parsed = parse_batch(batch, D.current_log(files_log), columns)[1]
+        write_batch(parsed.scan(), output, batch_id)
+        remove_own_folders(spark, parsed.folders)
         if after_batch is not None:
             after_batch(batch_id)
 
-    query = (
-        landed_stream(spark, landing_root, max_files_per_trigger)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    return run_batches(landed_stream(spark, landing_root, max_files_per_trigger), write, checkpoint)
 
 
 def read_raw(spark: SparkSession, output: str, columns: Sequence[str] = HEALTH_COLUMNS) -> DataFrame:
@@ -164,22 +160,15 @@ def stream_split_by_key(
     tables = init_key_folders(spark, output, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed, scratch = parse_batch(batch, D.current_log(files_log))
+        parsed = parse_batch(batch, D.current_log(files_log))[1]
         rows = parsed.scan().where(F.col(SPLIT_COLUMN).isin(*keys))
         tagged = rows.withColumn(
             "table_name", F.concat(fanout.split_key_column(F.col(SPLIT_COLUMN), keys), F.lit("_table"))
         )
-        _write_batch(tagged, output, batch_id, ["table_name"])
-        remove_own_folders(spark, scratch)
+        write_batch(tagged, output, batch_id, ["table_name"])
+        remove_own_folders(spark, parsed.folders)
 
-    query = (
-        landed_stream(spark, landing_root, max_files_per_trigger)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(landed_stream(spark, landing_root, max_files_per_trigger), write, checkpoint)
     return tables
 
 

@@ -53,6 +53,8 @@ def spark_bag(df):
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 9)
     if getattr(v, "tzinfo", None) is not None:

@@ -6,7 +6,7 @@ import pytest
 
 from layerline.plans import deliveries as D
 from layerline.plans import jobs
-from layerline.session import fresh_folder, fresh_name
+from layerline.session import fresh_folder, fresh_name, shared_root, subfolders
 from tests.helpers import land
 
 T0 = datetime(2026, 3, 1, 8, 0, 0)
@@ -95,6 +95,84 @@ def test_gated_load_waits_then_later_run_reads_rewrite(spark, setup):
     assert layers.staging.read(jobs.STAGING_TABLE).count() == 2
 
 
+def test_a_load_leaves_only_its_table(spark, setup):
+    root, log, layers = setup
+    base = f"{shared_root(spark)}/layerline"
+    before = set(subfolders(spark, base))
+    jobs.load(spark, root, [1], log, layers.staging)
+    jobs.load(spark, root, [2], log, layers.staging, "append")
+    for broken in ([6], [1, 5]):
+        with pytest.raises(jobs.LoadError):
+            jobs.load(spark, root, broken, log, layers.staging)
+    assert set(subfolders(spark, base)) - before <= {layers.staging.root.split("/")[-2]}
+    assert layers.staging.read(jobs.STAGING_TABLE).count() == 6
+
+
+def test_gated_split_changes_nothing_when_keys_collide_or_the_object_is_late(spark, setup):
+    root, log, layers = setup
+    at = jobs.ReplayClock(_micros(T0))
+    tables = jobs.gated_load_and_split(spark, root, log, "b1", "feed.csv", ["USA", "Japan"], layers, clock=at)
+    expected = [("japan_table", 0), ("usa_table", 2)]
+    assert _rows(jobs.table_row_counts(layers, tables)) == expected
+    with pytest.raises(ValueError):
+        jobs.gated_load_and_split(spark, root, log, "b1", "swapped.csv", ["USA", "usa"], layers, clock=at)
+    early = jobs.ReplayClock(_micros(T0 - timedelta(minutes=10)))
+    with pytest.raises(TimeoutError):
+        jobs.gated_load_and_split(spark, root, log, "b1", "swapped.csv", ["USA"], layers, clock=early)
+    assert _rows(jobs.table_row_counts(layers, tables)) == expected
+    assert layers.staging.read(jobs.STAGING_TABLE).count() == 4
+
+
+def test_append_all_takes_fitting_files_whole_and_refuses_the_others(spark, setup, scratch):
+    root, log, layers = setup
+    # Made-up files: a repeated column, a code with leading zeros, a number where text was, a missing column.
+    more = {
+        8: HEADER[:-1] + ",note\n10,USA,2020,No,a,b\n",
+        9: HEADER + "11,007,2020,,+5\n",
+        10: HEADER + "12,USA,99999999999999999999,No,\n",
+        11: "Record Id,Country,Year,Note\n13,USA,2020,x\n",
+    }
+    land(root, more)
+    log = log.union(spark.createDataFrame([(i, "b1", f"{i}.csv", 1, T0, len(t), ",") for i, t in more.items()], log.schema))
+    jobs.load(spark, root, [1], log, layers.staging)
+    schema = layers.staging.read(jobs.STAGING_TABLE).schema
+    report = jobs.append_all(spark, root, log, layers.staging)
+    refused = {r.file_id: (r.missing_columns, r.extra_columns, r.misfit_columns) for r in report.where("not accepted").collect()}
+    columns = ["record_id", "country", "year", "availability_of_vaccines_treatment", "note"]
+    assert refused == {
+        4: ([], [], ["availability_of_vaccines_treatment"]), 6: (columns, [], []), 8: ([], ["note"], []),
+        10: ([], [], ["year"]), 11: (["availability_of_vaccines_treatment"], [], []),
+    }
+    staged = layers.staging.read(jobs.STAGING_TABLE)
+    assert staged.schema == schema
+    assert sorted(r.record_id for r in staged.collect()) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 6, 8, 9, 11]
+    assert [tuple(r) for r in staged.where("record_id = 11").collect()] == [(11, "007", 2020, None, "+5")]
+
+
+def test_report_from_paths_waits_and_keeps_the_headers_names(spark, scratch):
+    layers = jobs.Layers.create(spark, fresh_name("plain"), fresh_folder(spark, "plain"))
+    header = "Country;Year;Disease Name;Disease Category;Prevalence Rate;Incidence Rate;Availability of Vaccines Treatment;split_key\n"
+    waits = []
+
+    def land_late(seconds):
+        waits.append(seconds)
+        if len(waits) == 2:
+            with open(f"{scratch}/late.csv", "w") as f:
+                f.write(header + "USA;2020;flu;Viral;0.5;1;no;a\nUSA;2021;flu;Viral;0.5;1;yes;b\nusa;2020;x;y;1;1;no;c\n")
+
+    path = f"{scratch}/*.csv"
+    with pytest.raises(TimeoutError):
+        jobs.report_from_paths(spark, path, ["USA"], layers, ";", sleep=lambda seconds: None)
+    assert not layers.staging.exists(jobs.STAGING_TABLE)
+    views = jobs.report_from_paths(spark, path, ["USA", "India"], layers, ";", sleep=land_late)
+    assert waits == [30, 30]
+    got = jobs.read_views(layers, views)
+    assert got.columns == ["view_name", "year", "disease_name", "disease_category", "prevalence_rate", "incidence_rate"]
+    assert _rows(got) == [("usa_view", 2020, "flu", "Viral", 0.5, 1)]
+    table = layers.transform.read("usa_table")
+    assert table.columns == header.strip().split(";") and sorted(r.split_key for r in table.collect()) == ["a", "b"]
+
+
 def test_gated_load_times_out_without_staging(spark, setup):
     root, log, layers = setup
     clock = jobs.ReplayClock(_micros(T0 - timedelta(minutes=10)))

@@ -14,6 +14,9 @@ CASES = [
     (q.filter_false, q.FILTER_FALSE_SQL),
     (q.unlisted_key_rows, q.UNLISTED_KEY_ROWS_SQL),
     (q.split_summary, q.SPLIT_SUMMARY_SQL),
+    (q.report_freshness, q.REPORT_FRESHNESS_SQL),
+    (q.untreated_trends, q.UNTREATED_TRENDS_SQL),
+    (q.restated_records, q.RESTATED_RECORDS_SQL),
     (q.split_table_names, q.SPLIT_TABLE_NAMES_SQL),
     (q.current_object_versions, q.CURRENT_OBJECT_VERSIONS_SQL),
     (q.gated_run_outcomes, q.GATED_RUN_OUTCOMES_SQL),
