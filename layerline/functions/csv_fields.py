@@ -77,6 +77,11 @@ def ends_in_quotes(text: Column, delimiter: Column) -> Column:
     return _by_delimiter(delimiter, _open_end_pattern, lambda p: F.regexp_substr(text, p).isNotNull())
 
 
+def has_closing_quote(text: Column) -> Column:
+    """True when ``text``, which begins inside a quoted field, holds the quote that closes it."""
+    return ~text.rlike(r'^[^"]*+(?:""[^"]*+)*+\z')
+
+
 def _unclosed(field: Column) -> Column:
     return field.startswith('"') & ~field.rlike(QUOTED_START)
 

@@ -61,6 +61,11 @@ def type_mask(value: Column) -> Column:
     return F.when(value.isNotNull(), mask)
 
 
+def type_bit(type_name: Column) -> Column:
+    """Mask bit of a type's name; 0 for string, which every value fits."""
+    return F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in TYPE_ORDER for x in pair]), type_name), F.lit(0))
+
+
 def type_from_mask(mask: Column, non_null: Column) -> Column:
     """Inferred type name from ``bit_and`` of the masks and the non-NULL count."""
     out = F.when((non_null == 0) | mask.isNull(), F.lit("string"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerline.functions import names as N
+from layerline.operators.compare import row_hash
 from layerline.operators.tables import TableStore, replace_view
 from layerline.session import subfolders
 
@@ -71,6 +72,32 @@ def split_tables(
     return tables
 
 
+def _contents(rows: DataFrame, column: str) -> dict[str, tuple]:
+    """Per key a summary that two bags of rows share only if they are equal, whatever their order."""
+    values = [F.col(quoted_name(c)) for c in rows.columns]
+    sums = [F.sum(row_hash(values, seed).cast("decimal(38,0)")) for seed in (1, 2)]
+    found = rows.groupBy(F.col(quoted_name(column))).agg(F.count(F.lit(1)), *sums).collect()  # one row per key
+    return {r[0]: tuple(r[1:]) for r in found}
+
+
+def changed_keys(staging: DataFrame, column: str, keys: Sequence[str], store: TableStore) -> list[str]:
+    """Keys whose table in ``store`` is missing, or holds other rows or columns than staging has for the key."""
+
+    def columns(df: DataFrame) -> list[tuple]:
+        return [(f.name, f.dataType) for f in df.schema]
+
+    tables = {k: stem + N.TABLE_SUFFIX for k, stem in key_names(keys).items()}
+    same = [k for k, t in tables.items() if store.exists(t) and columns(store.read(t)) == columns(staging)]
+    if not same:
+        return list(tables)
+    kept = store.read(tables[same[0]])
+    for key in same[1:]:
+        kept = kept.union(store.read(tables[key]))
+    before = _contents(kept, column)
+    now = _contents(staging.where(F.col(quoted_name(column)).isin(*same)), column)
+    return [k for k in tables if k not in same or before.get(k) != now.get(k)]
+
+
 def quoted_name(column: str) -> str:
     """A column name as SQL text, whatever characters it holds."""
     return "`" + column.replace("`", "``") + "`"

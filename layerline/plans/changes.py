@@ -1,8 +1,8 @@
-"""What a rewritten object changes: its versions compared record by record.
+"""What changes from one delivery to the next: an object's records, a producer's column types.
 
-Every file version is summed up once, as one small row per record id; each
-summary then serves both comparisons the version takes part in, with the
-version before it and with the one after. No text is shuffled.
+Every file version is summed up once, as one small row per record id or
+column; each summary then serves both comparisons the version takes part in,
+with the one before it and with the one after. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerline.functions import types
 from layerline.operators.compare import row_hash
 from layerline.plans import deliveries as D
+from layerline.sources import delimited
 
 OBJECT = ["bucket", "object_name"]
 #: Order of an object's versions.
@@ -63,3 +65,33 @@ def rewrite_changes(files: DataFrame, parsed: D.ParsedDeliveries, key: str = "re
     return pairs.join(counts, "file_id", "left").select(
         "file_id", "previous_file_id", *[F.coalesce(k, F.lit(0)).cast("long").alias(k) for k in kinds]
     )
+
+
+def type_drift(files: DataFrame, parsed: D.ParsedDeliveries) -> DataFrame:
+    """Columns whose inferred type differs from that in the producer's delivery before.
+
+    Deliveries count in order of landing, then file id; a file without values
+    in a column is passed over. ``first_misfit`` is the first record whose
+    value does not fit the former type, NULL if all do.
+    """
+    log = files.select(F.col("file_id").cast("long"), "producer", "landed_at")
+    before = Window.partitionBy("producer", "column_name").orderBy("landed_at", "file_id")
+    drifts = (
+        delimited.column_masks(parsed.data, ["file_id"])
+        .where("non_null > 0")
+        .join(log, "file_id")
+        .withColumn("inferred_type", types.type_from_mask(F.col("mask"), F.col("non_null")))
+        .withColumn("previous_file_id", F.lag("file_id").over(before))
+        .withColumn("previous_type", F.lag("inferred_type").over(before))
+        .where("previous_type <> inferred_type")
+        .select("file_id", "column_name", "inferred_type", "previous_file_id", "previous_type")
+    )
+    # A file has few columns, and only files with a drift are read again.
+    former = F.collect_list(F.struct("column_name", types.type_bit(F.col("previous_type")).alias("bit")))
+    suspects = parsed.data.join(drifts.where("previous_type <> 'string'").groupBy("file_id").agg(former.alias("former")), "file_id")
+    values = suspects.select("*", F.explode("former").alias("drift")).select(
+        "file_id", "record_no", "drift.*", delimited.value_named(F.col("drift.column_name")).alias("value")
+    )
+    misfits = values.where(types.type_mask(F.col("value")).bitwiseAND(F.col("bit")) == 0)
+    first = misfits.groupBy("file_id", "column_name").agg(F.min("record_no").alias("first_misfit"))
+    return drifts.join(first, ["file_id", "column_name"], "left")

@@ -217,6 +217,19 @@ def split(layers: Layers, keys: Sequence[str], spec: ReportSpec | None = None) -
     return fanout.split_tables(staging, spec.split_column, keys, layers.transform)
 
 
+def split_changed(layers: Layers, keys: Sequence[str], spec: ReportSpec | None = None) -> tuple[dict[str, str], list[str]]:
+    """Brings all key tables up to date with staging, but writes only those whose rows changed.
+
+    Returns the tables by key, and the keys whose tables were written.
+    """
+    spec = spec or ReportSpec()
+    staging = layers.staging.read(STAGING_TABLE)
+    changed = fanout.changed_keys(staging, spec.split_column, keys, layers.transform)
+    if changed:
+        fanout.split_tables(staging, spec.split_column, changed, layers.transform)
+    return {k: stem + "_table" for k, stem in fanout.key_names(keys).items()}, changed
+
+
 def load_and_split(
     spark: SparkSession,
     landing_root: str,
@@ -399,13 +412,6 @@ def table_row_counts(layers: Layers, tables: dict[str, str]) -> DataFrame:
     )
 
 
-def _type_bit(type_name: Column) -> Column:
-    out = None
-    for name, bit in TY.TYPE_ORDER:
-        out = F.when(type_name == name, F.lit(bit)) if out is None else out.when(type_name == name, F.lit(bit))
-    return out.otherwise(F.lit(0))
-
-
 def _fits(names: Column, masks: Column, schema_names: Column, schema_types: Column) -> Column:
     """True when a file with these header names and value masks can be appended.
 
@@ -421,7 +427,7 @@ def _fits(names: Column, masks: Column, schema_names: Column, schema_types: Colu
         return (
             (t == "string")
             | (F.coalesce(v["non_null"], F.lit(0)) == 0)
-            | (F.coalesce(v["mask"], F.lit(0)).bitwiseAND(_type_bit(t)) != 0)
+            | (F.coalesce(v["mask"], F.lit(0)).bitwiseAND(TY.type_bit(t)) != 0)
         )
 
     return (F.array_sort(names) == F.array_sort(schema_names)) & F.forall(schema_names, column_fits)

@@ -10,7 +10,7 @@ proven small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerline.functions import csv_fields, types
@@ -66,10 +66,15 @@ def with_headers(tokenized: DataFrame, file_key: list[str], max_files: int | Non
     return data.join(head, file_key)
 
 
-def by_name(joined: DataFrame, column: str) -> F.Column:
-    """The value of header column ``column`` in each record; NULL if absent or missing."""
-    pos = F.array_position(F.col("header_names"), F.lit(column)).cast("int")
-    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos)).alias(column)
+def value_named(name: Column) -> Column:
+    """The value that each record has under the header name ``name``; NULL if absent or missing."""
+    pos = F.array_position(F.col("header_names"), name).cast("int")
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
+
+
+def by_name(joined: DataFrame, column: str) -> Column:
+    """The value of header column ``column`` in each record, under its name."""
+    return value_named(F.lit(column)).alias(column)
 
 
 def project(joined: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:

@@ -225,6 +225,7 @@ class LandedRecords:
     file order. ``records`` has ``path``, the kept per-file columns,
     ``delimiter``, ``record_ord``, ``line_no`` and ``text``. ``file_stats``
     has, per file, its bytes on disk and the blank records skipped.
+    ``unclosed_quotes`` has the files that end inside a quoted field.
     """
 
     def __init__(self, lines: DataFrame, keep: list[str] | None = None):
@@ -247,6 +248,8 @@ class LandedRecords:
             (F.col("lines_before") + F.col("idx")).alias("line_no"),
             F.col("value").alias("text"),
             (F.col("blank") & ~entered("in")).alias("skipped"),
+            entered("in").alias("begins_inside"),
+            entered("out").alias("ends_inside"),
             (entered("in") | entered("out")).alias("spans_lines"),
         )
         columns = [*per_file, "record_ord", "line_no", "text"]
@@ -267,3 +270,15 @@ class LandedRecords:
             F.max("file_size").alias("content_bytes"),
             F.count_if("skipped").alias("blank_records"),
         )
+        # The quote that never closes is on the last line where one opens and stays open.
+        opens = F.col("ends_inside") & (~F.col("begins_inside") | csv_fields.has_closing_quote(F.col("text")))
+        self.unclosed_quotes = (
+            placed.groupBy("path", *keep)
+            .agg(
+                F.max_by("ends_inside", "line_no").alias("unclosed"),
+                F.max(F.when(opens, F.col("line_no"))).alias("opens_at_line"),
+                F.max("line_no").alias("lines"),
+            )
+            .where("unclosed")
+            .select("path", *keep, "opens_at_line", (F.col("lines") - F.col("opens_at_line")).alias("lines_swallowed"))
+        )

@@ -80,3 +80,23 @@ def test_changes_between_versions_equal_comparing_the_files(spark, scratch):
             expected[after[0]] = (before[0], len(new.keys() - old.keys()), len(old.keys() - new.keys()), both.count(False), both.count(True))
     assert got == expected
     assert any(e[4] for e in expected.values()) and any(e[3] for e in expected.values())
+
+
+def test_a_column_drifts_when_its_type_leaves_the_one_before(spark, scratch):
+    # Made-up deliveries of two producers; file 3 has no rates, file 6 lands before file 5.
+    contents = {
+        1: "Id,Rate,Flag\n1,1,Yes\n2,2,\n",
+        2: "Rate,Id\n7,x\n",
+        3: "Id,Rate,Flag\n3,,no\n",
+        4: "Flag;Id;Rate\nno;4;5\nmaybe;5;\n;6;1.5\n",
+        5: "Id,Rate,Flag\n7,2,no\n",
+        6: "Id,Rate,Flag\n007,n/a,no\n",
+    }
+    log = [(i, "q" if i == 2 else "p", ";" if i == 4 else ",", T0 + timedelta(days={5: 9}.get(i, i))) for i in contents]
+    files = spark.createDataFrame(log, "file_id long, producer string, delimiter string, landed_at timestamp")
+    parsed = D.parse_landed(D.landed_lines(spark, land(scratch, contents), files), files, ["id", "rate", "flag"])
+    assert {tuple(r) for r in changes.type_drift(files, parsed).collect()} == {
+        (4, "rate", "double", 1, "bigint", 3), (4, "flag", "string", 3, "boolean", 2),
+        (6, "rate", "string", 4, "double", 1), (6, "flag", "boolean", 4, "string", None),
+        (5, "rate", "bigint", 6, "string", None),
+    }

@@ -65,3 +65,22 @@ def test_tables_are_disjoint_and_cover_listed_rows(spark, rows):
         assert all(r[1] == k for r in part)
         union += part
     assert sorted(union, key=repr) == sorted([r for r in rows if r[1] in keys], key=repr)
+
+
+def test_only_tables_whose_rows_changed_are_written_again(spark):
+    from pyspark.sql import functions as F
+
+    keys = ["USA", "India", "Japan", "Atlantis"]
+    rows = [(1, "USA", False), (2, "USA", None), (3, "India", True), (4, "Japan", True)]
+    store, tables = _split(spark, rows, keys)
+    df = spark.createDataFrame(rows, SCHEMA)
+    places = {k: store.location(t) for k, t in tables.items()}
+    assert fanout.changed_keys(df.orderBy(F.desc("id")).repartition(3), "country", keys, store) == []
+    swapped = df.withColumn("flag", F.when(F.col("id") == 1, None).when(F.col("id") == 2, False).otherwise(F.col("flag")))
+    repeated = df.union(df.where("id = 3")).where("id <> 4")
+    assert fanout.changed_keys(swapped, "country", keys, store) == ["USA"]
+    assert fanout.changed_keys(repeated, "country", keys, store) == ["India", "Japan"]
+    assert fanout.changed_keys(df.withColumn("more", F.lit(1)), "country", keys, store) == keys
+    fanout.split_tables(repeated, "country", ["India", "Japan"], store)
+    assert [store.location(tables[k]) == places[k] for k in keys] == [True, False, False, True]
+    assert (store.read(tables["India"]).count(), store.read(tables["Japan"]).count()) == (2, 0)

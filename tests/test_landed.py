@@ -232,3 +232,20 @@ def test_file_without_a_log_row_fails_instead_of_vanishing(spark, scratch):
     log = files_log(spark, {k: v for k, v in DELIMS.items() if k != 2})
     with pytest.raises(Exception, match="a delimiter is one character"):
         D.parse_landed(D.landed_lines(spark, root, log), log).data.collect()
+
+
+def test_a_quote_that_never_closes_is_found_where_it_opens(spark, scratch):
+    # Made-up files: file -> (content, line of the quote that never closes, or None).
+    files = {
+        1: ('a,b\n1,"x\ny"\n2,"z\n3,4\n\n5,6\n', 4),
+        2: ('a,b\n1,"x ""y""\n,\nz"\n2,it"s\n', None),
+        3: ('a,b\n1,"x\ny","z\n""w"\n', None),
+        4: ('a,b\n1,"x\ny","z\n""w""\n', 3),
+        5: ('﻿"a,b\n1,2\n', 1),
+        6: ('a,b\n1,"', 2),
+    }
+    root = land(scratch, {i: text for i, (text, _) in files.items()})
+    records = D.landed_lines(spark, root, files_log(spark, {i: "," for i in files}))
+    got = {r.file_id: (r.opens_at_line, r.lines_swallowed) for r in records.unclosed_quotes.collect()}
+    lines = {i: text.rstrip("\n").count("\n") + 1 + text.endswith("\n\n") for i, (text, _) in files.items()}
+    assert got == {i: (at, lines[i] - at) for i, (_, at) in files.items() if at}
