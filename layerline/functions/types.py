@@ -55,10 +55,11 @@ def fits(value: Column, type_name: str) -> Column:
 
 def type_mask(value: Column) -> Column:
     """Bit mask of the types the text ``value`` fits; NULL for a NULL value."""
-    mask = F.lit(0)
-    for name, bit in TYPE_ORDER:
-        mask = mask + F.when(fits(value, name), F.lit(bit)).otherwise(F.lit(0))
-    return F.when(value.isNotNull(), mask)
+    # Whole numbers are doubles too; no other text fits two types, so the first match decides.
+    mask = F.when(value.isNull(), F.lit(None).cast("int")).when(fits(value, "bigint"), F.lit(BIGINT | DOUBLE))
+    for name, bit in TYPE_ORDER[1:]:
+        mask = mask.when(fits(value, name), F.lit(bit))
+    return mask.otherwise(F.lit(0))
 
 
 def type_bit(type_name: Column) -> Column:

@@ -44,6 +44,10 @@ from layerline.session import fresh_folder
 # executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Largest table of file splits joined by broadcast, at about 200 bytes a row; a
+# million splits of 128 MiB hold 120 TB. Beyond it the join shuffles the text.
+SPLIT_BROADCAST_ROWS = 1_000_000
+
 # What the Arrow pass adds to each line. ``in`` and ``out`` tell whether the
 # line begins and ends inside a quoted field, ``starts`` counts the records
 # begun so far in the split; 0 and 1 stand for a split that begins outside or
@@ -241,7 +245,10 @@ class LandedRecords:
             return F.when(F.col("inside"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
 
         per_file = ["path", *keep, "delimiter"]
-        placed = stored.join(spark.read.parquet(split_folder), ["path", "block"]).select(
+        splits = spark.read.parquet(split_folder)
+        if splits.count() <= SPLIT_BROADCAST_ROWS:
+            splits = F.broadcast(splits)
+        placed = stored.join(splits, ["path", "block"]).select(
             *per_file,
             "file_size",
             (F.col("records_before") + entered("starts")).alias("record_ord"),
