@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.llm import byte_bpe, decontamination, line_dedup, quality_rules, simhash
-from layerline.llm.tables import kept, read
+from layerline.llm.tables import kept, other_columns_apart, read
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Later copies of repeated runs of lines are cut out of the texts; all documents stay."""
+    return _without_repeated_lines(docs)
+
+
+@other_columns_apart("doc_id", "text", "n_chars")
+def _without_repeated_lines(docs: DataFrame) -> DataFrame:
     rest = line_dedup.delete_repeated_lines(docs)
     n_chars = F.when(F.col("deleted").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType))
     return rest.withColumn("n_chars", n_chars).select(docs.columns)

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.llm.tables import kept, read
+from layerline.llm.tables import kept, other_columns_apart, read
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -90,7 +90,11 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_items(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
 
 
+@other_columns_apart("doc_id", "text")
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = kept(find_items(docs, items).select(F.col("doc_id").alias("_doc")).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_anti")
+    """The documents that hold no benchmark item. Each text is judged by itself, also under a repeated doc_id or none."""
+    text_id = F.xxhash64("text")
+    texts = docs.select(F.struct("doc_id", text_id.alias("text_id")).alias("doc_id"), "text")
+    found = find_items(texts, items).select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_id").alias("_text_id"))
+    found = kept(found.distinct(), "contaminated")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_id == F.col("_text_id")), "left_anti")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from layerline.llm.tables import kept, read
+from layerline.llm.tables import kept, other_columns_apart, read
 
 #: Characters that a repeated run must have; shorter ones, such as a lone "Yes.", repeat by chance.
 MIN_CHARS = 20
@@ -34,7 +34,9 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
     ``last_lines`` are the lines that these runs end with, ``run_lines`` is the first run's number of lines; each other has one more.
     """
-    lines = docs.select(*KEY, F.posexplode(F.split("text", "\n", -1)).alias("line", "content")).withColumn("chars", F.length(F.trim("content")))
+    lines = docs.select(*KEY, F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
+    lines = lines.withColumn("content", F.rtrim("content", F.lit("\r")))  # a carriage return ends a line too
+    lines = lines.withColumn("chars", F.length(F.trim("content")))
     lines = lines.where("chars > 0").select(*KEY, "line", "chars", F.xxhash64("content").alias("id"), F.hash("content").alias("id2"))
     lines = lines.repartition(*KEY).dropDuplicates([*KEY, "line"])  # rows that repeat a document count once
     in_order = Window.partitionBy(*KEY).orderBy("line")
@@ -68,8 +70,9 @@ def _double(suffixes: DataFrame, n: int) -> DataFrame:
     further = Window.partitionBy(*KEY).orderBy("place").rangeBetween(n, n)
     pairs = suffixes.withColumn("next", F.first("rank").over(further))
     within = Window.partitionBy("rank").orderBy(F.col("next").asc_nulls_first())
-    counts = pairs.groupBy("rank", "next").agg(F.count(F.lit(1)).alias("n"))
-    ranks = counts.withColumn("new", F.col("rank") + F.sum("n").over(within) - F.col("n")).where("n > 1 and next is not null").drop("n")
+    # Ranks only need to differ, so pairs that occur once go before the window: a common line has very many of them.
+    counts = pairs.where("next is not null").groupBy("rank", "next").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranks = counts.withColumn("new", F.col("rank") + F.sum("n").over(within) - F.col("n")).drop("n")
     return pairs.join(kept(ranks, "ranks"), ["rank", "next"]).drop("rank", "next").withColumnRenamed("new", "rank")
 
 
@@ -122,11 +125,13 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return _merged(found)
 
 
+@other_columns_apart("doc_id", "text", "deleted")
 def delete_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without the later copies of repeated runs of lines.
 
     All documents stay, a full copy with an empty text. Adds ``deleted``, the
-    runs taken out, null where there are none; other columns are as before.
+    runs taken out, null where there are none, in place of an earlier column
+    of this name; other columns are as before.
     """
     runs = repeated_runs(docs, min_chars).groupBy(*KEY).agg(F.collect_list(F.struct("line", "last_line")).alias("deleted"))
     runs = runs.withColumnsRenamed({"doc_id": "_id", "version": "_version"})

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from layerline.llm.blocks import text_blocks, with_columns
 from layerline.llm.components import connected_components
-from layerline.llm.tables import kept, read
+from layerline.llm.tables import kept, other_columns_apart, read
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -158,6 +158,7 @@ def document_near_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+@other_columns_apart("doc_id", "text")
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest doc_id, then the smallest hash of its text.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from layerline.session import fresh_folder
@@ -20,3 +23,21 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def other_columns_apart(*uses: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Decorates a step that passes rows of its first argument on: all columns but ``uses`` keep their names and values.
+
+    They go through the step under names that it cannot clash with.
+    """
+
+    def decorate(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(step)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            names = {c if c in uses else f"_column {i}": c for i, c in enumerate(docs.columns)}
+            out = step(docs.toDF(*names), *args, **kwargs)
+            return out.toDF(*[names.get(c, c) for c in out.columns])
+
+        return run
+
+    return decorate

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from layerline.llm.blocks import text_blocks
 from layerline.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, read_ranks
-from layerline.llm.tables import read
+from layerline.llm.tables import kept, read
 
 #: Lengths that one window task sums up; ranges of lengths are summed before them.
 RANGE = 4096
@@ -46,12 +46,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``total_docs``, ``total_tokens``, and ``truncated_tokens``: what is left
     of all tokens if this length is the limit. Null lengths are left out.
     """
-    counts = (
-        lengths.where(F.col("n_tokens").isNotNull())
-        .groupBy("n_tokens")
-        .agg(F.count(F.lit(1)).alias("docs"))
-        .withColumn("_range", F.floor(F.col("n_tokens") / RANGE))
-    )
+    counts = lengths.where(F.col("n_tokens").isNotNull()).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("docs"))
+    # One row per length, read several times; the corpus is encoded once.
+    counts = kept(counts, "lengths").withColumn("_range", F.floor(F.col("n_tokens") / RANGE))
     tokens = F.col("docs") * F.col("n_tokens")
     longer = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
     ranges = counts.groupBy("_range").agg(F.sum("docs").alias("_d"), F.sum(tokens).alias("_t"))
