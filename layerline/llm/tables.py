@@ -20,9 +20,14 @@ def kept(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage: later passes read the same rows, also after an executor
     is lost, and Spark knows the table's size when it plans joins with it.
     """
+    return kept_in(df, purpose)[0]
+
+
+def kept_in(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Like ``kept``, with the table's folder, to be removed once nothing reads the table any more."""
     path = fresh_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def other_columns_apart(*uses: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
