@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,36 @@ def test_rules_count_and_noise_is_rejected(spark):
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def sentences(rnd, n):
+    """``n`` made-up sentences of six to ten words, the first with a capital, the last with a full stop."""
+    words = [["".join(rnd.choices("aeiklmnorstu", k=rnd.randint(2, 8))) for _ in range(rnd.randint(6, 10))] for _ in range(n)]
+    return " ".join(" ".join(w).capitalize() + "." for w in words)
+
+
+def test_words_in_random_order_are_rejected(spark):
+    rnd = random.Random(12)
+    texts = [sentences(rnd, rnd.randint(10, 60)) for _ in range(440)]
+    mixed = [" ".join(rnd.sample(words, len(words))) for words in map(str.split, texts[400:])]
+    found = kept_by_rules(spark, [("xx", t) for t in texts[:400] + mixed])
+    assert len(found & set(range(400))) >= 396 and len(found - set(range(400))) <= 2
+
+
+def test_counts_equal_plain_python(spark):
+    rnd = random.Random(13)
+    parts = ["a", "b", "é", "中#", "$|", " ", " ", " ", "\n", "\n", "\t", "\r", "\x0b", "\u00a0", "a b a b a b a b a b"]
+    texts = ["".join(rnd.choices(parts, k=rnd.choice([0, 1, 3, 20, 80]))) for _ in range(300)] + [None]
+    docs = spark.createDataFrame([(i, "xx", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    for r in quality_rules.measure(docs, quality_rules.train(docs)).collect():
+        text = r["text"] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        times = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(8)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        expected = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == expected
+
+
 def kept_by_rules(spark, rows):
     docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
     return {r["doc_id"] for r in quality_rules.keep_good_documents(docs).collect()}
