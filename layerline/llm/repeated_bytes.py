@@ -1,10 +1,11 @@
 """Removes every byte that lies in a long string found more than once in a corpus.
 
-The strings are sorted into buckets, and buckets are refined by the bucket
-identifiers of later offsets: an identifier for 2n bytes is made of those for
-n bytes at the start and n bytes further on, so each level reuses the one
-before it. Sorting every position of the corpus would move many times its
-size, so three things keep the work near the repeats:
+The strings are sorted into buckets by a short gram, and a bucket is refined
+by sorting its members on the bucket pointers of a later offset: once pointers
+tell n bytes apart, those at the start and n bytes further on tell 2n apart.
+Each pass reads the pointers that the last one updated, and members left alone
+in their bucket are not sorted again. Sorting every position of the corpus
+would move many times its size, so three things keep the work near the repeats:
 
 - Every string of ``length`` bytes is filed under the smallest of its short
   grams, its anchor. Equal strings have equal anchors, and neighbouring
@@ -70,6 +71,33 @@ def _anchors(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version int, first int, strings int, gram long, stretch long")
 
 
+def repeated_positions(data: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """The positions whose next ``length`` bytes start at another position too; ``left`` holds the bytes from each to its text's end."""
+    gram, keys = 1, data.astype(np.uint64)
+    while 2 * gram <= min(8, length):
+        keys = (keys[:-gram] << np.uint64(8 * gram)) | keys[gram:]
+        gram *= 2
+    pointers, high = np.zeros(len(data), np.uint64), np.uint64(32)
+    members, depth = np.flatnonzero(left >= gram), gram
+    keys, old = keys[members], np.zeros(len(members), np.uint64)
+    while True:
+        order = np.argsort(keys)
+        members, keys, old = members[order], keys[order], old[order]
+        rank = np.arange(len(members))
+        first = np.diff(keys, prepend=~keys[:1]) != 0
+        bucket = np.maximum.accumulate(np.where(first, rank, 0))
+        parent = np.maximum.accumulate(np.where(np.diff(old, prepend=~old[:1]) != 0, rank, 0))
+        pointers[members] = old + (bucket - parent).astype(np.uint64)
+        members = members[~(first & np.append(first[1:], True))]
+        if depth == length or not len(members):
+            return np.sort(members)
+        step = min(depth, length - depth)
+        depth += step
+        members = members[left[members] >= depth]
+        old = pointers[members]
+        keys = (old << high) | pointers[members + step]
+
+
 def _strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of all strings in ``texts``: the text's number, the position in it and the identifier."""
     counts = np.array([len(t) - length + 1 for t in texts])
@@ -79,12 +107,12 @@ def _strings(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, n
     return owner, place, run_ids(np.frombuffer(b"".join(texts), np.uint8), length)[begins[owner] + place]
 
 
-def _stretch_batches(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[list[tuple[int, dict]]]:
-    """Stretches with the number of their bucket, as many whole buckets at a time as have ``limit`` bytes."""
+def _stretch_batches(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[list[dict]]:
+    """The stretches of as many whole buckets at a time as have ``limit`` bytes; no string occurs in two buckets."""
     some, size = [], 0
     for batch in batches:
-        for number, members in enumerate(batch.column("members").to_pylist()):
-            some += [(number, m) for m in members]
+        for members in batch.column("members").to_pylist():
+            some += members
             size += sum(len(m["text"]) for m in members)
             if size >= limit:
                 yield some
@@ -99,14 +127,16 @@ def _compared_in_tasks(stretches: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _stretch_batches(batches):
-            owner, place, ids = _strings([m["text"] for _, m in some], length)
-            bucket = np.array([number for number, _ in some], np.uint64)
-            _, which, times = np.unique(pair_ids(ids, bucket[owner]), return_inverse=True, return_counts=True)
-            once = np.array([m["copies"] == 1 for _, m in some])
-            found = np.flatnonzero(once[owner] & (times[which] > 1))
+            sizes = np.array([len(m["text"]) for m in some])
+            ends = np.cumsum(sizes)
+            owner = np.repeat(np.arange(len(some)), sizes)
+            place = np.arange(len(owner)) - (ends - sizes)[owner]
+            once = np.array([m["copies"] == 1 for m in some])
+            found = repeated_positions(np.frombuffer(b"".join(m["text"] for m in some), np.uint8), sizes[owner] - place, length)
+            found = found[once[owner[found]]]
             first = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (place[found] == 0))
             runs = zip(found[first].tolist(), np.diff(first, append=len(found)).tolist())
-            rows = [some[owner[i]][1] | {"at": int(place[i]), "strings": n} for i, n in runs]
+            rows = [some[owner[i]] | {"at": int(place[i]), "strings": n} for i, n in runs]
             spans = [{**r, "first": r["first"] + r["at"]} for r in rows]
             yield pa.RecordBatch.from_pylist(spans, schema)
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -42,6 +43,17 @@ def test_removes_exactly_the_repeated_strings(spark, texts, monkeypatch):
         assert found == expected
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 8, 9, 40, 200])
+def test_refined_buckets_hold_the_positions_of_equal_strings(texts, length):
+    data = [(t or "").encode() for t in texts[:70]]
+    left = np.concatenate([np.arange(len(t), 0, -1) for t in data])
+    whole = b"".join(data)
+    strings = {i: whole[i : i + length] for i in np.flatnonzero(left >= length).tolist()}
+    times = Counter(strings.values())
+    found = repeated_bytes.repeated_positions(np.frombuffer(whole, np.uint8), left, length)
+    assert found.tolist() == [i for i, string in strings.items() if times[string] > 1]
+
+
 def test_deletes_later_copies_of_line_runs(spark, texts):
     chars, seen, expected = 20, set(), {}
     for number, text in enumerate(texts):
