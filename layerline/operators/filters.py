@@ -62,6 +62,12 @@ def near_misses(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def respell(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Rows that belong to one of ``keys``, exactly or after folding, with ``column`` spelled as the key is."""
+    near = near_misses(df, column, keys).withColumn(column, F.col("matched_key")).drop("matched_key")
+    return df.where(F.col(column).isin(*keys)).unionByName(near)
+
+
 def fold_text(value: str) -> str:
     """Folded form of a configured key: NFC, stripped, lower case."""
     return unicodedata.normalize("NFC", value).strip().lower()

@@ -28,6 +28,8 @@ HEALTH_COLUMNS = [
 ]
 
 SPLIT_COLUMN = "country"
+# What tells one statistic from another.
+STATISTIC_COLUMNS = ["country", "year", "disease_name", "age_group", "gender"]
 FLAG_COLUMN = "availability_of_vaccines_treatment"
 # Columns of each reporting view, in order.
 REPORT_COLUMNS = ["year", "disease_name", "disease_category", "prevalence_rate", "incidence_rate"]

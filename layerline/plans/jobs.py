@@ -10,7 +10,8 @@ their values and casts, then writes staging with the requested write mode.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerline.functions import types as TY
-from layerline.operators import fanout
+from layerline.operators import fanout, filters
 from layerline.operators.tables import TableStore
 from layerline.plans import deliveries as D
 from layerline.plans import health as H
@@ -190,22 +191,39 @@ def append_all(spark: SparkSession, landing_root: str, files_log: D.FilesLog, st
     ``accepted`` and what is amiss (see ``deliveries.append_compatibility``).
     All accepted rows appear in the table at once.
     """
+    target = staging.read(STAGING_TABLE).schema
+    with judged_deliveries(spark, landing_root, files_log, target) as (parsed, verdicts):
+        staging.write(accepted_rows(parsed, verdicts, target), STAGING_TABLE, "append")
+    return verdicts
+
+
+@contextmanager
+def judged_deliveries(
+    spark: SparkSession, landing_root: str, files_log: D.FilesLog, target: T.StructType
+) -> Iterator[tuple[D.ParsedDeliveries, DataFrame]]:
+    """Every delivered file version, parsed, and the report of which fit a table typed ``target``.
+
+    The report stays; the parsed files are removed at the end of the ``with`` block.
+    """
     files = D.current_log(files_log)
     parsed = D.parse_landed(D.landed_lines(spark, landing_root, files), files, materialize=True)
-    target = staging.read(STAGING_TABLE).schema
     report_folder = fresh_folder(spark, "append-report")
     try:
-        D.append_compatibility(files, parsed, target).write.parquet(report_folder)
-        verdicts = spark.read.parquet(report_folder)
-        staging.write(accepted_rows(parsed, verdicts, target), STAGING_TABLE, "append")
+        verdicts = D.append_compatibility(files, parsed, target)
+        verdicts.join(files.select(F.col("file_id").cast("long"), "landed_at"), "file_id").write.parquet(report_folder)
+        yield parsed, spark.read.parquet(report_folder)
     finally:
         remove_own_folders(spark, parsed.folders)
-    return verdicts
 
 
-def accepted_rows(parsed: D.ParsedDeliveries, verdicts: DataFrame, target: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows of the accepted file versions with ``target``'s columns and types, after the columns to ``keep``."""
-    data = parsed.data.join(verdicts.where("accepted").select("file_id"), "file_id")
+def accepted_rows(
+    parsed: D.ParsedDeliveries, verdicts: DataFrame, target: T.StructType, keep: Sequence[Column] = ()
+) -> DataFrame:
+    """Rows of the accepted file versions with ``target``'s columns and types.
+
+    Before them come the columns to ``keep``, made of ``file_id``, ``landed_at`` and ``record_no``.
+    """
+    data = parsed.data.join(verdicts.where("accepted").select("file_id", "landed_at"), "file_id")
     typed = [TY.cast_text(delimited.by_name(data, f.name), f.dataType.simpleString()).alias(f.name) for f in target]
     return data.select(*keep, *typed)
 
@@ -230,6 +248,19 @@ def split_changed(layers: Layers, keys: Sequence[str], spec: ReportSpec | None =
     return {k: stem + "_table" for k, stem in fanout.key_names(keys).items()}, changed
 
 
+def split_cleaned(layers: Layers, keys: Sequence[str], spec: ReportSpec | None = None) -> dict[str, str]:
+    """One transform table per key from cleaned rows.
+
+    Rows that miss a key only through case, outer white space or Unicode form
+    go to its table, spelled as the key; of rows that are then equal in all
+    columns, one stays.
+    """
+    spec = spec or ReportSpec()
+    fanout.key_names(keys)
+    rows = filters.respell(layers.staging.read(STAGING_TABLE), spec.split_column, keys).dropDuplicates()
+    return fanout.split_tables(rows, spec.split_column, keys, layers.transform)
+
+
 def load_and_split(
     spark: SparkSession,
     landing_root: str,

@@ -175,6 +175,11 @@ def gated_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decisions.select("run_id", "outcome", "found_at", "file_id")
 
 
+def missed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose current content never reached staging, and why, to load or send again."""
+    return runs.missed_objects(H.table(spark, tables_dir, "load_runs"), H.table(spark, tables_dir, "delivered_files"))
+
+
 # SQL (DuckDB dialect) stating what each query above returns, over the tables
 # registered under their own names.
 SELECT_ALL_SQL = "SELECT * FROM health_records"
@@ -295,3 +300,22 @@ SELECT f.run_id,
        f.found_at, c.file_id
 FROM found f LEFT JOIN chosen c USING (run_id)
 """
+
+MISSED_DELIVERIES_SQL = f"""
+WITH loaded AS (SELECT DISTINCT file_id FROM ({GATED_RUN_OUTCOMES_SQL}) WHERE outcome = 'loaded'
+), ranked AS (
+  SELECT f.*, f.file_id IN (SELECT file_id FROM loaded) AS loaded,
+         row_number() OVER (PARTITION BY bucket, object_name ORDER BY generation DESC, landed_at DESC, file_id DESC) AS age
+  FROM delivered_files f
+), last AS (
+  SELECT bucket, object_name, arg_min(file_id, age) AS file_id FROM ranked WHERE loaded GROUP BY ALL
+)
+SELECT r.bucket, r.object_name, r.file_id, r.landed_at, r.size_bytes,
+       CASE WHEN r.size_bytes = 0 THEN 'empty'
+            WHEN (r.bucket, r.object_name) NOT IN (SELECT (bucket, object_name) FROM load_runs) THEN 'never_run'
+            WHEN l.file_id IS NOT NULL THEN 'outdated'
+            ELSE 'not_loaded' END AS reason,
+       l.file_id AS loaded_file_id
+FROM ranked r LEFT JOIN last l USING (bucket, object_name)
+WHERE r.age = 1 AND NOT r.loaded
+"""

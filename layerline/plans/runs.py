@@ -110,3 +110,33 @@ def arrival_decisions(
         .otherwise(F.lit("loaded"))
     )
     return out.withColumn("outcome", outcome).drop("first_landed", "size_bytes")
+
+
+def missed_objects(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Objects whose current version no run has loaded, and the reason.
+
+    ``reason`` is 'empty' (the version has no content), 'never_run' (no run
+    names the object), 'outdated' (runs loaded only earlier versions, the
+    newest of them in ``loaded_file_id``) or 'not_loaded' (all its runs looked
+    too early or failed). One aggregate per object over the delivery log.
+    """
+    obj = ["bucket", "object_name"]
+    loaded = arrival_decisions(runs, files).where("outcome = 'loaded'").select("file_id").distinct()
+    version = F.struct("generation", "landed_at", "file_id", "size_bytes")
+    newest = (
+        files.join(loaded.withColumn("loaded", F.lit(True)), "file_id", "left")
+        .groupBy(*obj)
+        .agg(F.max(version).alias("current"), F.max(F.when(F.col("loaded"), version)).alias("last"))
+        .where(~F.col("current.file_id").eqNullSafe(F.col("last.file_id")))
+    )
+    named = runs.select(*obj).distinct().withColumn("named", F.lit(True))
+    reason = (
+        F.when(F.col("current.size_bytes") == 0, "empty")
+        .when(F.col("named").isNull(), "never_run")
+        .when(F.col("last").isNotNull(), "outdated")
+        .otherwise("not_loaded")
+    )
+    return newest.join(named, obj, "left").select(
+        *obj, "current.file_id", "current.landed_at", "current.size_bytes", reason.alias("reason"),
+        F.col("last.file_id").alias("loaded_file_id"),
+    )

@@ -20,6 +20,7 @@ CASES = [
     (q.split_table_names, q.SPLIT_TABLE_NAMES_SQL),
     (q.current_object_versions, q.CURRENT_OBJECT_VERSIONS_SQL),
     (q.gated_run_outcomes, q.GATED_RUN_OUTCOMES_SQL),
+    (q.missed_deliveries, q.MISSED_DELIVERIES_SQL),
 ]
 
 
