@@ -1,12 +1,14 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Examples are indexed by term. Each term's posting list is cut into blocks of
-neighbouring examples that store the block's largest weight, which bounds the
-cosine that any of its examples can reach. A search visits blocks by falling
-bound and ends when no block can improve the k nearest found, so the result
-is exact. Nearer examples have more weight in the vote, and a logistic curve,
-fitted to votes for examples that did not take part themselves, turns votes
-into probabilities.
+Every word and word stem of the examples is a term. A term's TF-IDF weight is
+multiplied by its information gain about the labels, so chance words of an
+example count for little beside telling ones. Each term has a posting list,
+cut into blocks of neighbouring examples that store the block's largest
+weight; these bound the cosine that any example of a block can reach. A search
+visits blocks by falling bound and ends when no block can improve the k
+nearest found, so the result is exact. Nearer examples have more weight in
+the vote, and a logistic curve, fitted to the votes that examples get from the
+others, turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -14,25 +16,26 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerline.llm.blocks import text_blocks, with_columns
 from layerline.llm.tables import kept, read
 
-#: Labelled documents that the index is fitted on at most, by the order of a hash of their doc_id.
-MAX_EXAMPLES = 10_000
-#: Terms of the index at most: those that are commoner in toxic examples by the largest z-scores.
-MAX_TERMS = 500
-#: The least z-score, and the least share of toxic examples with the term, which keeps out the chance words of a few copies.
-MIN_Z, MIN_SHARE = 5.0, 0.02
+#: Labelled documents that the index is fitted on at most, by the order of a hash of their doc_id,
+#: and the bytes that their texts have together at most. Both bound the index, which every task reads.
+MAX_EXAMPLES, MAX_EXAMPLE_BYTES = 4_000, 64 << 20
 NEIGHBOURS = 15
 BLOCK_EXAMPLES = 32
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
+#: Numbers of distinct terms, and how often a text has each.
+TermCounts = tuple[np.ndarray, np.ndarray]
 
 
 def terms(word: str) -> tuple[str, ...]:
@@ -45,48 +48,77 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class BlockMaxIndex:
-    """Examples as unit vectors over a fixed vocabulary, with posting blocks and their largest weights."""
-
-    def __init__(self, vocabulary: dict[str, int], idf: np.ndarray, vectors: list[dict[int, int]], labels: np.ndarray):
-        self.vocabulary, self.idf, self.labels = vocabulary, idf, labels
-        blocks = -(-max(1, len(vectors)) // BLOCK_EXAMPLES)
-        self.weights = np.zeros((len(idf), blocks * BLOCK_EXAMPLES), np.float32)
-        for example, counts in enumerate(vectors):
-            if counts:
-                at, values = self.unit(counts)
-                self.weights[at, example] = values
-        self.largest = self.weights.reshape(len(idf), blocks, BLOCK_EXAMPLES).max(axis=2)
-
-    def unit(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.fromiter(counts, np.int64, len(counts))
-        values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[at]
-        return at, values / np.sqrt((values**2).sum())
-
-    def nearest(self, counts: dict[int, int], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    """Examples as unit vectors in posting lists by term, with the largest weight of each block of examples.
+
+    ``vectors`` holds each example's terms and their counts, ``weights`` each
+    term's factor. Examples of one label and of like length are neighbours, which
+    keeps the bounds close.
+    """
+
+    def __init__(self, weights: np.ndarray, vectors: list[TermCounts], labels: np.ndarray):
+        self.weights, self.labels = weights, labels
+        self.order = np.lexsort(([len(v[0]) for v in vectors], labels)) if vectors else np.empty(0, np.int64)
+        units = [self.unit(vectors[i]) for i in self.order]
+        at = np.concatenate([u[0] for u in units]) if units else np.empty(0, np.int64)
+        values = np.concatenate([u[1] for u in units]) if units else np.empty(0)
+        place = np.repeat(np.arange(len(units)), [len(u[0]) for u in units])
+        by_term = np.argsort(at, kind="stable")
+        at, self.places, self.values = at[by_term], place[by_term].astype(np.int32), values[by_term].astype(np.float32)
+        # A cell is a term's part of one block.
+        self.blocks = -(-len(units) // BLOCK_EXAMPLES)
+        cells = at * max(1, self.blocks) + self.places // BLOCK_EXAMPLES
+        self.cell_starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        self.cell_sizes = np.diff(self.cell_starts, append=len(cells))
+        self.cell_blocks = self.places[self.cell_starts] // BLOCK_EXAMPLES
+        self.cell_largest = np.maximum.reduceat(self.values, self.cell_starts) if len(cells) else self.values
+        self.term_cells = np.searchsorted(at[self.cell_starts], np.arange(len(weights) + 1))
+
+    def unit(self, counts: TermCounts) -> tuple[np.ndarray, np.ndarray]:
+        at, times = counts
+        values = (1 + np.log(times)) * self.weights[at]
+        return at, values / max(np.sqrt((values**2).sum()), 1e-300)
+
+    def nearest(self, counts: TermCounts, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine above zero, the first ones among equals, and their cosines."""
-        at, values = self.unit(counts)
-        bounds = values @ self.largest[at]
-        order = np.argsort(-bounds, kind="stable")
         ids, cosines = np.empty(0, np.int64), np.empty(0)
-        for start in range(0, len(order), 8):
-            some = order[start : start + 8]
-            if bounds[some[0]] <= 0 or len(ids) == k and bounds[some[0]] < cosines[-1] - 1e-6:
-                break
-            members = (some[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).ravel()
-            found = values @ self.weights[at][:, members]
-            new = (found > 0) & (members != without)
-            ids, cosines = np.concatenate((ids, members[new])), np.concatenate((cosines, found[new]))
+        if not len(counts[0]) or not self.blocks:
+            return ids, cosines
+        at, values = self.unit(counts)
+        first, sizes = self.term_cells[at], self.term_cells[at + 1] - self.term_cells[at]
+        cells, values = _ranges(first, sizes), np.repeat(values, sizes)
+        bounds = np.bincount(self.cell_blocks[cells], values * self.cell_largest[cells], self.blocks)
+        order, start, size = np.argsort(-bounds, kind="stable"), 0, 4
+        while start < len(order) and bounds[order[start]] > 0 and (len(ids) < k or bounds[order[start]] > cosines[-1] - 2e-6):
+            visited = np.zeros(self.blocks, bool)
+            visited[order[start : start + size]] = True
+            chosen = visited[self.cell_blocks[cells]]
+            some, lengths = cells[chosen], self.cell_sizes[cells[chosen]]
+            postings = _ranges(self.cell_starts[some], lengths)
+            found = np.bincount(self.places[postings], np.repeat(values[chosen], lengths) * self.values[postings], len(self.order))
+            places = np.flatnonzero(found)
+            new = self.order[places]
+            ids, cosines = np.concatenate((ids, new[new != without])), np.concatenate((cosines, found[places][new != without]))
             best = np.lexsort((ids, -np.round(cosines, 6)))[:k]
             ids, cosines = ids[best], cosines[best]
+            start, size = start + size, size * 3
         return ids, cosines
 
 
-def _votes(index: BlockMaxIndex, counts: dict[int, int], without: int = -1) -> tuple[float, np.ndarray]:
-    """The toxic share of the nearest examples, the nearer with more weight, and who they are."""
-    ids, cosines = index.nearest(counts, NEIGHBOURS, without)
-    weights = 1 / (1.05 - np.minimum(cosines, 1))
-    return (float((weights * index.labels[ids]).sum() / weights.sum()) if len(ids) else 0.0), ids
+def information_gain(toxic_with: np.ndarray, having: np.ndarray, toxic: int, examples: int) -> np.ndarray:
+    """What each term's presence tells about the label, in nats an example, from the counts of examples."""
+
+    def entropy(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        shares = [np.clip(x / np.maximum(whole, 1), 1e-300, 1) for x in (part, whole - part)]
+        return -whole * sum(p * np.log(p) for p in shares)
+
+    apart = entropy(toxic_with, having) + entropy(toxic - toxic_with, examples - having)
+    return np.maximum(entropy(np.float64(toxic), np.float64(examples)) - apart, 0) / max(1, examples)
 
 
 def _logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -98,26 +130,6 @@ def _logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-class ToxicityModel:
-    """The index, the curve from votes to scores, and the score of texts without any of its terms."""
-
-    def __init__(self, vocabulary: list[str], idf: np.ndarray, ids: list, vectors: list[dict[int, int]], labels: np.ndarray):
-        plain = np.array([not v for v in vectors], bool)
-        self.plain_score = float((labels[plain].sum() + 0.5) / (plain.sum() + 1))
-        vectors = [v for v in vectors if v]
-        self.ids = [i for i, p in zip(ids, plain) if not p]
-        self.index = BlockMaxIndex({t: i for i, t in enumerate(vocabulary)}, idf, vectors, labels[~plain])
-        left_out = np.array([_votes(self.index, v, i)[0] for i, v in enumerate(vectors)])
-        self.slope, self.intercept = _logistic(left_out, labels[~plain]) if vectors else (0.0, 0.0)
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list]:
-        """The score of a text by its term counts, and the examples that speak for it."""
-        if not counts:
-            return self.plain_score, []
-        vote, ids = _votes(self.index, counts)
-        return 1 / (1 + float(np.exp(-self.slope * vote - self.intercept))), [self.ids[i] for i in ids]
-
-
 class TermCounter(dict):
     """Counts a vocabulary's terms in texts; as a dict, remembers which terms a word has."""
 
@@ -126,16 +138,46 @@ class TermCounter(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > 1 << 20:
+        if len(self) > 1 << 18:
             self.clear()
         self[word] = found = tuple(self.vocabulary[t] for t in terms(word) if t in self.vocabulary)
         return found
 
-    def count(self, text: str) -> dict[int, int]:
-        return Counter(t for found in filter(None, map(self.__getitem__, WORD.findall(text.lower()))) for t in found)
+    def count(self, text: str) -> TermCounts:
+        counts: dict[int, int] = {}
+        for word, n in Counter(WORD.findall(text.lower())).items():
+            for t in self[word]:
+                counts[t] = counts.get(t, 0) + n
+        return np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts))
+
+
+class Neighbours(NamedTuple):
+    """The labelled examples: their terms, the index over them, and their doc_ids in its order."""
+
+    vocabulary: dict[str, int]
+    index: BlockMaxIndex
+    ids: list
+
+    def vote(self, counts: TermCounts, without: int = -1) -> tuple[float, list]:
+        """The toxic share of the nearest examples, the nearer with more weight, and who they are.
+
+        A text without any known term has no neighbours and a vote of 0.
+        """
+        near, cosines = self.index.nearest(counts, NEIGHBOURS, without)
+        weights = 1 / (1.05 - np.minimum(cosines, 1))
+        share = float((weights * self.index.labels[near]).sum() / weights.sum()) if len(near) else 0.0
+        return share, [self.ids[i] for i in near]
+
+
+class ToxicityModel(NamedTuple):
+    """The examples, shared with all tasks, and the curve from votes to scores."""
 
+    neighbours: Broadcast
+    slope: float
+    intercept: float
 
-def _document_terms(examples: DataFrame) -> DataFrame:
+
+def _example_terms(examples: DataFrame) -> DataFrame:
     """(``toxic``, ``term``) once for every term of every example."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,59 +189,86 @@ def _document_terms(examples: DataFrame) -> DataFrame:
     return examples.select("toxic", "text").mapInArrow(run, "toxic long, term string")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the labelled documents to learn from, equal texts once."""
+    labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = labels.orderBy(*by_hash).limit(max_examples)
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_examples rows
+    examples = kept(examples.dropDuplicates(["doc_id"]).dropDuplicates(["text", "toxic"]), "examples")
+    # One row per example, at most max_examples, goes through the window.
+    sizes = examples.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    so_far = sizes.select("doc_id", F.sum("size").over(Window.orderBy(*by_hash)).alias("so_far"))
+    return examples.join(F.broadcast(so_far.where(F.col("so_far") <= max_bytes).select("doc_id")), "doc_id")
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_EXAMPLE_BYTES) -> ToxicityModel:
     """Fits the model on ``labels`` (``doc_id``, ``toxic`` 0 or 1) of at most ``max_examples`` documents.
 
     Rows without a label or doc_id are left out; of repeated ones the higher
-    label counts. Equal texts are one example.
+    label counts. Equal texts are one example. Without any label every score
+    is 0.5.
     """
-    labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_examples rows
-    examples = kept(examples.dropDuplicates(["doc_id"]).dropDuplicates(["text", "toxic"]), "examples")
-    sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    toxic, clean = max(1, sizes.get(1, 0)), max(1, sizes.get(0, 0))
-
-    in_toxic, in_clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    share = F.col("n") / F.lit(toxic + clean)
-    z = (F.col("t") / toxic - F.col("c") / clean) / F.sqrt(share * (1 - share) * F.lit(1 / toxic + 1 / clean) + 1e-12)
-    found = _document_terms(examples).groupBy("term").agg(in_toxic.alias("t"), in_clean.alias("c"), F.count(F.lit(1)).alias("n"))
-    best = found.withColumn("z", z).where((F.col("z") >= MIN_Z) & (F.col("t") >= MIN_SHARE * toxic)).orderBy(F.desc("z"), "term").limit(MAX_TERMS).collect()
-    vocabulary = [r["term"] for r in best]
-    idf = np.log((1 + toxic + clean) / (1 + np.array([r["n"] for r in best], float))) + 1
-    numbers = {t: i for i, t in enumerate(vocabulary)}
+    examples = _examples(docs, labels, max_examples, max_bytes)
+    found = _example_terms(examples).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).orderBy("term").toArrow()
+    numbers = {t: i for i, t in enumerate(found.column("term").to_pylist())}
+    shared_numbers = docs.sparkSession.sparkContext.broadcast(numbers)
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TermCounter(numbers)
+        counter = TermCounter(shared_numbers.value)
         for block in text_blocks(batches):
-            counts = pa.array([list(counter.count(text.decode()).items()) for text in block.texts()], pa.map_(pa.int32(), pa.int32()))
-            yield with_columns(block.rows, {"counts": counts})
+            counts = [counter.count(text.decode()) for text in block.texts()]
+            columns = {name: pa.array([c[i] for c in counts], pa.list_(pa.int64())) for i, name in enumerate(("terms", "times"))}
+            yield with_columns(block.rows, columns)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = examples.mapInArrow(vectors, f"doc_id {id_type}, toxic long, counts map<int,int>").orderBy("doc_id").collect()
-    return ToxicityModel(vocabulary, idf, [r["doc_id"] for r in rows], [r["counts"] for r in rows], np.array([r["toxic"] for r in rows], float))
-
-
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``evidence`` (doc_ids of the nearest examples) in place of the text.
-
-    Whole texts are scored; null and empty ones get the score of texts
-    without any known term, and no evidence.
+    schema = f"doc_id {id_type}, toxic long, terms array<long>, times array<long>"
+    rows = examples.select("doc_id", "toxic", "text").mapInArrow(vectors, schema).orderBy("doc_id").toArrow()
+    counts = [(t.values.to_numpy(), n.values.to_numpy()) for t, n in zip(rows.column("terms"), rows.column("times"))]
+    labels_of, having = rows.column("toxic").to_numpy().astype(float), found.column("n").to_numpy()
+    gain = information_gain(found.column("toxic").to_numpy(), having, int(labels_of.sum()), len(counts))
+    # The small part makes every term count, also where the labels do not differ.
+    weights = (np.log((1 + len(counts)) / (1 + having)) + 1) * (gain + 1e-12)
+    neighbours = Neighbours(numbers, BlockMaxIndex(weights, counts, labels_of), rows.column("doc_id").to_pylist())
+    model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(neighbours), 0.0, 0.0)
+    if not counts:
+        return model
+    votes = _votes(examples, model, leave_out=True).select("toxic", "score").orderBy("score", "toxic").toArrow()
+    slope, intercept = _logistic(votes.column("score").to_numpy(), votes.column("toxic").to_numpy())
+    return model._replace(slope=slope, intercept=intercept)
+
+
+def _votes(docs: DataFrame, model: ToxicityModel, leave_out: bool = False) -> DataFrame:
+    """``docs`` with each text's vote as ``score``, and ``evidence``, in place of the text.
+
+    With ``leave_out`` the rows are examples, which have no vote on themselves.
     """
-    docs = docs.drop("score", "evidence")
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # MAX_TERMS * MAX_EXAMPLES floats at most
+    shared = model.neighbours
     schema = docs.drop("text").withColumn("score", F.lit(0.0)).withColumn("evidence", F.array("doc_id")).schema
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TermCounter(shared.value.index.vocabulary)
+        neighbours = shared.value
+        counter = TermCounter(neighbours.vocabulary)
+        places = {doc_id: i for i, doc_id in enumerate(neighbours.ids)} if leave_out else {}
         for block in text_blocks(batches):
-            scores, evidence = zip(*(shared.value.score(counter.count(text.decode())) for text in block.texts()))
+            own = [places.get(i, -1) for i in block.rows.column("doc_id").to_pylist()]
+            votes, evidence = zip(*(neighbours.vote(counter.count(text.decode()), i) for text, i in zip(block.texts(), own)))
             kind = block.rows.schema.field("doc_id").type
-            yield with_columns(block.rows, {"score": pa.array(scores, pa.float64()), "evidence": pa.array(evidence, pa.list_(kind))})
+            yield with_columns(block.rows, {"score": pa.array(votes, pa.float64()), "evidence": pa.array(evidence, pa.list_(kind))})
 
     return docs.mapInArrow(run, schema)
 
 
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with ``score`` (0 to 1) and ``evidence`` (doc_ids of the nearest examples) in place of the text.
+
+    Whole texts are scored; null and empty ones, and those without any known
+    term, get the score of a text that no toxic example is near, and no evidence.
+    """
+    votes = _votes(docs.drop("score", "evidence"), model)
+    return votes.withColumn("score", 1 / (1 + F.exp(-model.slope * F.col("score") - model.intercept)))
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents that are not held out."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")

@@ -182,13 +182,35 @@ def test_toxic_documents_are_found_by_their_words(spark):
 
 
 def test_index_search_equals_comparing_all_examples():
-    rnd = np.random.default_rng(2)
-    vectors = [{int(t): int(rnd.integers(1, 5)) for t in rnd.choice(40, rnd.integers(1, 6), replace=False)} for _ in range(500)]
-    index = toxicity.BlockMaxIndex({}, rnd.random(40) + 0.5, vectors, np.zeros(500))
-    for query in vectors[:60]:
-        at, values = index.unit(query)
-        cosines = np.sort((values @ index.weights[at])[:500])[::-1][:15]
-        assert np.allclose(index.nearest(query, 15)[1], cosines[cosines > 0], atol=1e-5)
+    rng = np.random.default_rng(2)
+    weights, labels = rng.random(40) ** 4 + 1e-9, rng.integers(0, 2, 500)
+    vectors = [(rng.choice(40, n, replace=False), rng.integers(1, 5, n)) for n in rng.integers(0, 12, 500)]
+    dense = np.zeros((500, 40))
+    for row, (at, times) in zip(dense, vectors):
+        row[at] = (1 + np.log(times)) * weights[at]
+    dense /= np.maximum(np.sqrt((dense**2).sum(axis=1, keepdims=True)), 1e-300)
+    index = toxicity.BlockMaxIndex(weights, vectors, labels)
+    for i in range(150):
+        cosines = dense @ dense[i]
+        cosines[i] = 0
+        ids, found = index.nearest(vectors[i], 15, without=i)
+        best = np.sort(cosines)[::-1][:15]
+        assert np.allclose(found, best[best > 0], atol=1e-5) and np.allclose(cosines[ids], found, atol=1e-5)
+        assert i not in ids and len(set(ids)) == len(ids)
+
+
+def test_information_gain_is_the_fall_in_entropy():
+    rnd = random.Random(5)
+    examples = [(rnd.random() < 0.3, rnd.random() < 0.4) for _ in range(200)]
+
+    def entropy(labels):
+        shares = [n / len(labels) for n in Counter(labels).values()]
+        return -sum(p * math.log(p) for p in shares)
+
+    parts = [[toxic for toxic, has in examples if has is side] for side in (True, False)]
+    want = entropy([toxic for toxic, _ in examples]) - sum(len(p) / 200 * entropy(p) for p in parts)
+    got = toxicity.information_gain(np.array([sum(parts[0])]), np.array([len(parts[0])]), sum(t for t, _ in examples), 200)
+    assert got[0] == pytest.approx(want)
 
 
 def test_held_out_rows_follow_the_checksum(spark):
