@@ -31,7 +31,9 @@ from layerline.llm.tables import kept, read
 #: and the bytes that their texts have together at most. Both bound the index, which every task reads.
 MAX_EXAMPLES, MAX_EXAMPLE_BYTES = 4_000, 64 << 20
 NEIGHBOURS = 15
-BLOCK_EXAMPLES = 32
+BLOCK_EXAMPLES = 128
+#: Terms that at least this share of the examples has keep their posting lists as rows of a matrix.
+COMMON_SHARE = 1 / 8
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 #: Numbers of distinct terms, and how often a text has each.
@@ -58,7 +60,9 @@ class BlockMaxIndex:
 
     ``vectors`` holds each example's terms and their counts, ``weights`` each
     term's factor. Examples of one label and of like length are neighbours, which
-    keeps the bounds close.
+    keeps the bounds close. The lists of common terms are full rows, a weight
+    for every example: one product with them is quicker than opening them, and
+    gives their part of each cosine in place of a bound.
     """
 
     def __init__(self, weights: np.ndarray, vectors: list[TermCounts], labels: np.ndarray):
@@ -68,10 +72,16 @@ class BlockMaxIndex:
         at = np.concatenate([u[0] for u in units]) if units else np.empty(0, np.int64)
         values = np.concatenate([u[1] for u in units]) if units else np.empty(0)
         place = np.repeat(np.arange(len(units)), [len(u[0]) for u in units])
+        self.blocks = -(-len(units) // BLOCK_EXAMPLES)
+        common = np.bincount(at, minlength=len(weights)) >= max(1, COMMON_SHARE * len(units))
+        self.rows = np.where(common, np.cumsum(common) - 1, -1)
+        self.common = np.zeros((common.sum(), self.blocks * BLOCK_EXAMPLES), np.float32)
+        full = common[at]
+        self.common[self.rows[at[full]], place[full]] = values[full]
+        at, place, values = at[~full], place[~full], values[~full]
         by_term = np.argsort(at, kind="stable")
         at, self.places, self.values = at[by_term], place[by_term].astype(np.int32), values[by_term].astype(np.float32)
         # A cell is a term's part of one block.
-        self.blocks = -(-len(units) // BLOCK_EXAMPLES)
         cells = at * max(1, self.blocks) + self.places // BLOCK_EXAMPLES
         self.cell_starts = np.flatnonzero(np.diff(cells, prepend=-1))
         self.cell_sizes = np.diff(self.cell_starts, append=len(cells))
@@ -90,23 +100,32 @@ class BlockMaxIndex:
         if not len(counts[0]) or not self.blocks:
             return ids, cosines
         at, values = self.unit(counts)
+        rows = self.rows[at]
+        full = np.zeros(len(self.common), np.float32)
+        full[rows[rows >= 0]] = values[rows >= 0]
+        part = full @ self.common
+        at, values = at[rows < 0], values[rows < 0]
         first, sizes = self.term_cells[at], self.term_cells[at + 1] - self.term_cells[at]
         cells, values = _ranges(first, sizes), np.repeat(values, sizes)
-        bounds = np.bincount(self.cell_blocks[cells], values * self.cell_largest[cells], self.blocks)
-        order, start, size = np.argsort(-bounds, kind="stable"), 0, 4
+        bounds = part.reshape(self.blocks, BLOCK_EXAMPLES).max(axis=1) + np.bincount(
+            self.cell_blocks[cells], values * self.cell_largest[cells], self.blocks
+        )
+        order, start, size = np.argsort(-bounds, kind="stable"), 0, 2
         while start < len(order) and bounds[order[start]] > 0 and (len(ids) < k or bounds[order[start]] > cosines[-1] - 2e-6):
             visited = np.zeros(self.blocks, bool)
             visited[order[start : start + size]] = True
             chosen = visited[self.cell_blocks[cells]]
             some, lengths = cells[chosen], self.cell_sizes[cells[chosen]]
             postings = _ranges(self.cell_starts[some], lengths)
-            found = np.bincount(self.places[postings], np.repeat(values[chosen], lengths) * self.values[postings], len(self.order))
-            places = np.flatnonzero(found)
+            found = part + np.bincount(self.places[postings], np.repeat(values[chosen], lengths) * self.values[postings], len(part))
+            places = np.flatnonzero(np.repeat(visited, BLOCK_EXAMPLES) & (found > 0))
+            if len(ids) == k:
+                places = places[found[places] > cosines[-1] - 2e-6]
             new = self.order[places]
             ids, cosines = np.concatenate((ids, new[new != without])), np.concatenate((cosines, found[places][new != without]))
             best = np.lexsort((ids, -np.round(cosines, 6)))[:k]
             ids, cosines = ids[best], cosines[best]
-            start, size = start + size, size * 3
+            start, size = start + size, size * 8
         return ids, cosines
 
 

@@ -181,15 +181,18 @@ def test_toxic_documents_are_found_by_their_words(spark):
     assert toxicity.score(docs, toxicity.fit(docs, labels.limit(0))).where("score between 0 and 1").count() == docs.count()
 
 
-def test_index_search_equals_comparing_all_examples():
+def test_index_search_equals_comparing_all_examples(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_EXAMPLES", 16)
     rng = np.random.default_rng(2)
-    weights, labels = rng.random(40) ** 4 + 1e-9, rng.integers(0, 2, 500)
-    vectors = [(rng.choice(40, n, replace=False), rng.integers(1, 5, n)) for n in rng.integers(0, 12, 500)]
-    dense = np.zeros((500, 40))
+    weights, labels = rng.random(300) ** 4 + 1e-9, rng.integers(0, 2, 500)
+    often = 1 / np.arange(1, 301)  # some terms are common, most are rare
+    vectors = [(rng.choice(300, n, replace=False, p=often / often.sum()), rng.integers(1, 5, n)) for n in rng.integers(0, 12, 500)]
+    dense = np.zeros((500, 300))
     for row, (at, times) in zip(dense, vectors):
         row[at] = (1 + np.log(times)) * weights[at]
     dense /= np.maximum(np.sqrt((dense**2).sum(axis=1, keepdims=True)), 1e-300)
     index = toxicity.BlockMaxIndex(weights, vectors, labels)
+    assert 0 < len(index.common) < 100
     for i in range(150):
         cosines = dense @ dense[i]
         cosines[i] = 0
