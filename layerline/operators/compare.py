@@ -29,6 +29,9 @@ def restated(df: DataFrame, key: str, flag: str) -> DataFrame:
     Columns: the key; ``table_rows``, copies included; ``versions``, distinct
     rows; ``differing_columns`` in table order; and ``flag_disagrees``, true
     if the boolean ``flag`` is both true and false.
+
+    The rows are dealt out by key once. Counting versions would otherwise
+    shuffle the states of all columns twice, which are larger than the rows.
     """
     rows = F.count(F.lit(1))
 
@@ -39,7 +42,8 @@ def restated(df: DataFrame, key: str, flag: str) -> DataFrame:
 
     differing = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in df.columns]))
     return (
-        df.groupBy(quoted(key).alias(key))
+        df.repartition(quoted(key))
+        .groupBy(quoted(key).alias(key))
         .agg(
             rows.alias("table_rows"),
             F.count_distinct(row_hash([quoted(c) for c in df.columns])).alias("versions"),
