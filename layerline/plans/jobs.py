@@ -124,22 +124,23 @@ def column_names(parsed: D.ParsedDeliveries, as_in_header: bool = False) -> dict
 
 def text_rows(parsed: D.ParsedDeliveries, as_in_header: bool = False) -> DataFrame:
     """The files' rows as text, columns in header order."""
-    return parsed.data.select(*[delimited.by_name(parsed.data, n).alias(t) for n, t in column_names(parsed, as_in_header).items()])
+    return parsed.data.select(*_cast_each("fields", {name: "string" for name in column_names(parsed, as_in_header).values()}))
 
 
 def typed_rows(parsed: D.ParsedDeliveries, as_in_header: bool = False) -> DataFrame:
-    """The files' rows, each column with the type that all its values fit, in header order."""
+    """The files' rows, each column with the type that all its values fit, in header order.
+
+    As all files have one header, a column is the same field in each.
+    """
     names = column_names(parsed, as_in_header)
-    masks = delimited.column_masks(parsed.data, [])
-    inferred = {
-        r.column_name: r.inferred_type
-        for r in masks.select(
-            "column_name", TY.type_from_mask(F.col("mask"), F.col("non_null")).alias("inferred_type")
-        ).collect()
-    }
-    return parsed.data.select(
-        *[TY.cast_text(delimited.by_name(parsed.data, n), inferred.get(n, "string")).alias(t) for n, t in names.items()]
-    )
+    found = delimited.value_masks(parsed.data, []).select("pos", TY.type_from_mask(F.col("mask"), F.col("non_null")).alias("type"))
+    inferred = {r.pos: r.type for r in found.collect()}  # one row a column
+    return parsed.data.select(*_cast_each("fields", {name: inferred.get(i, "string") for i, name in enumerate(names.values())}))
+
+
+def _cast_each(array: str, types: Mapping[str, str]) -> list[Column]:
+    """The elements of a column of text arrays in turn, each cast to its type, under these names."""
+    return [TY.cast_text(F.get(array, F.lit(i)), kind).alias(name) for i, (name, kind) in enumerate(types.items())]
 
 
 def _stage(parsed: D.ParsedDeliveries, staging: TableStore, mode: str, as_in_header: bool = False) -> str:
@@ -224,8 +225,8 @@ def accepted_rows(
     Before them come the columns to ``keep``, made of ``file_id``, ``landed_at`` and ``record_no``.
     """
     data = parsed.data.join(verdicts.where("accepted").select("file_id", "landed_at"), "file_id")
-    typed = [TY.cast_text(delimited.by_name(data, f.name), f.dataType.simpleString()).alias(f.name) for f in target]
-    return data.select(*keep, *typed)
+    types = {f.name: f.dataType.simpleString() for f in target}
+    return delimited.with_values(data, list(types)).select(*keep, *_cast_each("values", types))
 
 
 def split(layers: Layers, keys: Sequence[str], spec: ReportSpec | None = None) -> dict[str, str]:
@@ -593,7 +594,7 @@ def replay_runs(
         "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))
     )
 
-    return data.select(*[TY.cast_text(delimited.by_name(data, c), schema[c]).alias(c) for c in columns])
+    return delimited.with_values(data, columns).select(*_cast_each("values", schema))
 
 
 def _type_of(mask: int | None, non_null: int) -> str:
