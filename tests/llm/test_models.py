@@ -82,6 +82,17 @@ def test_base_score_is_exact_and_context_improves_on_it(spark):
     assert lm_scoring.score_documents(docs.limit(0)).count() == 0
 
 
+def test_words_of_one_class_are_told_apart_by_the_word_before(spark):
+    ids = np.array([lm_scoring.word_id(b"w%d" % i) for i in range(500)], np.uint64)
+    alike = np.flatnonzero(lm_scoring.word_classes(ids, np.full(500, 1000), 4000) == 7)
+    a, b, after_a, after_b = (f"w{i}" for i in alike[:4])
+    rnd = random.Random(3)
+    texts = [" ".join(rnd.choice([f"{a} {after_a}", f"{b} {after_b}"]) for _ in range(50)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, i % 5 == 2) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    held = lm_scoring.score_documents(docs).where("held_out").agg(F.avg("score")).first()[0]
+    assert held / 50 > -0.45  # a free choice for each pair costs 0.30, one for each word 0.60
+
+
 def test_trigram_probabilities_sum_to_one():
     grams, counts = np.unique(quality_rules.trigrams(np.frombuffer(" ".join(grammar_texts(50)).encode(), np.uint8)), return_counts=True)
     table = quality_rules.kneser_ney(grams.astype(np.int64), counts).table().reshape(-1, 256)
