@@ -27,6 +27,18 @@ def test_inference_order(spark):
     assert _infer(spark, ["99999999999999999999"]) == "double"
 
 
+def test_mask_of_each_value(spark):
+    bigint, double, boolean, date, timestamp = TY.BIGINT | TY.DOUBLE, TY.DOUBLE, TY.BOOLEAN, TY.DATE, TY.TIMESTAMP
+    expected = {
+        "+7": bigint, "-9223372036854775808": bigint, "000000000000000000000012": bigint, "123456789012345678": bigint,
+        "9223372036854775808": double, "1.": double, "+.5E-3": double, "1e999": double,
+        "FALSE": boolean, "y": boolean, "2024-02-29": date, "2024-02-29 23:59:59.5": timestamp,
+        "": 0, "+": 0, ".": 0, "-": 0, "1 ": 0, "1f": 0, "NaN": 0, "Infinity": 0, "falsey": 0, "no ": 0, "é": 0, "2023-02-29": 0, "2024-02-29 25:00:00": 0,
+    }
+    df = spark.createDataFrame([(v,) for v in [*expected, None]], "v string")
+    assert {r.v: r.mask for r in df.select("v", TY.type_mask(F.col("v")).alias("mask")).collect()} == {**expected, None: None}
+
+
 def test_guarded_cast_fails_instead_of_null(spark):
     df = spark.createDataFrame([("1",), ("abc",)], "v string")
     try:
