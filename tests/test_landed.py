@@ -1,9 +1,10 @@
 """Reading landed files: record order, quoted line breaks and splits."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerline.plans import deliveries as D
-from layerline.sources import delimited
+from layerline.sources import delimited, landed
 from tests.helpers import files_log, land, csv_module_records
 
 # Made-up delivery contents exercising the CSV dialect: CRLF endings, a
@@ -56,6 +57,15 @@ def test_records_match_csv_module(spark, scratch, split_bytes):
     assert got == _expected()
 
 
+def test_lines_and_fields_are_stored_in_short_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landed, "ROWS_PER_FILE", 10)
+    root = land(scratch, {1: "id,name\n" + "".join(f"{i},a\n" for i in range(1, 96))})
+    parsed = D.ParsedDeliveries(D.landed_lines(spark, root, files_log(spark, {1: ","})), ["id"], materialize=True)
+    for folder in (parsed.folders[0], parsed.folders[-1]):
+        assert [r["count"] for r in spark.read.parquet(folder).groupBy(F.input_file_name()).count().orderBy(F.desc("count")).collect()] == [10] * 9 + [6]
+    assert sorted((r.record_no, r.id) for r in parsed.scan().collect()) == [(i, str(i)) for i in range(1, 96)]
+
+
 def test_blank_lines_and_sizes(spark, scratch):
     root = land(scratch, CONTENTS)
     numbered = D.landed_lines(spark, root, files_log(spark, DELIMS))
