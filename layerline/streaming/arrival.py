@@ -29,9 +29,9 @@ from layerline.session import remove_own_folders
 from layerline.sources import landed
 
 BATCH_COLUMN = "batch_id"
-# Files per micro-batch: enough to amortize each batch's jobs, few enough
-# that one batch's split table and header table stay small.
-DEFAULT_FILES_PER_TRIGGER = 1000
+# Text per micro-batch. Each batch runs some thirty jobs, whatever its size, so
+# files are counted by their bytes: very many small ones still fit one batch.
+BATCH_BYTES = 8 << 30
 # Spellings of a false flag in raw text, compared without regard to case.
 FALSE_SPELLINGS = ("false", "f", "no", "n")
 
@@ -48,13 +48,12 @@ def wait_for_first_file(
 
 
 def landed_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Physical lines of newly landed files, as a stream, with path and split offset."""
-    reader = (
-        spark.readStream.format("text")
-        .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
-    )
-    raw = reader.load(f"{landing_root}/*/*/")
+    """Physical lines of newly landed files, as a stream, with path and split offset.
+
+    A micro-batch takes files of ``BATCH_BYTES`` in all, or as many as ``max_files_per_trigger`` says.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    raw = spark.readStream.format("text").option("lineSep", "\n").option(*limit).load(f"{landing_root}/*/*/")
     return raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),

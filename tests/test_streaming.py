@@ -71,6 +71,17 @@ def test_file_that_lands_before_its_log_row_is_ingested_later(spark, scratch):
     assert {r.file_id for r in arrival.read_raw(spark, out, COLUMNS).select("file_id").distinct().collect()} == {1, 2, 4}  # 3 is a header alone
 
 
+def test_batches_are_cut_by_the_size_of_their_files(spark, scratch, monkeypatch):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    header = ",".join(COLUMNS) + "\n"
+    land(landing, {i: header + f"{i},USA,No\n" for i in range(1, 7)})
+    monkeypatch.setattr(arrival, "BATCH_BYTES", 3 * len(header + "1,USA,No\n"))
+    batches = []
+    arrival.ingest_on_arrival(spark, landing, files_log(spark, dict.fromkeys(range(1, 7), ",")), out, ckpt, after_batch=batches.append, columns=COLUMNS)
+    assert batches == [0, 1]
+    assert [r[0] for r in _rows(arrival.read_raw(spark, out, COLUMNS))] == [1, 2, 3, 4, 5, 6]
+
+
 VERSIONS = {  # made-up files: object, generation, content
     1: ("a", 1, "id,country,availability_of_vaccines_treatment\n1,USA,No\n1,USA,No\n"),
     2: ("a", 2, "id,country,availability_of_vaccines_treatment\n2,USA,No\n3,India,No\n"),
