@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from layerline.llm import byte_bpe, lm_scoring, quality_rules, token_counts, toxicity
+from layerline.llm import byte_bpe, lm_scoring, ngrams, quality_rules, token_counts, toxicity, word_ngrams
 
 
 @pytest.fixture(scope="module")
@@ -131,6 +131,67 @@ def test_words_in_random_order_are_rejected(spark):
     assert len(found & set(range(400))) >= 396 and len(found - set(range(400))) <= 2
 
 
+def plain_surprise(texts, halves, spelled):
+    """Bits of all words but the first of each text, from a dictionary for each order; each half learns from the other."""
+    trigrams = [list(zip([" ", *t], t, t[1:])) for t in texts]
+    orders = {}
+    for half in (0, 1):
+        counts = Counter(g for grams, h in zip(trigrams, halves) if h != half for g in grams)
+        pairs = Counter(g[1:] for g in counts)
+        orders[half] = [Counter(g[1:] for g in pairs), pairs, counts]
+
+    def probability(gram, half):
+        p = 2.0 ** -spelled[gram[-1]]
+        for size, counts in enumerate(orders[half], 1):
+            own, discounts = gram[-size:], ngrams.discounts(np.array(list(counts.values())))
+            after = [n for g, n in counts.items() if g[:-1] == own[:-1]]
+            p = (counts[own] - discounts[min(counts[own], 3)] + sum(discounts[min(n, 3)] for n in after) * p) / sum(after) if after else p
+        return p
+
+    return [-sum(math.log2(probability(g, half)) for g in grams) for grams, half in zip(trigrams, halves)]
+
+
+def test_word_trigram_bits_equal_plain_python(spark):
+    rnd = random.Random(14)
+    texts = list({" ".join(rnd.choices(["ka", "kil", "mu", "mela", "so", "t\u00e9"], [9, 5, 3, 2, 1, 1], k=rnd.randint(0, 30))) for _ in range(80)})
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("text_id", F.xxhash64("text"))
+    model = quality_rules.train(docs)
+    vocabulary = sorted({w for t in texts for w in t.split()})
+    bits = np.rint(word_ngrams.spelling_bits([w.encode() for w in vocabulary], model, model.table()))
+    ids = {r["text"]: r["text_id"] for r in docs.collect()}
+    expected = plain_surprise([t.split() for t in texts], [ids[t] & 1 for t in texts], dict(zip(vocabulary, bits)))
+    found = {r["text_id"]: r["word_bits"] for r in word_ngrams.word_bits(docs.repartition(3), model).collect()}
+    assert len(found) == len(texts)
+    assert [found[ids[t]] for t in texts] == pytest.approx(expected, abs=0.2)
+
+
+def test_frequent_words_are_dealt_to_many_tasks_and_every_text_is_scored(spark, monkeypatch):
+    monkeypatch.setattr(word_ngrams, "PART_WORDS", 2000)
+    monkeypatch.setattr(word_ngrams, "SHARE_WORDS", 500)
+    docs = spark.createDataFrame([(t,) for t in {*grammar_texts(400), "", "ka", "ka mu"}], "text string").withColumn("text_id", F.xxhash64("text"))
+    rows = word_ngrams.word_bits(docs, quality_rules.train(docs)).join(docs, "text_id").collect()
+    assert len(rows) == docs.count()
+    assert all((r["word_bits"] > 0) == (len(r["text"].split()) > 1) for r in rows)
+    long = [r["word_bits"] / 29 for r in rows if len(r["text"].split()) == 30]
+    assert 3 < np.mean(long) < 5  # a free choice among the twelve words of a text's language costs 3.6 bits
+
+
+def test_known_words_in_an_order_that_nobody_writes_are_rejected(spark):
+    rnd = random.Random(15)
+    follows = {f"w{i}": [f"w{rnd.randrange(60)}" for _ in range(3)] for i in range(60)}  # no capitals or full stops give the order away
+
+    def walk(n):
+        words = ["w0"]
+        while len(words) < n:
+            words.append(rnd.choice(follows[words[-1]]))
+        return words
+
+    texts = [walk(rnd.randint(40, 120)) for _ in range(440)]
+    mixed = [rnd.sample(words, len(words)) for words in texts[400:]]
+    found = kept_by_rules(spark, [("xx", " ".join(t)) for t in texts[:400] + mixed])
+    assert len(found & set(range(400))) >= 392 and len(found - set(range(400))) <= 2
+
+
 def test_counts_equal_plain_python(spark):
     rnd = random.Random(13)
     parts = ["a", "b", "é", "中#", "$|", " ", " ", " ", "\n", "\n", "\t", "\r", "\x0b", "\u00a0", "a b a b a b a b a b"]
